@@ -4,15 +4,19 @@ Messages arrive as JSON bytes.  ``from_json`` cannot tell an absent key from a
 JSON null, nor a number from a numeric string, so bodies are parsed once into a
 variant and every field is read with an explicit type test:
 
-* ``json_type`` is the variant type name of a node (``STRING``, ``BIGINT``,
-  ``DECIMAL(4,0)``, ``DOUBLE``, ``VOID`` for JSON null, ``OBJECT<...>``,
-  ``ARRAY<...>``), or SQL null when the key is absent.
+* the variant type name of a node is ``STRING``, ``BIGINT``, ``DECIMAL(4,0)``,
+  ``DOUBLE``, ``VOID`` (JSON null), ``OBJECT<...>`` or ``ARRAY<...>``, and SQL
+  null when the key is absent;
 * numbers with a zero fraction (``5.0``) count as integers.
+
+Helpers take the name of the variant column and a JSON path, and return SQL
+expression text (``sql_*``) or a Column.  Expressions are written as SQL text
+so that building a large projection costs one call into the JVM per field.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 INTEGER_TYPES = ("BIGINT", "INT", "SMALLINT", "TINYINT")
@@ -24,91 +28,140 @@ def parse(value: Column) -> Column:
     return F.try_parse_json(value.cast("string"))
 
 
-def node(v: Column, path: str) -> Column:
-    """The variant at ``path`` (``$.a.b``); SQL null when absent, VOID for JSON null."""
-    return F.try_variant_get(v, path, "variant")
+def attach(df: DataFrame, **columns: Column) -> DataFrame:
+    """Add computed columns behind a one-row ``inline`` generator.
+
+    Catalyst substitutes a projected expression into every filter pushed below
+    it, so a filter on fields of a parsed body would parse the JSON once per
+    reference.  Columns produced by a generator are attributes that filters
+    cannot be pushed beneath, so each expression is evaluated exactly once per
+    row (and a scalar subquery once per query).
+    """
+    packed = F.array(F.struct(*[c.alias(n) for n, c in columns.items()]))
+    return df.select("*", F.inline(packed))
+
+
+def with_parsed(df: DataFrame, value: str = "value", name: str = "_body") -> DataFrame:
+    """Attach the parsed JSON body of ``value`` as variant column ``name``, parsed once."""
+    return attach(df, **{name: parse(F.col(value))})
+
+
+def _q(path: str) -> str:
+    return "'" + path.replace("'", "''") + "'"
+
+
+def sql_node(v: str, path: str) -> str:
+    return f"try_variant_get({v}, {_q(path)}, 'variant')"
+
+
+def sql_type(v: str, path: str = "$") -> str:
+    return f"schema_of_variant({sql_node(v, path)})"
+
+
+def sql_is_number(t: str) -> str:
+    return (f"({t} IN ('BIGINT','INT','SMALLINT','TINYINT','DOUBLE','FLOAT')"
+            f" OR startswith({t}, 'DECIMAL('))")
+
+
+def sql_is_integral(v: str, path: str) -> str:
+    t = sql_type(v, path)
+    d = f"try_variant_get({v}, {_q(path)}, 'double')"
+    return (f"({t} IN ('BIGINT','INT','SMALLINT','TINYINT') OR {t} RLIKE '^DECIMAL\\\\(\\\\d+,0\\\\)$'"
+            f" OR ({t} IN ('DOUBLE','FLOAT') AND {d} = floor({d})))")
+
 
+def sql_string(v: str, path: str) -> str:
+    return f"CASE WHEN {sql_type(v, path)} = 'STRING' THEN try_variant_get({v}, {_q(path)}, 'string') END"
 
-def json_type(v: Column, path: str = "$") -> Column:
-    return F.schema_of_variant(node(v, path))
 
+def sql_text(v: str, path: str) -> str:
+    t = sql_type(v, path)
+    return (f"CASE WHEN {t} = 'STRING' THEN try_variant_get({v}, {_q(path)}, 'string')"
+            f" WHEN {t} IS NULL OR {t} = 'VOID' THEN CAST(NULL AS STRING)"
+            f" ELSE to_json({sql_node(v, path)}) END")
 
-def is_object(t: Column) -> Column:
-    return t.startswith("OBJECT<")
 
+def sql_number(v: str, path: str) -> str:
+    return (f"CASE WHEN {sql_is_number(sql_type(v, path))}"
+            f" THEN try_variant_get({v}, {_q(path)}, 'double') END")
 
-def is_array(t: Column) -> Column:
-    return t.startswith("ARRAY<")
 
+def sql_integer(v: str, path: str) -> str:
+    return (f"CASE WHEN {sql_is_integral(v, path)}"
+            f" THEN try_variant_get({v}, {_q(path)}, 'bigint') END")
 
-def is_number(t: Column) -> Column:
-    return t.isin(*INTEGER_TYPES) | t.isin(*FLOAT_TYPES) | t.startswith("DECIMAL(")
 
+def sql_string_array(v: str, path: str) -> str:
+    return (f"CASE WHEN {sql_type(v, path)} IN ('ARRAY<STRING>', 'ARRAY<VOID>')"
+            f" THEN try_variant_get({v}, {_q(path)}, 'array<string>') END")
 
-def is_present(v: Column, path: str) -> Column:
-    """The key exists, whatever its value (JSON null included)."""
-    return node(v, path).isNotNull()
+
+def sql_string_elements(v: str, path: str) -> str:
+    """The string elements of an array, skipping other element types; null when not an array."""
+    t = sql_type(v, path)
+    mixed = (f"filter(transform(try_variant_get({v}, {_q(path)}, 'array<variant>'),"
+             f" e -> CASE WHEN schema_of_variant(e) = 'STRING'"
+             f" THEN try_variant_get(e, '$', 'string') END), e -> e IS NOT NULL)")
+    return (f"CASE WHEN {t} IN ('ARRAY<STRING>', 'ARRAY<VOID>')"
+            f" THEN try_variant_get({v}, {_q(path)}, 'array<string>')"
+            f" WHEN startswith({t}, 'ARRAY<') THEN {mixed} END")
+
+
+def sql_is_object(v: str) -> str:
+    return f"coalesce(startswith(schema_of_variant({v}), 'OBJECT<'), false)"
 
 
-def is_integral(v: Column, path: str) -> Column:
-    """An integer, or any number whose fraction is zero."""
-    t = json_type(v, path)
-    d = F.try_variant_get(v, path, "double")
-    return (t.isin(*INTEGER_TYPES) | t.rlike(r"^DECIMAL\(\d+,0\)$")
-            | (t.isin(*FLOAT_TYPES) & (d == F.floor(d))))
+def sql_present(v: str, path: str) -> str:
+    return f"({sql_node(v, path)} IS NOT NULL)"
 
 
-def string_field(v: Column, path: str) -> Column:
+def sql_keys_missing(v: str, keys: tuple[str, ...], prefix: str = "$") -> str:
+    parts = ", ".join(f"CASE WHEN {sql_node(v, prefix + '.' + k)} IS NULL THEN '{k}' END"
+                      for k in keys)
+    return f"array_sort(array_compact(array({parts})))"
+
+
+def string_field(v: str, path: str) -> Column:
     """The value when it is a JSON string, else null."""
-    return F.when(json_type(v, path) == "STRING", F.try_variant_get(v, path, "string"))
+    return F.expr(sql_string(v, path))
 
 
-def text_field(v: Column, path: str) -> Column:
+def text_field(v: str, path: str) -> Column:
     """Strings as they are; other non-null JSON values as their JSON text."""
-    t = json_type(v, path)
-    return (F.when(t == "STRING", F.try_variant_get(v, path, "string"))
-            .when(t.isNull() | (t == "VOID"), F.lit(None).cast("string"))
-            .otherwise(F.to_json(node(v, path))))
+    return F.expr(sql_text(v, path))
 
 
-def number_field(v: Column, path: str) -> Column:
+def number_field(v: str, path: str) -> Column:
     """The value as a double when it is a JSON number, else null."""
-    return F.when(is_number(json_type(v, path)), F.try_variant_get(v, path, "double"))
+    return F.expr(sql_number(v, path))
 
 
-def integer_field(v: Column, path: str) -> Column:
+def integer_field(v: str, path: str) -> Column:
     """The value as a bigint when it is an integral JSON number, else null."""
-    return F.when(is_integral(v, path), F.try_variant_get(v, path, "bigint"))
+    return F.expr(sql_integer(v, path))
 
 
-def string_array_field(v: Column, path: str) -> Column:
+def string_array_field(v: str, path: str) -> Column:
     """An array whose elements are all strings (nulls allowed), else null."""
-    t = json_type(v, path)
-    return F.when(t.isin("ARRAY<STRING>", "ARRAY<VOID>"),
-                  F.try_variant_get(v, path, "array<string>"))
+    return F.expr(sql_string_array(v, path))
 
 
-def string_elements(v: Column, path: str) -> Column:
-    """The string elements of an array, skipping other element types; null when not an array."""
-    t = json_type(v, path)
-    mixed = F.filter(
-        F.transform(F.try_variant_get(v, path, "array<variant>"),
-                    lambda x: F.when(F.schema_of_variant(x) == "STRING",
-                                     F.try_variant_get(x, "$", "string"))),
-        lambda x: x.isNotNull())
-    return (F.when(t.isin("ARRAY<STRING>", "ARRAY<VOID>"),
-                   F.try_variant_get(v, path, "array<string>"))
-            .when(is_array(t), mixed))
+def string_elements(v: str, path: str) -> Column:
+    return F.expr(sql_string_elements(v, path))
+
 
+def is_object(v: str) -> Column:
+    return F.expr(sql_is_object(v))
 
-def keys_missing(v: Column, keys: tuple[str, ...], prefix: str = "$") -> Column:
-    """Sorted array of the listed keys absent from the object at ``prefix``."""
-    return F.array_sort(F.array_compact(F.array(*[
-        F.when(~is_present(v, f"{prefix}.{k}"), F.lit(k)) for k in keys])))
+
+def type_of(v: str, path: str = "$") -> Column:
+    return F.expr(sql_type(v, path))
 
 
 # RFC 3339 date-time: date "T" time with seconds, optional fraction, and a zone.
 RFC3339 = r"^\d{4}-\d{2}-\d{2}[Tt]\d{2}:\d{2}:\d{2}(\.\d+)?([Zz]|[+-]\d{2}:\d{2})$"
+# An absolute URI: a scheme, a colon, and no whitespace or characters URIs forbid.
+ABSOLUTE_URI = r'^[A-Za-z][A-Za-z0-9+.\-]*:[^\s<>"{}|\\^`]+$'
 
 
 def iso_timestamp(text: Column) -> Column:
@@ -124,9 +177,5 @@ def is_rfc3339(text: Column) -> Column:
     return text.rlike(RFC3339) & F.try_to_timestamp(F.upper(text)).isNotNull()
 
 
-# An absolute URI: a scheme, a colon, and no whitespace or characters URIs forbid.
-ABSOLUTE_URI = r'^[A-Za-z][A-Za-z0-9+.\-]*:[^\s<>"{}|\\^`]+$'
-
-
 def is_absolute_uri(text: Column) -> Column:
     return text.rlike(ABSOLUTE_URI)

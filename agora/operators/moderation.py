@@ -18,6 +18,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from agora.functions import jsonfields as J
+
 RULE_TYPES = ("category", "tag", "name")
 INLINE_RULE_LIMIT = 50_000
 POSITION = ["topic", "partition", "offset"]
@@ -52,6 +54,14 @@ def rule_sets(bans: DataFrame) -> dict[str, Column]:
     return {t: sets[t] for t in RULE_TYPES}
 
 
+def attach_rule_sets(df: DataFrame, bans: DataFrame) -> DataFrame:
+    """Attach the rule sets as column ``_bans`` (a struct of three arrays), evaluated once."""
+    sets = bans.agg(F.struct(*[
+        F.collect_set(F.when(F.col("rule_type") == t, F.col("name"))).alias(t)
+        for t in RULE_TYPES]).alias("sets")).scalar()
+    return J.attach(df, _bans=sets)
+
+
 def fits_inline(bans: DataFrame, limit: int = INLINE_RULE_LIMIT) -> bool:
     """Whether the ban table is small enough to ship with every task."""
     return bans.limit(limit + 1).count() <= limit
@@ -75,10 +85,12 @@ def reason_from_flags(cat: Column, tag: Column, name: Column) -> Column:
 
 
 def _flags_inline(df: DataFrame, bans: DataFrame, category: str, tags: str, name: str) -> DataFrame:
-    sets = rule_sets(bans)
-    return (df.withColumn("_ban_category", category_banned(F.col(category), sets))
+    staged = attach_rule_sets(df, bans)
+    sets = {t: F.col("_bans")[t] for t in RULE_TYPES}
+    return (staged.withColumn("_ban_category", category_banned(F.col(category), sets))
             .withColumn("_ban_tag", tag_banned(F.col(tags), sets))
-            .withColumn("_ban_name", name_banned(F.col(name), sets)))
+            .withColumn("_ban_name", name_banned(F.col(name), sets))
+            .drop("_bans"))
 
 
 def _flags_by_join(df: DataFrame, bans: DataFrame, category: str, tags: str, name: str,
@@ -128,9 +140,10 @@ def flag_rule(df: DataFrame, bans: DataFrame, rule_type: str, column: str,
     if inline is None:
         inline = df.isStreaming or fits_inline(bans)
     if inline:
-        sets = rule_sets(bans)
+        staged = attach_rule_sets(df, bans)
+        sets = {t: F.col("_bans")[t] for t in RULE_TYPES}
         test = {"category": category_banned, "tag": tag_banned, "name": name_banned}[rule_type]
-        return df.withColumn("banned", test(F.col(column), sets))
+        return staged.withColumn("banned", test(F.col(column), sets)).drop("_bans")
     probe = {"category": F.lit(None).cast("string"), "name": F.lit(None).cast("string"),
              "tag": F.lit(None).cast("array<string>")}
     probe[rule_type] = F.col(column)

@@ -24,23 +24,26 @@ BODY = "_body"
 
 def with_body(envelopes: DataFrame) -> DataFrame:
     """Add the parsed JSON body as a variant column."""
-    return envelopes.withColumn(BODY, J.parse(F.col("value")))
+    return J.with_parsed(envelopes, "value", BODY)
 
 
 def body() -> Column:
     return F.col(BODY)
 
 
+def field_node(path: str) -> Column:
+    """The raw variant at ``path`` of the parsed body."""
+    return F.expr(J.sql_node(BODY, path))
+
+
 def is_json_object() -> Column:
-    return F.coalesce(J.is_object(J.json_type(body())), F.lit(False))
+    return J.is_object(BODY)
 
 
 def has_all_keys() -> Column:
-    v = body()
-    cond = is_json_object()
-    for k in PRODUCT_KEYS:
-        cond = cond & J.is_present(v, f"$.{k}")
-    return cond
+    cond = " AND ".join([J.sql_is_object(BODY)] + [J.sql_present(BODY, f"$.{k}")
+                                                   for k in PRODUCT_KEYS])
+    return F.expr(cond)
 
 
 def reject_reason() -> Column:
@@ -52,44 +55,46 @@ def reject_reason() -> Column:
 def decode_products(envelopes: DataFrame) -> DataFrame:
     """Strict decode of every position: reject reason and the sorted absent keys."""
     df = with_body(envelopes)
-    missing = F.when(is_json_object(), J.keys_missing(body(), PRODUCT_KEYS))
+    missing = F.when(is_json_object(), F.expr(J.sql_keys_missing(BODY, PRODUCT_KEYS)))
     return df.select("topic", "partition", "offset",
                      reject_reason().alias("reject_reason"),
                      F.when(F.col("value").isNull(), F.lit(None)).otherwise(missing)
                      .alias("missing_keys"))
 
 
-# Typed product fields.  "text" fields take non-string JSON values as their JSON
-# text; "string" fields keep JSON strings only.
+# Typed product fields: name -> (reader, JSON path).  "text" readers take
+# non-string JSON values as their JSON text; "string" readers keep JSON strings only.
+FIELDS = {
+    "product_id": (J.sql_text, "$.product_id"),
+    "name": (J.sql_text, "$.name"),
+    "description": (J.sql_text, "$.description"),
+    "category": (J.sql_text, "$.category"),
+    "brand": (J.sql_text, "$.brand"),
+    "sku": (J.sql_text, "$.sku"),
+    "store_id": (J.sql_text, "$.store_id"),
+    "created_at": (J.sql_text, "$.created_at"),
+    "updated_at": (J.sql_text, "$.updated_at"),
+    "index": (J.sql_text, "$.index"),
+    "product_id_str": (J.sql_string, "$.product_id"),
+    "name_str": (J.sql_string, "$.name"),
+    "description_str": (J.sql_string, "$.description"),
+    "category_str": (J.sql_string, "$.category"),
+    "brand_str": (J.sql_string, "$.brand"),
+    "sku_str": (J.sql_string, "$.sku"),
+    "store_id_str": (J.sql_string, "$.store_id"),
+    "amount": (J.sql_number, "$.price.amount"),
+    "currency": (J.sql_text, "$.price.currency"),
+    "currency_str": (J.sql_string, "$.price.currency"),
+    "available": (J.sql_integer, "$.stock.available"),
+    "reserved": (J.sql_integer, "$.stock.reserved"),
+    "tags": (J.sql_string_array, "$.tags"),
+    "tag_strings": (J.sql_string_elements, "$.tags"),
+}
+
+
 def field(name: str) -> Column:
-    v = body()
-    fields = {
-        "product_id": J.text_field(v, "$.product_id"),
-        "name": J.text_field(v, "$.name"),
-        "description": J.text_field(v, "$.description"),
-        "category": J.text_field(v, "$.category"),
-        "brand": J.text_field(v, "$.brand"),
-        "sku": J.text_field(v, "$.sku"),
-        "store_id": J.text_field(v, "$.store_id"),
-        "created_at": J.text_field(v, "$.created_at"),
-        "updated_at": J.text_field(v, "$.updated_at"),
-        "index": J.text_field(v, "$.index"),
-        "product_id_str": J.string_field(v, "$.product_id"),
-        "name_str": J.string_field(v, "$.name"),
-        "description_str": J.string_field(v, "$.description"),
-        "category_str": J.string_field(v, "$.category"),
-        "brand_str": J.string_field(v, "$.brand"),
-        "sku_str": J.string_field(v, "$.sku"),
-        "store_id_str": J.string_field(v, "$.store_id"),
-        "amount": J.number_field(v, "$.price.amount"),
-        "currency": J.text_field(v, "$.price.currency"),
-        "currency_str": J.string_field(v, "$.price.currency"),
-        "available": J.integer_field(v, "$.stock.available"),
-        "reserved": J.integer_field(v, "$.stock.reserved"),
-        "tags": J.string_array_field(v, "$.tags"),
-        "tag_strings": J.string_elements(v, "$.tags"),
-    }
-    return fields[name]
+    reader, path = FIELDS[name]
+    return F.expr(reader(BODY, path))
 
 
 def product_fields(df: DataFrame, names: list[str], keep: list[str] | None = None) -> DataFrame:
@@ -101,10 +106,10 @@ def product_fields(df: DataFrame, names: list[str], keep: list[str] | None = Non
 def parse_products_lenient(envelopes: DataFrame) -> DataFrame:
     """Every position, 12 top-level fields plus broker time; bad JSON gives nulls."""
     df = with_body(envelopes)
-    obj = is_json_object()
 
     def f(name: str) -> Column:
-        return F.when(obj, field(name))
+        reader, path = FIELDS[name]
+        return F.expr(f"CASE WHEN {J.sql_is_object(BODY)} THEN {reader(BODY, path)} END")
 
     return df.select(
         "topic", "partition", "offset",
