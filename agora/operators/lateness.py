@@ -25,6 +25,7 @@ def running_max_before(df: DataFrame, group: list[str], order: str, value: str,
     """
     blocked = df.withColumn("_block", F.floor(F.col(order) / F.lit(block)))
     block_max = blocked.groupBy(*group, "_block").agg(F.max(value).alias("_block_max"))
+    # One row per block: even with no group columns this window stays small.
     carry_w = (Window.partitionBy(*group).orderBy("_block")
                .rowsBetween(Window.unboundedPreceding, -1))
     carried = block_max.select(*group, "_block",

@@ -181,3 +181,125 @@ SELECT topic, "partition", "offset",
        WHEN len(missing) > 0 THEN 'missing_keys' END AS reject_reason,
   CASE WHEN j IS NULL THEN NULL ELSE missing END AS missing_keys
 FROM k"""
+
+# ---------------------------------------------------------------- monitoring
+# The evaluation grid and the instant value of every series at every grid time.
+_GRID = """
+bounds AS (SELECT epoch_us(min(ts)) AS lo, epoch_us(max(ts)) AS hi FROM broker_metrics),
+grid AS (
+  SELECT unnest(range(CAST(ceil(lo / 15000000) AS BIGINT) * 15000000,
+                      CAST(floor(hi / 15000000) AS BIGINT) * 15000000 + 1, 15000000)) AS t_us
+  FROM bounds
+),
+samples AS (
+  SELECT metric, labels,
+         array_to_string(list_transform(list_sort(map_entries(labels)),
+                                        lambda e: e.key || '=' || e.value), ',') AS series_key,
+         epoch_us(ts) AS ts_us, value
+  FROM broker_metrics
+),
+inst AS (
+  SELECT g.t_us, s.metric, s.series_key, any_value(s.labels) AS labels,
+         arg_max(s.value, (s.ts_us, s.value)) AS value
+  FROM grid g JOIN samples s ON s.ts_us > g.t_us - 300000000 AND s.ts_us <= g.t_us
+  GROUP BY g.t_us, s.metric, s.series_key
+)
+"""
+
+METRIC_INSTANT_SQL = f"""WITH {_GRID}
+SELECT make_timestamp(t_us) AS t, series_key, value FROM inst WHERE metric = 'kafka_log_size'"""
+
+LOG_SIZE_BY_TOPIC_SQL = f"""WITH {_GRID}
+SELECT make_timestamp(t_us) AS t, labels['topic'] AS topic, sum(value) AS size
+FROM inst WHERE metric = 'kafka_log_size' GROUP BY ALL"""
+
+LOG_SIZE_BY_BROKER_SQL = f"""WITH {_GRID}
+SELECT make_timestamp(t_us) AS t, labels['broker'] AS broker, sum(value) AS size
+FROM inst WHERE metric = 'kafka_log_size' GROUP BY ALL"""
+
+TOPIC_TOTAL_SIZE_SQL = f"""WITH {_GRID}
+SELECT make_timestamp(t_us) AS t, sum(value) AS size
+FROM inst WHERE metric = 'kafka_log_size' AND labels['topic'] = 'store_products_in' GROUP BY ALL"""
+
+PARTITIONS_UNDER_MIN_ISR_SQL = f"""WITH {_GRID}
+SELECT make_timestamp(t_us) AS t, sum(value) AS partitions
+FROM inst WHERE metric = 'kafka_cluster_partition_underminisr' GROUP BY ALL"""
+
+REPLICA_COUNT_VALUES_SQL = f"""WITH {_GRID}
+SELECT make_timestamp(t_us) AS t, value, count(*) AS series
+FROM inst WHERE metric = 'kafka_cluster_partition_replicascount' GROUP BY ALL"""
+
+TOPIC_SIZE_WITHOUT_REPLICATION_SQL = f"""WITH {_GRID},
+s AS (SELECT t_us, labels['topic'] AS topic, labels['partition'] AS p, sum(value) AS s
+      FROM inst WHERE metric = 'kafka_log_size' GROUP BY ALL),
+r AS (SELECT t_us, labels['topic'] AS topic, labels['partition'] AS p, sum(value) AS r
+      FROM inst WHERE metric = 'kafka_cluster_partition_replicascount' GROUP BY ALL)
+SELECT make_timestamp(s.t_us) AS t, s.topic, sum(CASE WHEN r.r <> 0 THEN s.s / r.r END) AS size
+FROM s JOIN r ON s.t_us = r.t_us AND s.topic IS NOT DISTINCT FROM r.topic
+             AND s.p IS NOT DISTINCT FROM r.p
+GROUP BY ALL"""
+
+METRIC_LABEL_VALUES_SQL = """SELECT DISTINCT labels['topic'] AS label_value FROM broker_metrics
+WHERE labels['topic'] IS NOT NULL"""
+
+METRIC_SELECT_SQL = """SELECT ts,
+  array_to_string(list_transform(list_sort(map_entries(labels)),
+                                 lambda e: e.key || '=' || e.value), ',') AS series_key, value
+FROM broker_metrics
+WHERE metric = 'kafka_jvm_heap_usage' AND labels['area'] = 'heap' AND labels['type'] = 'used'"""
+
+# Runs of consecutive true evaluations per series (gaps and islands).
+_RUNS = """
+cond AS (
+  SELECT t_us, series_key, labels['instance'] AS instance, value FROM inst
+  WHERE metric = '{metric}' AND labels['job'] = 'kafka' AND value = {value}
+),
+islands AS (
+  SELECT *, t_us / 15000000 - row_number() OVER (PARTITION BY series_key ORDER BY t_us) AS grp
+  FROM cond
+),
+runs AS (
+  SELECT *, min(t_us) OVER (PARTITION BY series_key, grp) AS since FROM islands
+)
+"""
+
+ALERT_BROKER_DOWN_SQL = f"""WITH {_GRID}, {_RUNS.format(metric='jmx_scrape_error', value=1)}
+SELECT make_timestamp(t_us) AS t, instance, 'KafkaBrokerDown' AS alertname,
+       'critical' AS severity, 'kafka' AS service, make_timestamp(since) AS active_since
+FROM runs WHERE t_us - since >= 60000000"""
+
+ALERT_EXPORTER_DOWN_SQL = f"""WITH {_GRID}, {_RUNS.format(metric='up', value=0)}
+SELECT make_timestamp(t_us) AS t, instance, 'KafkaJMXExporterDown' AS alertname,
+       'warning' AS severity, 'monitoring' AS service, make_timestamp(since) AS active_since
+FROM runs WHERE t_us - since >= 120000000"""
+
+SCRAPE_ERROR_EPISODES_SQL = f"""WITH {_GRID}, {_RUNS.format(metric='jmx_scrape_error', value=1)}
+SELECT any_value(instance) AS instance, make_timestamp(since) AS start,
+       make_timestamp(max(t_us)) AS "end", count(*) AS ticks
+FROM runs GROUP BY series_key, since"""
+
+ALERT_MULTIPLE_BROKERS_DOWN_SQL = f"""WITH {_GRID},
+n AS (
+  SELECT t_us, count(*) AS n FROM inst
+  WHERE metric = 'jmx_scrape_error' AND labels['job'] = 'kafka' AND value = 1
+  GROUP BY t_us HAVING count(*) >= 2
+),
+islands AS (SELECT *, t_us / 15000000 - row_number() OVER (ORDER BY t_us) AS grp FROM n),
+runs AS (SELECT *, min(t_us) OVER (PARTITION BY grp) AS since FROM islands)
+SELECT make_timestamp(t_us) AS t, n AS value, 'KafkaBrokerDownCritical' AS alertname,
+       'critical' AS severity, make_timestamp(since) AS active_since
+FROM runs WHERE t_us - since >= 30000000"""
+
+ALERT_GROUPS_SQL = """SELECT ts, alertname, cluster, service, count(*) AS alerts,
+  coalesce(list_sort(list_distinct(list(instance) FILTER (WHERE instance IS NOT NULL))), []) AS instances
+FROM alert_feed GROUP BY ts, alertname, cluster, service"""
+
+ALERT_INHIBIT_SQL = """SELECT * FROM alert_feed a
+WHERE NOT (a.severity = 'warning' AND EXISTS (
+  SELECT 1 FROM alert_feed c WHERE c.severity = 'critical' AND c.ts = a.ts
+    AND c.alertname IS NOT DISTINCT FROM a.alertname AND c.cluster IS NOT DISTINCT FROM a.cluster
+    AND c.service IS NOT DISTINCT FROM a.service))"""
+
+ALERT_EPISODES_SQL = """SELECT alertname, instance, cluster, service, severity, active_since,
+  min(ts) AS first_ts, max(ts) AS last_ts, count(DISTINCT ts) AS evaluations, max(value) AS max_value
+FROM alert_feed GROUP BY ALL"""
