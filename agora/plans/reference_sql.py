@@ -303,3 +303,159 @@ WHERE NOT (a.severity = 'warning' AND EXISTS (
 ALERT_EPISODES_SQL = """SELECT alertname, instance, cluster, service, severity, active_since,
   min(ts) AS first_ts, max(ts) AS last_ts, count(DISTINCT ts) AS evaluations, max(value) AS max_value
 FROM alert_feed GROUP BY ALL"""
+
+# ------------------------------------------------------------ product views
+CATEGORY_VIEW_SQL = f"""WITH {_PRODUCTS}
+SELECT category, count(*) AS product_count, avg(amount) AS avg_price,
+       sum(available) AS total_available_stock
+FROM accepted WHERE category IS NOT NULL GROUP BY category"""
+
+PREMIUM_BRAND_VIEW_SQL = f"""WITH {_PRODUCTS}
+SELECT brand, avg(amount) AS avg_price, count(*) AS product_count
+FROM accepted WHERE brand IS NOT NULL GROUP BY brand HAVING avg(amount) > 5000"""
+
+LOW_STOCK_VIEW_SQL = f"""WITH {_PRODUCTS}
+SELECT product_id,
+  arg_max(name, ("partition", "offset")) FILTER (WHERE name IS NOT NULL) AS name,
+  arg_max(category, ("partition", "offset")) FILTER (WHERE category IS NOT NULL) AS category,
+  arg_max(available, ("partition", "offset")) AS available_stock,
+  arg_max(amount, ("partition", "offset")) FILTER (WHERE amount IS NOT NULL) AS price
+FROM accepted WHERE product_id IS NOT NULL AND available < 50 GROUP BY product_id"""
+
+# --------------------------------------------------------------- user actions
+_ACTIONS = """
+a AS (SELECT DISTINCT topic, "partition", "offset", "timestamp", value FROM action_feed),
+b AS (
+  SELECT *, CASE WHEN value IS NOT NULL AND json_valid(decode(value))
+                  AND json_type(decode(value)) = 'OBJECT' THEN decode(value) END AS j
+  FROM a
+),
+acts AS (
+  SELECT CAST("timestamp" AS DATE) AS day,
+    CASE WHEN json_type(j, '$.action_type') = 'VARCHAR' THEN json_extract_string(j, '$.action_type') END AS action_type,
+    CASE WHEN json_type(j, '$.user_id') = 'VARCHAR' THEN json_extract_string(j, '$.user_id') END AS user_id,
+    CASE WHEN json_type(j, '$.query') = 'VARCHAR' THEN json_extract_string(j, '$.query') END AS query,
+    CASE WHEN json_type(j, '$.search_query') = 'VARCHAR' THEN json_extract_string(j, '$.search_query') END AS search_query,
+    CASE WHEN json_type(j, '$.product_id') = 'VARCHAR' THEN json_extract_string(j, '$.product_id') END AS product_id
+  FROM b WHERE j IS NOT NULL
+)
+"""
+
+ACTION_COUNTS_BY_DAY_SQL = f"""WITH {_ACTIONS}
+SELECT day, action_type, count(*) AS actions, count(DISTINCT user_id) AS users
+FROM acts GROUP BY ALL"""
+
+SEARCH_QUERY_COUNTS_SQL = f"""WITH {_ACTIONS}
+SELECT coalesce(query, search_query) AS query, count(*) AS searches, count(DISTINCT user_id) AS users
+FROM acts WHERE action_type = 'search' AND coalesce(query, search_query) IS NOT NULL GROUP BY 1"""
+
+PRODUCT_VIEW_COUNTS_SQL = f"""WITH {_ACTIONS}
+SELECT product_id, count(*) AS views, count(DISTINCT user_id) AS users
+FROM acts WHERE action_type = 'view' AND product_id IS NOT NULL GROUP BY 1"""
+
+LOG_USER_ACTIONS_SQL = """SELECT request_id,
+  CASE WHEN coalesce(user_id, 'anonymous') = '' THEN NULL ELSE coalesce(user_id, 'anonymous') END AS message_key,
+  coalesce(user_id, 'anonymous') AS user_id,
+  CASE kind WHEN 'search' THEN 'search' WHEN 'product' THEN 'view' ELSE 'recommendation_request' END AS action_type,
+  CASE kind WHEN 'search' THEN argument WHEN 'recommendations' THEN 'top_' || coalesce(argument, 'category') END AS query,
+  CASE WHEN kind = 'product' THEN argument END AS product_id,
+  ts AS "timestamp"
+FROM api_requests WHERE kind IN ('search', 'product', 'recommendations')"""
+
+# ------------------------------------------------------------------ search
+_POSTINGS = f"""{_PRODUCTS},
+docs AS (
+  SELECT topic, "partition", "offset",
+    CASE WHEN json_type(j, '$.name') = 'VARCHAR' THEN json_extract_string(j, '$.name') END AS name,
+    CASE WHEN json_type(j, '$.description') = 'VARCHAR' THEN json_extract_string(j, '$.description') END AS description,
+    category_s AS category,
+    CASE WHEN json_type(j, '$.brand') = 'VARCHAR' THEN json_extract_string(j, '$.brand') END AS brand,
+    tag_s AS tags
+  FROM accepted
+),
+field_terms AS (
+  SELECT topic, "partition", "offset", 'name' AS field,
+         list_transform(regexp_extract_all(name, '[\\p{{L}}\\p{{M}}\\p{{N}}]+'), lambda t: lower(t)) AS terms FROM docs
+  UNION ALL
+  SELECT topic, "partition", "offset", 'description',
+         list_transform(regexp_extract_all(description, '[\\p{{L}}\\p{{M}}\\p{{N}}]+'), lambda t: lower(t)) FROM docs
+  UNION ALL
+  SELECT topic, "partition", "offset", 'category', CASE WHEN category <> '' THEN [category] END FROM docs
+  UNION ALL
+  SELECT topic, "partition", "offset", 'brand', CASE WHEN brand <> '' THEN [brand] END FROM docs
+  UNION ALL
+  SELECT topic, "partition", "offset", 'tags', list_filter(tags, lambda t: t IS NOT NULL AND t <> '') FROM docs
+),
+postings AS (
+  SELECT topic, "partition", "offset", field, term, count(*) AS tf, any_value(len(terms)) AS field_length
+  FROM (SELECT *, unnest(terms) AS term FROM field_terms WHERE len(terms) > 0)
+  GROUP BY topic, "partition", "offset", field, term
+)
+"""
+
+SEARCH_TERMS_SQL = f"""WITH {_POSTINGS}
+SELECT topic, "partition", "offset", field, term, tf, field_length FROM postings"""
+
+_FUZZY = f"""{_POSTINGS},
+vocab AS (SELECT DISTINCT field, term FROM postings),
+req AS (SELECT request_id, argument FROM api_requests WHERE kind = 'search' AND length(argument) >= 2),
+qterms AS (
+  SELECT DISTINCT request_id, f.field, unnest(list_distinct(list_transform(
+      regexp_extract_all(argument, '[\\p{{L}}\\p{{M}}\\p{{N}}]+'), lambda t: lower(t)))) AS query_term
+  FROM req, (VALUES ('name'), ('description')) f(field)
+  UNION ALL
+  SELECT request_id, f.field, argument FROM req, (VALUES ('category'), ('brand'), ('tags')) f(field)
+),
+dq AS (SELECT DISTINCT field, query_term,
+         CASE WHEN length(query_term) <= 2 THEN 0 WHEN length(query_term) <= 5 THEN 1 ELSE 2 END AS k
+       FROM qterms),
+m AS (
+  SELECT dq.field, dq.query_term, v.term, damerau_levenshtein(dq.query_term, v.term) AS edits, k
+  FROM dq JOIN vocab v ON v.field = dq.field
+   AND abs(length(v.term) - length(dq.query_term)) <= dq.k
+),
+best AS (
+  SELECT *, row_number() OVER (PARTITION BY field, query_term ORDER BY edits, term) AS rn
+  FROM m WHERE edits <= k
+),
+matches AS (
+  SELECT q.request_id, q.field, q.query_term, b.term, CAST(b.edits AS INTEGER) AS edits
+  FROM qterms q JOIN best b ON b.field = q.field AND b.query_term = q.query_term WHERE b.rn <= 50
+)
+"""
+
+FUZZY_TERMS_SQL = f"""WITH {_FUZZY} SELECT * FROM matches"""
+
+ZERO_RESULT_SEARCHES_SQL = f"""WITH {_FUZZY}
+SELECT request_id, argument FROM req
+WHERE request_id NOT IN (SELECT request_id FROM matches)"""
+
+ANSWER_CATEGORY_BROWSE_SQL = f"""WITH {_PRODUCTS},
+reqs AS (SELECT request_id, argument, coalesce("limit", 10) AS k FROM api_requests
+         WHERE kind = 'category' AND ("limit" IS NULL OR "limit" BETWEEN 1 AND 100)),
+ranked AS (
+  SELECT r.request_id, r.k, a."partition", a."offset", a.product_id, a.amount,
+         row_number() OVER (PARTITION BY r.request_id
+                            ORDER BY a.amount ASC NULLS LAST, a."partition", a."offset") AS rank
+  FROM reqs r JOIN accepted a ON a.category = r.argument
+)
+SELECT request_id, CAST(rank AS INTEGER) AS rank, "partition", "offset", product_id, amount
+FROM ranked WHERE rank <= k"""
+
+ANSWER_PRODUCT_LOOKUPS_SQL = f"""WITH {_PRODUCTS},
+hits AS (
+  SELECT r.request_id, a.*,
+         row_number() OVER (PARTITION BY r.request_id ORDER BY a."partition", a."offset") AS rn
+  FROM api_requests r JOIN accepted a ON a.product_id = r.argument WHERE r.kind = 'product'
+)
+SELECT request_id, product_id, name, category, brand, amount,
+  CASE json_type(j, '$.price.currency') WHEN 'VARCHAR' THEN json_extract_string(j, '$.price.currency')
+    WHEN 'NULL' THEN NULL ELSE json_extract(j, '$.price.currency')::VARCHAR END AS currency,
+  available,
+  coalesce(CASE WHEN json_type(j, '$.tags') = 'ARRAY'
+                 AND len(list_filter(json_extract(j, '$.tags[*]'),
+                                     lambda e: json_type(e) NOT IN ('VARCHAR', 'NULL'))) = 0
+            THEN list_transform(json_extract(j, '$.tags[*]'), lambda e: json_extract_string(e, '$')) END,
+           []) AS tags,
+  store_id
+FROM hits WHERE rn = 1"""
