@@ -62,9 +62,22 @@ def attach_rule_sets(df: DataFrame, bans: DataFrame) -> DataFrame:
     return J.attach(df, _bans=sets)
 
 
+_SIZE_CHECKS: dict[tuple, bool] = {}
+
+
 def fits_inline(bans: DataFrame, limit: int = INLINE_RULE_LIMIT) -> bool:
-    """Whether the ban table is small enough to ship with every task."""
-    return bans.limit(limit + 1).count() <= limit
+    """Whether the ban table is small enough to ship with every task.
+
+    A ban table read from files is counted once per set of files and limit.
+    """
+    files = tuple(sorted(bans.inputFiles()))
+    key = (files, limit)
+    if files and key in _SIZE_CHECKS:
+        return _SIZE_CHECKS[key]
+    fits = bans.limit(limit + 1).count() <= limit
+    if files:
+        _SIZE_CHECKS[key] = fits
+    return fits
 
 
 def category_banned(category: Column, sets: dict[str, Column]) -> Column:
