@@ -61,7 +61,20 @@ def mirror_topics(spark: SparkSession, data_dir: str, pattern: str = ".*",
 
 
 def decode_typed_streams(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Typed recommendation messages (the product stream is declared alongside)."""
-    from agora.operators.recommendations import typed_recommendations
-    recs = typed_recommendations(read_table(spark, data_dir, "recommendation_feed"))
+    """Typed recommendation messages; both typed streams are registered as temp views.
+
+    ``recommendations_stream`` and ``products_stream`` can then be queried with SQL.
+    """
+    from agora.streaming.jobs import declare_typed_streams
+    recs, _ = declare_typed_streams(read_table(spark, data_dir, "recommendation_feed"),
+                                    product_feed(spark, data_dir), ban_rules(spark, data_dir))
     return T.once_per_position(recs.drop("timestamp"))
+
+
+def publish_accepted_products(spark: SparkSession, data_dir: str, *, path: str | None = None,
+                              kafka: dict[str, str] | None = None,
+                              topic: str = "shops_stock_accepted") -> None:
+    """Write the accepted messages, unchanged and keyed by product id, to the accepted topic."""
+    msgs = publish_keyed_products(spark, data_dir).select(
+        F.col("message_key").cast("binary").alias("key"), F.col("value").cast("binary").alias("value"))
+    T.write_topic(msgs, path=path, kafka=kafka, topic=topic)

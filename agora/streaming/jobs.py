@@ -319,3 +319,35 @@ def read_product_topic(envelopes: DataFrame, out_dir: str, checkpoint: str,
 
     return (_trigger(rows.writeStream.foreachBatch(land)
                      .option("checkpointLocation", checkpoint), trigger).start())
+
+
+# ------------------------------------------------------------ typed streams
+# The fields the product stream declares: everything but tags, images,
+# specifications and the index name.
+PRODUCT_STREAM_FIELDS = ["product_id", "name", "description", "amount", "currency", "category",
+                         "brand", "available", "reserved", "sku", "created_at", "updated_at",
+                         "store_id"]
+
+
+def declare_typed_streams(recommendation_envelopes: DataFrame, product_envelopes: DataFrame,
+                          bans: DataFrame, names=("recommendations_stream", "products_stream")):
+    """Register the typed recommendation stream and the accepted-product stream as views.
+
+    Works for streaming and batch envelopes alike; later SQL reads them by name.
+    """
+    recs = RC.typed_recommendations(recommendation_envelopes)
+    dedupe = product_envelopes.isStreaming
+    products = (accepted_stream(product_envelopes, bans, PRODUCT_STREAM_FIELDS, dedupe)
+                if dedupe else _accepted_batch(product_envelopes, bans))
+    products = products.select(*POSITION, "timestamp", "product_id", "name", "description",
+                               F.struct("amount", "currency").alias("price"), "category", "brand",
+                               F.struct("available", "reserved").alias("stock"), "sku",
+                               "created_at", "updated_at", "store_id")
+    recs.createOrReplaceTempView(names[0])
+    products.createOrReplaceTempView(names[1])
+    return recs, products
+
+
+def _accepted_batch(envelopes: DataFrame, bans: DataFrame) -> DataFrame:
+    from agora.plans.feed import accepted
+    return accepted(envelopes, bans, PRODUCT_STREAM_FIELDS)
