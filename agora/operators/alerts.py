@@ -12,7 +12,7 @@ blocked prefix scan (see ``lateness.running_max_before``).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from agora.operators.lateness import running_max_before
@@ -22,14 +22,29 @@ TICKS_PER_BLOCK = 5760  # one day of 15-second ticks
 
 
 def runs(true_ticks: DataFrame, keys: list[str]) -> DataFrame:
-    """For ticks where a condition holds (``keys``, ``t``): add ``active_since``, the run start."""
-    ticks = true_ticks.select(*keys, "t", (F.unix_micros("t") / F.lit(TICK_US)).cast("bigint")
-                              .alias("_tick"), *[c for c in true_ticks.columns
-                                                 if c not in keys and c != "t"])
-    prev = ticks.select(*keys, (F.col("_tick") + 1).alias("_tick"), F.lit(True).alias("_has_prev"))
-    flagged = ticks.join(prev, [*keys, "_tick"], "left").withColumn(
+    """For ticks where a condition holds (``keys``, ``t``): add ``active_since``, the run start.
+
+    With keys, one window per series finds the runs: a series has at most one
+    row per tick, so a partition grows with the time range, not with the data.
+    Without keys (a rule over all series) the ticks would form one partition,
+    so starts are found with an equi-join on the previous tick and carried by a
+    blocked prefix scan.
+    """
+    tick = (F.unix_micros("t") / F.lit(TICK_US)).cast("bigint")
+    if keys:
+        w = Window.partitionBy(*keys).orderBy("_tick")
+        staged = true_ticks.withColumn("_tick", tick)
+        start = F.when(F.lag("_tick").over(w).isNull()
+                       | (F.col("_tick") - F.lag("_tick").over(w) > 1), F.col("_tick"))
+        since = F.max(start).over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+        return (staged.withColumn("_since", since)
+                .withColumn("active_since", F.timestamp_micros(F.col("_since") * F.lit(TICK_US)))
+                .drop("_tick", "_since"))
+    ticks = true_ticks.withColumn("_tick", tick)
+    prev = ticks.select((F.col("_tick") + 1).alias("_tick"), F.lit(True).alias("_has_prev"))
+    flagged = ticks.join(prev, ["_tick"], "left").withColumn(
         "_start", F.when(F.col("_has_prev").isNull(), F.col("_tick")))
-    scanned = running_max_before(flagged, keys, "_tick", "_start", TICKS_PER_BLOCK)
+    scanned = running_max_before(flagged, [], "_tick", "_start", TICKS_PER_BLOCK)
     since = F.coalesce(F.col("_start"), F.col("prior_max"))
     return (scanned.withColumn("active_since", F.timestamp_micros(since * F.lit(TICK_US)))
             .drop("_tick", "_has_prev", "_start", "prior_max"))

@@ -53,52 +53,53 @@ def grid_end(metrics: DataFrame) -> Column:
     return F.floor(last / F.lit(TICK_US)) * F.lit(TICK_US)
 
 
-def instant_values(samples: DataFrame, keys: list[str], last_t: Column) -> DataFrame:
+def instant_values(samples: DataFrame, keys: list[str], last_t: Column,
+                   carry: list[str] | None = None) -> DataFrame:
     """Instant value of each series (identified by ``keys``) at every grid time it has one.
 
-    ``samples`` has ``keys``, ``ts`` and ``value``; ``last_t`` is the last grid
-    time in epoch microseconds.  Returns ``keys, t, value``.
+    ``samples`` has ``keys``, ``ts`` and ``value``, plus ``carry`` columns that
+    depend only on the series (label values kept for grouping later);
+    ``last_t`` is the last grid time in epoch microseconds.  Returns
+    ``keys, carry, t, value``.
     """
+    carry = carry or []
     # One shuffle by series; the per-timestamp maximum and the window reuse it.
-    per_ts = (samples.select(*keys, F.unix_micros("ts").alias("ts_us"), "value")
+    per_ts = (samples.select(*keys, *carry, F.unix_micros("ts").alias("ts_us"), "value")
               .repartition(*keys)
-              .groupBy(*keys, "ts_us").agg(F.max("value").alias("value")))
+              .groupBy(*keys, *carry, "ts_us").agg(F.max("value").alias("value")))
     w = Window.partitionBy(*keys).orderBy("ts_us")
     nxt = F.lead("ts_us").over(w)
     first_t = F.ceil(F.col("ts_us") / F.lit(TICK_US)) * F.lit(TICK_US)
     end_excl = F.least(F.coalesce(nxt, F.lit(2 ** 62)), F.col("ts_us") + F.lit(LOOKBACK_US))
     last = F.least(F.floor((end_excl - 1) / F.lit(TICK_US)) * F.lit(TICK_US), last_t)
-    owned = per_ts.select(*keys, "value", first_t.cast("bigint").alias("_a"),
+    owned = per_ts.select(*keys, *carry, "value", first_t.cast("bigint").alias("_a"),
                           last.cast("bigint").alias("_b"))
     return (owned.where(F.col("_b") >= F.col("_a"))
-            .select(*keys, "value",
+            .select(*keys, *carry, "value",
                     F.explode(F.sequence("_a", "_b", F.lit(TICK_US).cast("bigint"))).alias("t_us"))
-            .select(*keys, F.timestamp_micros("t_us").alias("t"), "value"))
+            .select(*keys, *carry, F.timestamp_micros("t_us").alias("t"), "value"))
 
 
 def metric_instant(metrics: DataFrame, metric: str) -> DataFrame:
     """Instant values ``t, series_key, value`` of every series of one metric."""
-    samples = metric_select(metrics, metric).select(
-        series_key().alias("series_key"), "labels", "ts", "value")
-    inst = instant_values(samples.drop("labels"), ["series_key"], grid_end(metrics))
+    samples = metric_select(metrics, metric).select(series_key().alias("series_key"), "ts", "value")
+    inst = instant_values(samples, ["series_key"], grid_end(metrics))
     return inst.select("t", "series_key", "value")
 
 
-def instant_with_labels(metrics: DataFrame, metric: str,
-                        labels: dict[str, str] | None = None) -> DataFrame:
-    """Instant values keyed by series, with the label map kept for grouping."""
+def instant_by_labels(metrics: DataFrame, metric: str, labels: dict[str, str] | None = None,
+                      carry: list[str] | None = None) -> DataFrame:
+    """Instant values per series of ``metric`` matching ``labels``, with the values of the
+    ``carry`` labels (null when missing) as columns for grouping."""
+    carry = carry or []
     samples = metric_select(metrics, metric, labels).select(
-        series_key().alias("series_key"), "ts", "value")
-    inst = instant_values(samples, ["series_key"], grid_end(metrics))
-    label_maps = (metric_select(metrics, metric, labels)
-                  .select(series_key().alias("series_key"), "labels")
-                  .groupBy("series_key").agg(F.first("labels").alias("labels")))
-    return inst.join(label_maps, "series_key")
+        series_key().alias("series_key"), *[label(c).alias(c) for c in carry], "ts", "value")
+    return instant_values(samples, ["series_key"], grid_end(metrics), carry)
 
 
 def sum_by(instants: DataFrame, by: list[str], name: str = "size") -> DataFrame:
-    """Sum of instant values per time and label values (a missing label is null)."""
-    return instants.groupBy("t", *[label(b).alias(b) for b in by]).agg(F.sum("value").alias(name))
+    """Sum of instant values per time and carried label values (a missing label is null)."""
+    return instants.groupBy("t", *by).agg(F.sum("value").alias(name))
 
 
 def ratio_sum(num: DataFrame, den: DataFrame, on: list[str], by: list[str]) -> DataFrame:

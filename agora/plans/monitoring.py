@@ -42,35 +42,36 @@ def metric_instant(spark: SparkSession, data_dir: str, metric: str = "kafka_log_
 
 
 def log_size_by_topic(spark: SparkSession, data_dir: str) -> DataFrame:
-    inst = MT.instant_with_labels(_metrics(spark, data_dir), "kafka_log_size")
+    inst = MT.instant_by_labels(_metrics(spark, data_dir), "kafka_log_size", carry=["topic"])
     return MT.sum_by(inst, ["topic"])
 
 
 def log_size_by_broker(spark: SparkSession, data_dir: str) -> DataFrame:
-    inst = MT.instant_with_labels(_metrics(spark, data_dir), "kafka_log_size")
+    inst = MT.instant_by_labels(_metrics(spark, data_dir), "kafka_log_size", carry=["broker"])
     return MT.sum_by(inst, ["broker"])
 
 
 def topic_total_size(spark: SparkSession, data_dir: str, topic: str = "store_products_in") -> DataFrame:
-    inst = MT.instant_with_labels(_metrics(spark, data_dir), "kafka_log_size", {"topic": topic})
+    inst = MT.instant_by_labels(_metrics(spark, data_dir), "kafka_log_size", {"topic": topic})
     return inst.groupBy("t").agg(F.sum("value").alias("size"))
 
 
 def partitions_under_min_isr(spark: SparkSession, data_dir: str) -> DataFrame:
-    inst = MT.instant_with_labels(_metrics(spark, data_dir), "kafka_cluster_partition_underminisr")
+    inst = MT.instant_by_labels(_metrics(spark, data_dir), "kafka_cluster_partition_underminisr")
     return inst.groupBy("t").agg(F.sum("value").alias("partitions"))
 
 
 def topic_size_without_replication(spark: SparkSession, data_dir: str) -> DataFrame:
     m = _metrics(spark, data_dir)
-    size = MT.sum_by(MT.instant_with_labels(m, "kafka_log_size"), ["topic", "partition"], "s")
-    reps = MT.sum_by(MT.instant_with_labels(m, "kafka_cluster_partition_replicascount"),
-                     ["topic", "partition"], "r")
+    pair = ["topic", "partition"]
+    size = MT.sum_by(MT.instant_by_labels(m, "kafka_log_size", carry=pair), pair, "s")
+    reps = MT.sum_by(MT.instant_by_labels(m, "kafka_cluster_partition_replicascount", carry=pair),
+                     pair, "r")
     return MT.ratio_sum(size, reps, ["topic", "partition"], ["topic"])
 
 
 def replica_count_values(spark: SparkSession, data_dir: str) -> DataFrame:
-    inst = MT.instant_with_labels(_metrics(spark, data_dir), "kafka_cluster_partition_replicascount")
+    inst = MT.instant_by_labels(_metrics(spark, data_dir), "kafka_cluster_partition_replicascount")
     return MT.count_values(inst)
 
 
@@ -80,9 +81,8 @@ def metric_label_values(spark: SparkSession, data_dir: str, label: str = "topic"
 
 def _true_ticks(m: DataFrame, metric: str, value: float) -> DataFrame:
     """Per series of ``metric`` with job=kafka: ticks whose instant value equals ``value``."""
-    inst = MT.instant_with_labels(m, metric, {"job": "kafka"})
-    return (inst.where(F.col("value") == F.lit(value))
-            .select("series_key", MT.label("instance").alias("instance"), "t", "value"))
+    inst = MT.instant_by_labels(m, metric, {"job": "kafka"}, carry=["instance"])
+    return inst.where(F.col("value") == F.lit(value)).select("series_key", "instance", "t", "value")
 
 
 def _instance_rule(m: DataFrame, rule) -> DataFrame:

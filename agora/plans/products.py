@@ -85,23 +85,23 @@ def ban_rate_by_store(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def category_popularity(spark: SparkSession, data_dir: str) -> DataFrame:
-    return S.category_popularity(accepted_products(spark, data_dir, STAT_FIELDS))
+    return S.category_popularity(accepted_products(spark, data_dir, STAT_FIELDS, keep=POSITION))
 
 
 def brand_popularity(spark: SparkSession, data_dir: str) -> DataFrame:
-    return S.brand_popularity(accepted_products(spark, data_dir, STAT_FIELDS))
+    return S.brand_popularity(accepted_products(spark, data_dir, STAT_FIELDS, keep=POSITION))
 
 
 def price_segments(spark: SparkSession, data_dir: str, width: float = 1000) -> DataFrame:
-    return S.price_segments(accepted_products(spark, data_dir, STAT_FIELDS), width)
+    return S.price_segments(accepted_products(spark, data_dir, STAT_FIELDS, keep=POSITION), width)
 
 
 def category_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    return S.category_stats(accepted_products(spark, data_dir, STAT_FIELDS))
+    return S.category_stats(accepted_products(spark, data_dir, STAT_FIELDS, keep=POSITION))
 
 
 def premium_brands(spark: SparkSession, data_dir: str, threshold: float = 5000) -> DataFrame:
-    return S.premium_brands(accepted_products(spark, data_dir, STAT_FIELDS), threshold)
+    return S.premium_brands(accepted_products(spark, data_dir, STAT_FIELDS, keep=POSITION), threshold)
 
 
 def _latest_input(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -125,13 +125,13 @@ def upsert_current_products(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def recommendations_union(spark: SparkSession, data_dir: str, now=None) -> DataFrame:
-    acc = accepted_products(spark, data_dir, STAT_FIELDS)
+    acc = accepted_products(spark, data_dir, STAT_FIELDS, keep=POSITION)
     now_col = F.lit(now).cast("timestamp") if now is not None else None
     return S.recommendation_records(S.category_popularity(acc), S.brand_popularity(acc), now_col)
 
 
 def top_recommendations(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
-    return S.top_recommendations(accepted_products(spark, data_dir, STAT_FIELDS), k)
+    return S.top_recommendations(accepted_products(spark, data_dir, STAT_FIELDS, keep=POSITION), k)
 
 
 def approx_distinct_products_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
