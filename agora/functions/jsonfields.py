@@ -154,10 +154,6 @@ def is_object(v: str) -> Column:
     return F.expr(sql_is_object(v))
 
 
-def type_of(v: str, path: str = "$") -> Column:
-    return F.expr(sql_type(v, path))
-
-
 # RFC 3339 date-time: date "T" time with seconds, optional fraction, and a zone.
 RFC3339 = r"^\d{4}-\d{2}-\d{2}[Tt]\d{2}:\d{2}:\d{2}(\.\d+)?([Zz]|[+-]\d{2}:\d{2})$"
 # An absolute URI: a scheme, a colon, and no whitespace or characters URIs forbid.
@@ -170,12 +166,3 @@ def iso_timestamp(text: Column) -> Column:
     normal = F.upper(text)
     return F.when(zoned, F.try_to_timestamp(normal)).otherwise(
         F.try_to_timestamp(F.concat(normal, F.lit("Z"))))
-
-
-def is_rfc3339(text: Column) -> Column:
-    """A well-formed RFC 3339 date-time that names a real instant."""
-    return text.rlike(RFC3339) & F.try_to_timestamp(F.upper(text)).isNotNull()
-
-
-def is_absolute_uri(text: Column) -> Column:
-    return text.rlike(ABSOLUTE_URI)

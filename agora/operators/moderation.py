@@ -46,14 +46,6 @@ def ban_list(bans: DataFrame) -> DataFrame:
     return bans.select("rule_type", "name").where(F.col("rule_type").isin(*RULE_TYPES)).distinct()
 
 
-def rule_sets(bans: DataFrame) -> dict[str, Column]:
-    """The name set of each rule type, from one scalar subquery evaluated once per query."""
-    sets = bans.agg(F.struct(*[
-        F.collect_set(F.when(F.col("rule_type") == t, F.col("name"))).alias(t)
-        for t in RULE_TYPES]).alias("sets")).scalar()
-    return {t: sets[t] for t in RULE_TYPES}
-
-
 def attach_rule_sets(df: DataFrame, bans: DataFrame) -> DataFrame:
     """Attach the rule sets as column ``_bans`` (a struct of three arrays), evaluated once."""
     sets = bans.agg(F.struct(*[

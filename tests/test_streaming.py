@@ -12,7 +12,7 @@ from agora.sources.topics import ENVELOPE_SCHEMA, read_topic
 from agora.streaming import jobs as SJ
 from tests.compare import assert_same_rows
 from tests.edge_rows import FEED_ROWS
-from tests.tables import BAN_SCHEMA, TEST_BANS, write_table
+from tests.tables import BAN_SCHEMA, TEST_BANS
 
 
 def _write_part(spark, folder, name, rows):
