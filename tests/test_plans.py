@@ -14,7 +14,8 @@ MODULES = [products, actions, catalog, search, monitoring]
 JOBS = [(m.__name__.rsplit(".", 1)[1], n, f) for m in MODULES
         for n, f in inspect.getmembers(m, inspect.isfunction)
         if f.__module__ == m.__name__ and not n.startswith("_")
-        and list(inspect.signature(f).parameters)[:2] == ["spark", "data_dir"]]
+        and list(inspect.signature(f).parameters)[:2] == ["spark", "data_dir"]
+        and inspect.signature(f).return_annotation not in ("None", None)]
 
 
 def plan_text(df, mode: str = "formatted") -> str:
