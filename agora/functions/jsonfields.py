@@ -63,13 +63,16 @@ def sql_is_number(t: str) -> str:
             f" OR startswith({t}, 'DECIMAL('))")
 
 
-def sql_is_integral(v: str, path: str) -> str:
-    t = sql_type(v, path)
-    d = f"try_variant_get({v}, {_q(path)}, 'double')"
+def sql_integral(t: str, d: str) -> str:
+    """SQL: a node of variant type ``t`` and double value ``d`` is an integer (zero fraction allowed)."""
     return (f"({t} IN ('BIGINT','INT','SMALLINT','TINYINT') OR {t} RLIKE '^DECIMAL\\\\(\\\\d+,0\\\\)$'"
             f" OR ({t} IN ('DOUBLE','FLOAT') AND {d} = floor({d})))")
 
 
+def sql_is_integral(v: str, path: str) -> str:
+    return sql_integral(sql_type(v, path), f"try_variant_get({v}, {_q(path)}, 'double')")
+
+
 def sql_string(v: str, path: str) -> str:
     return f"CASE WHEN {sql_type(v, path)} = 'STRING' THEN try_variant_get({v}, {_q(path)}, 'string') END"
 
@@ -166,3 +169,9 @@ def iso_timestamp(text: Column) -> Column:
     normal = F.upper(text)
     return F.when(zoned, F.try_to_timestamp(normal)).otherwise(
         F.try_to_timestamp(F.concat(normal, F.lit("Z"))))
+
+
+def utc_date(ts: Column) -> Column:
+    """The UTC calendar date of a timestamp, whatever the session time zone."""
+    days = F.floor(F.unix_micros(ts) / F.lit(86_400_000_000)).cast("int")
+    return F.date_add(F.lit("1970-01-01").cast("date"), days)

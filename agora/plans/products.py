@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from agora.functions import jsonfields as J
+
 from agora.operators import moderation as M
 from agora.operators import products as P
 from agora.operators import stats as S
@@ -67,7 +69,7 @@ def moderation_outcome_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     outcome = (F.when(~F.col("_decoded"), F.lit("rejected"))
                .when(F.col("status") == "accepted", F.lit("accepted"))
                .otherwise(F.concat(F.lit("banned_"), F.col("ban_reason"))))
-    rows = once_per_position(modded.select(*POSITION, F.to_date("timestamp").alias("day"),
+    rows = once_per_position(modded.select(*POSITION, J.utc_date(F.col("timestamp")).alias("day"),
                                            outcome.alias("outcome")))
     return rows.groupBy("day", "outcome").agg(F.count(F.lit(1)).alias("messages"))
 
