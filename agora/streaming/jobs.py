@@ -351,3 +351,38 @@ def declare_typed_streams(recommendation_envelopes: DataFrame, product_envelopes
 def _accepted_batch(envelopes: DataFrame, bans: DataFrame) -> DataFrame:
     from agora.plans.feed import accepted
     return accepted(envelopes, bans, PRODUCT_STREAM_FIELDS)
+
+
+# ------------------------------------------------------------ generic sinks
+def stream_watermark(stream: DataFrame, delay: str = WATERMARK, column: str = "timestamp") -> DataFrame:
+    """Set a watermark on broker time.
+
+    Aggregates whose keys hold no time keep their state and count late rows; the
+    watermark only bounds state of time-keyed operators downstream.
+    """
+    return stream.withWatermark(column, delay)
+
+
+def write_json_updates(agg: DataFrame, checkpoint: str, *, path: str | None = None,
+                       kafka: dict[str, str] | None = None, topic: str | None = None,
+                       trigger: dict | None = None) -> StreamingQuery:
+    """Publish each changed row of an update-mode aggregate as one unkeyed JSON message."""
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        msgs = T.keyed_json(batch, None)
+        if kafka is not None:
+            T.write_topic(msgs, kafka=kafka, topic=topic)
+        else:
+            msgs.write.mode("overwrite").parquet(_batch_folder(path, batch_id))
+
+    return (_trigger(agg.writeStream.outputMode("update").foreachBatch(publish)
+                     .option("checkpointLocation", checkpoint), trigger).start())
+
+
+def write_snapshot(agg: DataFrame, checkpoint: str, sink: str = "console", name: str | None = None,
+                   trigger: dict | None = None) -> StreamingQuery:
+    """Show the whole aggregate, untruncated, on every trigger (``console``, or ``memory`` as ``name``)."""
+    writer = (agg.writeStream.outputMode("complete").format(sink).option("truncate", "false")
+              .option("checkpointLocation", checkpoint))
+    if name:
+        writer = writer.queryName(name)
+    return _trigger(writer, trigger).start()

@@ -100,3 +100,17 @@ def test_replaying_a_batch_changes_nothing(spark, tmp_path):
     view.compact(spark)
     view.write_batch(spark.createDataFrame([("b", 5)], "k string, v int"), 2)
     assert _rows(view.read(spark)) == [("a", 3), ("b", 5)]
+
+
+def test_json_updates_and_snapshot(spark, sf_small, tmp_path):
+    import json as _json
+    feed = read_topic(spark, sf_small, stream=True, file_name="product_feed.parquet")
+    bans = spark.read.parquet(os.path.join(sf_small, "ban_rules.parquet"))
+    acc = SJ.accepted_stream(SJ.stream_watermark(feed), bans, ["product_id", "category", "brand", "amount"])
+    agg = SJ.recommendation_updates(acc)
+    SJ.write_json_updates(agg, str(tmp_path / "ck1"), path=str(tmp_path / "out")).awaitTermination()
+    SJ.write_snapshot(agg, str(tmp_path / "ck2"), sink="memory", name="rec_snapshot").awaitTermination()
+    msgs = [_json.loads(r.value) for r in spark.read.parquet(str(tmp_path / "out")).collect()]
+    snapshot = spark.table("rec_snapshot")
+    assert len(msgs) == snapshot.count() > 0
+    assert all(m["recommendation_type"] in ("top_category", "top_brand") for m in msgs)
