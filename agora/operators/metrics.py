@@ -53,6 +53,9 @@ def grid_end(metrics: DataFrame) -> Column:
     return F.floor(last / F.lit(TICK_US)) * F.lit(TICK_US)
 
 
+BLOCK_US = 3_600_000_000  # samples are windowed per series and hour
+
+
 def instant_values(samples: DataFrame, keys: list[str], last_t: Column,
                    carry: list[str] | None = None) -> DataFrame:
     """Instant value of each series (identified by ``keys``) at every grid time it has one.
@@ -61,19 +64,30 @@ def instant_values(samples: DataFrame, keys: list[str], last_t: Column,
     depend only on the series (label values kept for grouping later);
     ``last_t`` is the last grid time in epoch microseconds.  Returns
     ``keys, carry, t, value``.
+
+    The next sample of a series is found per (series, hour): inside the hour
+    with ``lead``, and across the boundary from the first sample of the next
+    non-empty hour (a window over one row per hour).  A series sampled very
+    densely therefore never becomes one task.
     """
     carry = carry or []
-    # One shuffle by series; the per-timestamp maximum and the window reuse it.
+    block = F.floor(F.col("ts_us") / F.lit(BLOCK_US))
     per_ts = (samples.select(*keys, *carry, F.unix_micros("ts").alias("ts_us"), "value")
-              .repartition(*keys)
-              .groupBy(*keys, *carry, "ts_us").agg(F.max("value").alias("value")))
-    w = Window.partitionBy(*keys).orderBy("ts_us")
-    nxt = F.lead("ts_us").over(w)
+              .withColumn("_blk", block)
+              .groupBy(*keys, *carry, "_blk", "ts_us").agg(F.max("value").alias("value")))
+    firsts = per_ts.groupBy(*keys, "_blk").agg(F.min("ts_us").alias("_first"))
+    next_first = firsts.select(*keys, "_blk", F.lead("_first").over(
+        Window.partitionBy(*keys).orderBy("_blk")).alias("_next_block_first"))
+    w = Window.partitionBy(*keys, "_blk").orderBy("ts_us")
+    with_next = (per_ts.withColumn("_nxt", F.lead("ts_us").over(w))
+                 .join(next_first, [*keys, "_blk"], "left")
+                 .withColumn("_nxt", F.coalesce("_nxt", "_next_block_first")))
     first_t = F.ceil(F.col("ts_us") / F.lit(TICK_US)) * F.lit(TICK_US)
-    end_excl = F.least(F.coalesce(nxt, F.lit(2 ** 62)), F.col("ts_us") + F.lit(LOOKBACK_US))
+    end_excl = F.least(F.coalesce(F.col("_nxt"), F.lit(2 ** 62)),
+                       F.col("ts_us") + F.lit(LOOKBACK_US))
     last = F.least(F.floor((end_excl - 1) / F.lit(TICK_US)) * F.lit(TICK_US), last_t)
-    owned = per_ts.select(*keys, *carry, "value", first_t.cast("bigint").alias("_a"),
-                          last.cast("bigint").alias("_b"))
+    owned = with_next.select(*keys, *carry, "value", first_t.cast("bigint").alias("_a"),
+                             last.cast("bigint").alias("_b"))
     return (owned.where(F.col("_b") >= F.col("_a"))
             .select(*keys, *carry, "value",
                     F.explode(F.sequence("_a", "_b", F.lit(TICK_US).cast("bigint"))).alias("t_us"))
