@@ -459,3 +459,105 @@ SELECT request_id, product_id, name, category, brand, amount,
            []) AS tags,
   store_id
 FROM hits WHERE rn = 1"""
+
+# ------------------------------------------------------------ recommendations
+_RECS = """
+rm AS (SELECT DISTINCT topic, "partition", "offset", "timestamp", value FROM recommendation_feed),
+rb AS (
+  SELECT *, CASE WHEN value IS NOT NULL AND json_valid(decode(value))
+                  AND json_type(decode(value)) = 'OBJECT' THEN decode(value) END AS j
+  FROM rm
+),
+recs AS (
+  SELECT topic, "partition", "offset", "timestamp",
+    CASE WHEN json_type(j, '$.item_id') = 'VARCHAR' THEN json_extract_string(j, '$.item_id') END AS item_id,
+    CASE WHEN json_type(j, '$.recommendation_type') = 'VARCHAR'
+         THEN json_extract_string(j, '$.recommendation_type') END AS recommendation_type,
+    CASE WHEN json_type(j, '$.recommendation_score') IN ('BIGINT', 'UBIGINT', 'DOUBLE')
+         THEN json_extract_string(j, '$.recommendation_score')::DOUBLE END AS recommendation_score,
+    CASE WHEN json_type(j, '$.product_count') IN ('BIGINT', 'UBIGINT')
+           THEN TRY_CAST(json_extract_string(j, '$.product_count') AS BIGINT)
+         WHEN json_type(j, '$.product_count') = 'DOUBLE'
+           AND json_extract_string(j, '$.product_count')::DOUBLE
+               = floor(json_extract_string(j, '$.product_count')::DOUBLE)
+           THEN TRY_CAST(json_extract_string(j, '$.product_count')::DOUBLE AS BIGINT) END AS product_count,
+    CASE WHEN json_type(j, '$.avg_price') IN ('BIGINT', 'UBIGINT', 'DOUBLE')
+         THEN json_extract_string(j, '$.avg_price')::DOUBLE END AS avg_price,
+    CASE WHEN json_type(j, '$.generated_at') = 'VARCHAR'
+         THEN TRY_CAST(json_extract_string(j, '$.generated_at') AS TIMESTAMPTZ) END AS generated_at
+  FROM rb WHERE j IS NOT NULL
+),
+rec_view AS (
+  SELECT item_id,
+    arg_max(recommendation_type, ("timestamp", "partition", "offset")) FILTER (WHERE recommendation_type IS NOT NULL) AS recommendation_type,
+    arg_max(recommendation_score, ("timestamp", "partition", "offset")) FILTER (WHERE recommendation_score IS NOT NULL) AS score,
+    arg_max(product_count, ("timestamp", "partition", "offset")) FILTER (WHERE product_count IS NOT NULL) AS product_count,
+    arg_max(avg_price, ("timestamp", "partition", "offset")) FILTER (WHERE avg_price IS NOT NULL) AS avg_price,
+    arg_max(generated_at, ("timestamp", "partition", "offset")) FILTER (WHERE generated_at IS NOT NULL) AS generated_at
+  FROM recs WHERE item_id IS NOT NULL GROUP BY item_id
+)
+"""
+
+DECODE_TYPED_STREAMS_SQL = f"""WITH {_RECS}
+SELECT topic, "partition", "offset", item_id, recommendation_type, recommendation_score,
+       product_count, avg_price, generated_at FROM recs"""
+
+RECOMMENDATION_VIEW_SQL = f"""WITH {_RECS} SELECT * FROM rec_view"""
+
+ANSWER_RECOMMENDATION_REQUESTS_SQL = f"""WITH {_RECS},
+reqs AS (
+  SELECT request_id, 'top_' || coalesce(argument, 'category') AS wanted, coalesce("limit", 10) AS k
+  FROM api_requests
+  WHERE kind = 'recommendations' AND ("limit" IS NULL OR "limit" BETWEEN 1 AND 100)
+),
+ranked AS (
+  SELECT r.request_id, r.k, v.*,
+         row_number() OVER (PARTITION BY r.request_id ORDER BY v.score DESC NULLS LAST, v.item_id) AS rank
+  FROM reqs r JOIN rec_view v ON v.recommendation_type = r.wanted
+)
+SELECT request_id, CAST(rank AS INTEGER) AS rank, item_id, recommendation_type, score,
+       product_count, avg_price
+FROM ranked WHERE rank <= k"""
+
+PARSE_PRODUCTS_LENIENT_SQL = """WITH msgs AS (
+  SELECT DISTINCT topic, "partition", "offset", "timestamp", value FROM product_feed
+),
+b AS (
+  SELECT *, CASE WHEN value IS NOT NULL AND json_valid(decode(value))
+                  AND json_type(decode(value)) = 'OBJECT' THEN decode(value) END AS j
+  FROM msgs
+)
+SELECT topic, "partition", "offset",
+  CASE json_type(j, '$.product_id') WHEN 'VARCHAR' THEN json_extract_string(j, '$.product_id')
+    WHEN 'NULL' THEN NULL ELSE json_extract(j, '$.product_id')::VARCHAR END AS product_id,
+  CASE json_type(j, '$.name') WHEN 'VARCHAR' THEN json_extract_string(j, '$.name')
+    WHEN 'NULL' THEN NULL ELSE json_extract(j, '$.name')::VARCHAR END AS name,
+  CASE json_type(j, '$.description') WHEN 'VARCHAR' THEN json_extract_string(j, '$.description')
+    WHEN 'NULL' THEN NULL ELSE json_extract(j, '$.description')::VARCHAR END AS description,
+  CASE WHEN json_type(j, '$.price.amount') IN ('BIGINT', 'UBIGINT', 'DOUBLE')
+    THEN json_extract_string(j, '$.price.amount')::DOUBLE END AS amount,
+  CASE json_type(j, '$.price.currency') WHEN 'VARCHAR' THEN json_extract_string(j, '$.price.currency')
+    WHEN 'NULL' THEN NULL ELSE json_extract(j, '$.price.currency')::VARCHAR END AS currency,
+  CASE json_type(j, '$.category') WHEN 'VARCHAR' THEN json_extract_string(j, '$.category')
+    WHEN 'NULL' THEN NULL ELSE json_extract(j, '$.category')::VARCHAR END AS category,
+  CASE json_type(j, '$.brand') WHEN 'VARCHAR' THEN json_extract_string(j, '$.brand')
+    WHEN 'NULL' THEN NULL ELSE json_extract(j, '$.brand')::VARCHAR END AS brand,
+  CASE WHEN json_type(j, '$.stock.available') IN ('BIGINT', 'UBIGINT')
+         THEN TRY_CAST(json_extract_string(j, '$.stock.available') AS BIGINT)
+       WHEN json_type(j, '$.stock.available') = 'DOUBLE'
+         AND json_extract_string(j, '$.stock.available')::DOUBLE
+             = floor(json_extract_string(j, '$.stock.available')::DOUBLE)
+         THEN TRY_CAST(json_extract_string(j, '$.stock.available')::DOUBLE AS BIGINT) END AS available,
+  CASE json_type(j, '$.sku') WHEN 'VARCHAR' THEN json_extract_string(j, '$.sku')
+    WHEN 'NULL' THEN NULL ELSE json_extract(j, '$.sku')::VARCHAR END AS sku,
+  CASE WHEN json_type(j, '$.tags') = 'ARRAY'
+        AND len(list_filter(json_extract(j, '$.tags[*]'), lambda e: json_type(e) NOT IN ('VARCHAR', 'NULL'))) = 0
+       THEN list_transform(json_extract(j, '$.tags[*]'), lambda e: json_extract_string(e, '$')) END AS tags,
+  CASE json_type(j, '$.created_at') WHEN 'VARCHAR' THEN json_extract_string(j, '$.created_at')
+    WHEN 'NULL' THEN NULL ELSE json_extract(j, '$.created_at')::VARCHAR END AS created_at,
+  CASE json_type(j, '$.updated_at') WHEN 'VARCHAR' THEN json_extract_string(j, '$.updated_at')
+    WHEN 'NULL' THEN NULL ELSE json_extract(j, '$.updated_at')::VARCHAR END AS updated_at,
+  CASE json_type(j, '$.store_id') WHEN 'VARCHAR' THEN json_extract_string(j, '$.store_id')
+    WHEN 'NULL' THEN NULL ELSE json_extract(j, '$.store_id')::VARCHAR END AS store_id,
+  "timestamp"
+FROM b"""
