@@ -561,3 +561,59 @@ SELECT topic, "partition", "offset",
     WHEN 'NULL' THEN NULL ELSE json_extract(j, '$.store_id')::VARCHAR END AS store_id,
   "timestamp"
 FROM b"""
+
+# ------------------------------------------------------------------ catalog
+_STR = "CASE WHEN json_type(j, '$.{k}') = 'VARCHAR' THEN json_extract_string(j, '$.{k}') END"
+_STRING_TAGS = """CASE WHEN json_type(j, '$.tags') = 'ARRAY'
+        AND len(list_filter(json_extract(j, '$.tags[*]'), lambda e: json_type(e) NOT IN ('VARCHAR', 'NULL'))) = 0
+       THEN list_transform(json_extract(j, '$.tags[*]'), lambda e: json_extract_string(e, '$')) END"""
+
+PRODUCT_RESPONSE_SQL = f"""WITH {_PRODUCTS}
+SELECT topic, "partition", "offset",
+  {_STR.format(k='product_id')} AS product_id, {_STR.format(k='name')} AS name,
+  {_STR.format(k='description')} AS description, amount AS price,
+  {_STR.format(k='category')} AS category, {_STR.format(k='brand')} AS brand,
+  available AS stock, {_STR.format(k='sku')} AS sku,
+  coalesce({_STRING_TAGS}, []) AS tags, {_STR.format(k='store_id')} AS store_id
+FROM accepted"""
+
+_PRESENT = "(json_type(j, '{p}') IS NOT NULL AND json_type(j, '{p}') <> 'NULL')"
+
+BUILD_PRODUCT_CATALOG_SQL = f"""WITH {_PRODUCTS},
+cat AS (
+  SELECT *,
+    {_STR.format(k='created_at')} AS created_s, {_STR.format(k='updated_at')} AS updated_s,
+    CASE WHEN json_type(j, '$.stock.reserved') IN ('BIGINT', 'UBIGINT')
+           THEN TRY_CAST(json_extract_string(j, '$.stock.reserved') AS BIGINT)
+         WHEN json_type(j, '$.stock.reserved') = 'DOUBLE'
+           AND json_extract_string(j, '$.stock.reserved')::DOUBLE
+               = floor(json_extract_string(j, '$.stock.reserved')::DOUBLE)
+           THEN TRY_CAST(json_extract_string(j, '$.stock.reserved')::DOUBLE AS BIGINT) END AS reserved
+  FROM accepted
+),
+cat_times AS (
+  SELECT *, TRY_CAST(created_s AS TIMESTAMPTZ) AS created_at, TRY_CAST(updated_s AS TIMESTAMPTZ) AS updated_at
+  FROM cat
+)
+SELECT topic, "partition", "offset", {_STR.format(k='product_id')} AS product_id,
+  {_STR.format(k='name')} AS name, {_STR.format(k='description')} AS description,
+  {_STR.format(k='category')} AS category, {_STR.format(k='brand')} AS brand, amount,
+  CASE WHEN json_type(j, '$.price.currency') = 'VARCHAR' THEN json_extract_string(j, '$.price.currency') END AS currency,
+  available, reserved, {_STR.format(k='sku')} AS sku, {_STRING_TAGS} AS tags,
+  {_STR.format(k='store_id')} AS store_id, created_at, updated_at
+FROM cat_times
+WHERE NOT ({_PRESENT.format(p='$.price.amount')} AND amount IS NULL)
+  AND NOT ({_PRESENT.format(p='$.stock.available')} AND available IS NULL)
+  AND NOT ({_PRESENT.format(p='$.stock.reserved')} AND reserved IS NULL)
+  AND NOT ({_PRESENT.format(p='$.tags')} AND {_STRING_TAGS} IS NULL)
+  AND NOT ({_PRESENT.format(p='$.created_at')} AND created_at IS NULL)
+  AND NOT ({_PRESENT.format(p='$.updated_at')} AND updated_at IS NULL)
+  AND NOT coalesce(len(list_filter(json_extract(j, '$.images[*]'),
+        lambda e: json_type(e, '$.url') IS NULL OR json_type(e, '$.url') = 'NULL')) > 0, false)"""
+
+READ_PRODUCT_TOPIC_SQL = """SELECT DISTINCT topic, "partition", "offset", key, value, "timestamp"
+FROM product_feed"""
+
+MIRROR_TOPICS_SQL = """SELECT DISTINCT 'source.' || topic AS topic, "partition", "offset", key, value, "timestamp"
+FROM (SELECT * FROM product_feed UNION ALL SELECT * FROM action_feed
+      UNION ALL SELECT * FROM recommendation_feed)"""

@@ -114,3 +114,15 @@ def test_json_updates_and_snapshot(spark, sf_small, tmp_path):
     snapshot = spark.table("rec_snapshot")
     assert len(msgs) == snapshot.count() > 0
     assert all(m["recommendation_type"] in ("top_category", "top_brand") for m in msgs)
+
+
+def test_catalog_stream_matches_reference(spark, sf_small, tmp_path):
+    from agora.plans import reference_sql as R
+    from agora.operators.catalog import CATALOG_COLUMNS
+    feed = read_topic(spark, sf_small, stream=True, file_name="product_feed.parquet")
+    bans = spark.read.parquet(os.path.join(sf_small, "ban_rules.parquet"))
+    SJ.build_product_catalog(feed, bans, str(tmp_path / "out"), str(tmp_path / "ck")).awaitTermination()
+    catalog = spark.read.parquet(str(tmp_path / "out" / "catalog")).select(*CATALOG_COLUMNS)
+    assert_same_rows(catalog, sf_small, R.BUILD_PRODUCT_CATALOG_SQL)
+    rejects = spark.read.parquet(str(tmp_path / "out" / "catalog_rejects"))
+    assert rejects.where("reject_reason IS NULL").count() == 0
