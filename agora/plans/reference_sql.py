@@ -617,3 +617,23 @@ FROM product_feed"""
 MIRROR_TOPICS_SQL = """SELECT DISTINCT 'source.' || topic AS topic, "partition", "offset", key, value, "timestamp"
 FROM (SELECT * FROM product_feed UNION ALL SELECT * FROM action_feed
       UNION ALL SELECT * FROM recommendation_feed)"""
+
+PUBLISH_KEYED_PRODUCTS_SQL = f"""WITH {_PRODUCTS}
+SELECT a.topic, a."partition", a."offset", a.product_id AS message_key, decode(m.value) AS value
+FROM accepted a JOIN msgs m USING (topic, "partition", "offset")"""
+
+METRIC_FILTER_SQL = """WITH r AS (
+  SELECT *, split_part(object_name, ':', 1) AS domain,
+         string_split(substr(object_name, strpos(object_name, ':') + 1), ',') AS props
+  FROM broker_readings
+)
+SELECT ts, instance, object_name, attribute_path, attribute, value FROM r
+WHERE domain IN ('java.lang', 'kafka.server', 'kafka.log', 'kafka.cluster', 'kafka.controller')
+  AND NOT (domain = 'java.lang' AND list_contains(props, 'type=ClassLoading'))
+  AND NOT domain = 'kafka.utils'
+  AND NOT (domain = 'kafka.cluster' AND list_has_all(props, ['type=Partition', 'name=UnderReplicated']))"""
+
+APPROX_TOP_SEARCH_QUERIES_SQL = f"""WITH {_ACTIONS}
+SELECT coalesce(query, search_query) AS query, count(*) AS searches
+FROM acts WHERE action_type = 'search' AND coalesce(query, search_query) IS NOT NULL
+GROUP BY 1 ORDER BY searches DESC, query LIMIT 100"""

@@ -25,6 +25,7 @@ CASES = [
     (M.alert_groups, R.ALERT_GROUPS_SQL),
     (M.alert_inhibit, R.ALERT_INHIBIT_SQL),
     (M.alert_episodes, R.ALERT_EPISODES_SQL),
+    (M.metric_filter, R.METRIC_FILTER_SQL),
 ]
 
 
