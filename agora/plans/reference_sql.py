@@ -637,3 +637,5 @@ APPROX_TOP_SEARCH_QUERIES_SQL = f"""WITH {_ACTIONS}
 SELECT coalesce(query, search_query) AS query, count(*) AS searches
 FROM acts WHERE action_type = 'search' AND coalesce(query, search_query) IS NOT NULL
 GROUP BY 1 ORDER BY searches DESC, query LIMIT 100"""
+
+SEARCH_LOG_SQL = LOG_USER_ACTIONS_SQL + " AND kind = 'search'"
