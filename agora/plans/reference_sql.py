@@ -639,3 +639,158 @@ FROM acts WHERE action_type = 'search' AND coalesce(query, search_query) IS NOT
 GROUP BY 1 ORDER BY searches DESC, query LIMIT 100"""
 
 SEARCH_LOG_SQL = LOG_USER_ACTIONS_SQL + " AND kind = 'search'"
+
+# ------------------------------------------------------------ message contracts
+_RFC3339 = r"^\d{4}-\d{2}-\d{2}[Tt]\d{2}:\d{2}:\d{2}(\.\d+)?([Zz]|[+-]\d{2}:\d{2})$"
+
+
+def _flat_contract_sql(table: str, required: list[str], strings: list[str], numbers: list[str],
+                       integers: list[str], objects: dict[str, list[str]], enum_key: str,
+                       enum: list[str], date_key: str) -> str:
+    """Violations of a one-level contract, written out per key."""
+    def t(k):
+        return f"json_type(j, '$.{k}')"
+    allowed = strings + numbers + integers + list(objects)
+    parts = [f"CASE WHEN {t(k)} IS NULL THEN [{{'path': '{k}', 'rule': 'required'}}] END"
+             for k in required]
+    parts += [f"CASE WHEN {t(k)} IS NOT NULL AND {t(k)} <> 'VARCHAR' THEN [{{'path': '{k}', 'rule': 'type'}}] END"
+              for k in strings]
+    parts += [f"CASE WHEN {t(k)} IS NOT NULL AND {t(k)} NOT IN ('BIGINT', 'UBIGINT', 'DOUBLE') "
+              f"THEN [{{'path': '{k}', 'rule': 'type'}}] END" for k in numbers]
+    parts += [f"CASE WHEN {t(k)} IS NOT NULL AND NOT ({t(k)} IN ('BIGINT', 'UBIGINT') OR ({t(k)} = 'DOUBLE' "
+              f"AND json_extract_string(j, '$.{k}')::DOUBLE = floor(json_extract_string(j, '$.{k}')::DOUBLE))) "
+              f"THEN [{{'path': '{k}', 'rule': 'type'}}] END" for k in integers]
+    for k, props in objects.items():
+        parts.append(f"CASE WHEN {t(k)} IS NOT NULL AND {t(k)} <> 'OBJECT' THEN [{{'path': '{k}', 'rule': 'type'}}] END")
+        parts += [f"CASE WHEN {t(k)} = 'OBJECT' AND {t(k + '.' + p)} IS NOT NULL AND {t(k + '.' + p)} <> 'VARCHAR' "
+                  f"THEN [{{'path': '{k}.{p}', 'rule': 'type'}}] END" for p in props]
+    enum_list = ", ".join(f"'{e}'" for e in enum)
+    parts.append(f"CASE WHEN {t(enum_key)} = 'VARCHAR' AND json_extract_string(j, '$.{enum_key}') "
+                 f"NOT IN ({enum_list}) THEN [{{'path': '{enum_key}', 'rule': 'enum'}}] END")
+    d = f"json_extract_string(j, '$.{date_key}')"
+    parts.append(f"CASE WHEN {t(date_key)} = 'VARCHAR' AND NOT (regexp_matches({d}, '{_RFC3339}') "
+                 f"AND TRY_CAST(upper({d}) AS TIMESTAMPTZ) IS NOT NULL) "
+                 f"THEN [{{'path': '{date_key}', 'rule': 'format'}}] END")
+    known = ", ".join(f"'{k}'" for k in allowed)
+    parts.append(f"list_transform(list_filter(json_keys(j), lambda k: k NOT IN ({known})), "
+                 f"lambda k: {{'path': k, 'rule': 'additional'}})")
+    merged = "list_concat(" + ", ".join(f"coalesce({p}, [])" for p in parts) + ")"
+    return f"""WITH m AS (SELECT DISTINCT topic, "partition", "offset", value FROM {table} WHERE value IS NOT NULL),
+b AS (SELECT *, CASE WHEN json_valid(decode(value)) AND json_type(decode(value)) = 'OBJECT'
+                     THEN decode(value) END AS j FROM m),
+v AS (SELECT topic, "partition", "offset",
+        CASE WHEN j IS NULL THEN [{{'path': '', 'rule': 'json'}}] ELSE list_sort({merged}) END AS violations
+      FROM b)
+SELECT topic, "partition", "offset", len(violations) = 0 AS valid, violations FROM v"""
+
+
+VALIDATE_USER_ACTIONS_SQL = _flat_contract_sql(
+    "action_feed", ["user_id", "action_type", "timestamp"],
+    ["user_id", "action_type", "product_id", "search_query", "timestamp"], [], [],
+    {"metadata": ["ip_address", "user_agent", "session_id"]},
+    "action_type", ["view", "search", "click", "add_to_cart", "purchase"], "timestamp")
+
+VALIDATE_RECOMMENDATIONS_SQL = _flat_contract_sql(
+    "recommendation_feed", ["item_id", "recommendation_type", "recommendation_score", "generated_at"],
+    ["item_id", "recommendation_type", "generated_at"], ["recommendation_score", "avg_price"],
+    ["product_count"], {"metadata": []},
+    "recommendation_type", ["top_category", "top_brand", "trending"], "generated_at")
+
+_URI = r'^[A-Za-z][A-Za-z0-9+.\-]*:[^\s<>"{}|\\^`]+$'
+_PRODUCT_KEYS = ["product_id", "name", "description", "price", "category", "brand", "stock", "sku",
+                 "tags", "images", "specifications", "created_at", "updated_at", "index", "store_id"]
+
+
+def _product_contract_sql(complete: bool) -> str:
+    """Violations of the product contract: registered (closed, five required keys) or
+    complete (every key, all specifications and image alt text required, extra keys allowed)."""
+    def t(path):
+        return f"json_type(j, '{path}')"
+
+    def v(path, rule, expr=None):
+        return f"[{{'path': {expr or repr(path)}, 'rule': '{rule}'}}]"
+
+    def obj(key, props, required, types):
+        p = f"$.{key}"
+        out = [f"CASE WHEN {t(p)} IS NOT NULL AND {t(p)} <> 'OBJECT' THEN {v(key, 'type')} END"]
+        out += [f"CASE WHEN {t(p)} = 'OBJECT' AND {t(p + '.' + r)} IS NULL THEN {v(key + '.' + r, 'required')} END"
+                for r in required]
+        for prop in props:
+            c = t(p + "." + prop)
+            out.append(f"CASE WHEN {t(p)} = 'OBJECT' AND {c} IS NOT NULL AND NOT ({types(prop, c, p + '.' + prop)}) "
+                       f"THEN {v(key + '.' + prop, 'type')} END")
+        if not complete:
+            known = ", ".join(f"'{x}'" for x in props)
+            out.append(f"CASE WHEN {t(p)} = 'OBJECT' THEN list_transform(list_filter(json_keys(j, '{p}'), "
+                       f"lambda k: k NOT IN ({known})), lambda k: {{'path': '{key}.' || k, 'rule': 'additional'}}) END")
+        return out
+
+    def string_type(_, c, __):
+        return f"{c} = 'VARCHAR'"
+
+    def number_type(_, c, __):
+        return f"{c} IN ('BIGINT', 'UBIGINT', 'DOUBLE')"
+
+    def integer_type(_, c, path):
+        return (f"{c} IN ('BIGINT', 'UBIGINT') OR ({c} = 'DOUBLE' AND json_extract_string(j, '{path}')::DOUBLE"
+                f" = floor(json_extract_string(j, '{path}')::DOUBLE))")
+
+    required = _PRODUCT_KEYS if complete else ["product_id", "name", "price", "category", "store_id"]
+    strings = ["product_id", "name", "description", "category", "brand", "sku", "index", "store_id",
+               "created_at", "updated_at"]
+    parts = [f"CASE WHEN {t('$.' + k)} IS NULL THEN {v(k, 'required')} END" for k in required]
+    parts += [f"CASE WHEN {t('$.' + k)} IS NOT NULL AND {t('$.' + k)} <> 'VARCHAR' THEN {v(k, 'type')} END"
+              for k in strings]
+    parts += obj("price", ["amount", "currency"], ["amount", "currency"],
+                 lambda prop, c, path: number_type(prop, c, path) if prop == "amount" else string_type(prop, c, path))
+    parts += obj("stock", ["available", "reserved"], ["available", "reserved"], integer_type)
+    specs = ["weight", "dimensions", "battery_life", "water_resistance"]
+    parts += obj("specifications", specs, specs if complete else [], string_type)
+    parts.append(f"CASE WHEN {t('$.tags')} IS NOT NULL AND {t('$.tags')} <> 'ARRAY' THEN {v('tags', 'type')} END")
+    parts.append(f"CASE WHEN {t('$.tags')} = 'ARRAY' THEN flatten(list_transform(json_extract(j, '$.tags[*]'), "
+                 f"lambda e, i: CASE WHEN json_type(e) <> 'VARCHAR' THEN "
+                 f"[{{'path': 'tags[' || (i - 1) || ']', 'rule': 'type'}}] ELSE [] END)) END")
+    parts.append(f"CASE WHEN {t('$.images')} IS NOT NULL AND {t('$.images')} <> 'ARRAY' THEN {v('images', 'type')} END")
+    img = "'images[' || (i - 1) || ']'"
+    image_checks = [
+        f"CASE WHEN json_type(e) <> 'OBJECT' THEN [{{'path': {img}, 'rule': 'type'}}] END",
+        f"CASE WHEN json_type(e) = 'OBJECT' AND json_type(e, '$.url') IS NULL "
+        f"THEN [{{'path': {img} || '.url', 'rule': 'required'}}] END",
+        f"CASE WHEN json_type(e) = 'OBJECT' AND json_type(e, '$.url') IS NOT NULL AND json_type(e, '$.url') <> 'VARCHAR' "
+        f"THEN [{{'path': {img} || '.url', 'rule': 'type'}}] END",
+        f"CASE WHEN json_type(e) = 'OBJECT' AND json_type(e, '$.url') = 'VARCHAR' "
+        f"AND NOT regexp_matches(json_extract_string(e, '$.url'), '{_URI}') "
+        f"THEN [{{'path': {img} || '.url', 'rule': 'format'}}] END",
+        f"CASE WHEN json_type(e) = 'OBJECT' AND json_type(e, '$.alt') IS NOT NULL AND json_type(e, '$.alt') <> 'VARCHAR' "
+        f"THEN [{{'path': {img} || '.alt', 'rule': 'type'}}] END",
+    ]
+    if complete:
+        image_checks.append(f"CASE WHEN json_type(e) = 'OBJECT' AND json_type(e, '$.alt') IS NULL "
+                            f"THEN [{{'path': {img} || '.alt', 'rule': 'required'}}] END")
+    else:
+        image_checks.append(f"CASE WHEN json_type(e) = 'OBJECT' THEN list_transform(list_filter(json_keys(e), "
+                            f"lambda k: k NOT IN ('url', 'alt')), lambda k: {{'path': {img} || '.' || k, "
+                            f"'rule': 'additional'}}) END")
+    merged_image = "list_concat(" + ", ".join(f"coalesce({c}, [])" for c in image_checks) + ")"
+    parts.append(f"CASE WHEN {t('$.images')} = 'ARRAY' THEN flatten(list_transform(json_extract(j, '$.images[*]'), "
+                 f"lambda e, i: {merged_image})) END")
+    for k in ("created_at", "updated_at"):
+        d = f"json_extract_string(j, '$.{k}')"
+        parts.append(f"CASE WHEN {t('$.' + k)} = 'VARCHAR' AND NOT (regexp_matches({d}, '{_RFC3339}') "
+                     f"AND TRY_CAST(upper({d}) AS TIMESTAMPTZ) IS NOT NULL) THEN {v(k, 'format')} END")
+    if not complete:
+        known = ", ".join(f"'{k}'" for k in _PRODUCT_KEYS)
+        parts.append(f"list_transform(list_filter(json_keys(j), lambda k: k NOT IN ({known})), "
+                     f"lambda k: {{'path': k, 'rule': 'additional'}})")
+    merged = "list_concat(" + ", ".join(f"coalesce({p}, [])" for p in parts) + ")"
+    return f"""WITH m AS (SELECT DISTINCT topic, "partition", "offset", value FROM product_feed WHERE value IS NOT NULL),
+b AS (SELECT *, CASE WHEN json_valid(decode(value)) AND json_type(decode(value)) = 'OBJECT'
+                     THEN decode(value) END AS j FROM m),
+v AS (SELECT topic, "partition", "offset",
+        CASE WHEN j IS NULL THEN [{{'path': '', 'rule': 'json'}}] ELSE list_sort({merged}) END AS violations
+      FROM b)
+SELECT topic, "partition", "offset", len(violations) = 0 AS valid, violations FROM v"""
+
+
+VALIDATE_PRODUCTS_REGISTERED_SQL = _product_contract_sql(complete=False)
+VALIDATE_PRODUCTS_COMPLETE_SQL = _product_contract_sql(complete=True)
