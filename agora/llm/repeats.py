@@ -28,8 +28,8 @@ from pyspark.sql import functions as F
 from agora.llm.words import run_hashes, runs_within, text_slices, word_hashes, word_spans, word_table
 
 SLICE = 1 << 23
-PACKET = ("bucket int, keys binary, firsts binary, once binary, twice binary, "
-          "asked binary, places binary")
+PACKET = "bucket int, once binary, twice binary, asked binary, keys binary, places binary"
+BUCKETS_PER_PARTITION = 2
 Batches = Iterator[pa.RecordBatch]
 
 
@@ -43,7 +43,7 @@ def remove_repeats(docs: DataFrame, window: int = 35) -> DataFrame:
     """
     size = (window + 1) // 2
     texts = docs.select("doc_id", "text", F.xxhash64("text").alias("key"))
-    buckets = 4 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    buckets = BUCKETS_PER_PARTITION * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
     anchors = _ask(texts.mapInArrow(partial(_block_packets, size=size, buckets=buckets), PACKET), buckets, repeated=True)
     anchored = texts.join(_by_text(anchors, "anchors").hint("shuffle_hash"), "key", "left")
@@ -60,7 +60,7 @@ def _by_text(places: DataFrame, name: str) -> DataFrame:
 
 def _ask(packets: DataFrame, buckets: int, repeated: bool) -> DataFrame:
     """Of the hashes asked about, the places of those that are repeated, or of those that are not."""
-    dealt = packets.repartition(buckets // 4, "bucket").sortWithinPartitions("bucket")
+    dealt = packets.repartition(buckets // BUCKETS_PER_PARTITION, "bucket").sortWithinPartitions("bucket")
     return dealt.mapInArrow(partial(_answers, repeated=repeated), "key long, place int")
 
 
@@ -118,6 +118,8 @@ def _packets(keys: np.ndarray, firsts: np.ndarray, buckets: int, kind: type, buc
     """One row per bucket. ``once`` and ``twice`` are in the order of their buckets."""
     order = np.argsort(bucket, kind="stable")
     edges = np.arange(buckets + 1, dtype=np.uint64)
+    text = np.searchsorted(firsts, places, "right") - 1
+    local = (places - firsts[text])[order]
 
     def cut(values: np.ndarray, of: np.ndarray, kind: type) -> list[bytes]:
         at = np.searchsorted(of, edges)
@@ -128,14 +130,13 @@ def _packets(keys: np.ndarray, firsts: np.ndarray, buckets: int, kind: type, buc
         return values >> np.uint64(32) if kind is np.uint32 else (values >> np.uint64(32)) % np.uint64(buckets)
 
     columns = [
-        cut(once, own(once), kind), cut(twice, own(twice), kind),
-        cut(asked[order], bucket[order], kind), cut(places[order], bucket[order], np.uint32)]
-    used = [k for k in range(buckets) if any(column[k] for column in columns)]
-    owners = [keys.astype(np.int64).tobytes(), firsts.astype(np.uint32).tobytes()]
+        cut(once, own(once), kind), cut(twice, own(twice), kind), cut(asked[order], bucket[order], kind),
+        cut(keys[text[order]], bucket[order], np.int64),
+        cut(local, bucket[order], np.uint16 if local.max(initial=0) < 1 << 16 else np.uint32)]
+    used = [k for k in range(buckets) if any(column[k] for column in columns[:3])]
     return pa.RecordBatch.from_arrays(
-        [pa.array(used, pa.int32()), *(pa.array([x if columns[2][k] else b"" for k in used], pa.binary()) for x in owners),
-         *(pa.array([column[k] for k in used], pa.binary()) for column in columns)],
-        names=["bucket", "keys", "firsts", "once", "twice", "asked", "places"])
+        [pa.array(used, pa.int32()), *(pa.array([column[k] for k in used], pa.binary()) for column in columns)],
+        names=["bucket", "once", "twice", "asked", "keys", "places"])
 
 
 def _answers(batches: Batches, repeated: bool) -> Batches:
@@ -148,12 +149,10 @@ def _answers(batches: Batches, repeated: bool) -> Batches:
         keys, places = [np.empty(0, np.int64)], [np.empty(0, np.int32)]
         for row, (_, _, asked) in zip(rows, parts):
             often = np.searchsorted(known, asked, "right") - np.searchsorted(known, asked) > 1
-            at = np.frombuffer(row["places"], np.uint32)[often == repeated]
-            if len(at):
-                firsts = np.frombuffer(row["firsts"], np.uint32)
-                text = np.searchsorted(firsts, at, "right") - 1
-                keys.append(np.frombuffer(row["keys"], np.int64)[text])
-                places.append((at - firsts[text]).astype(np.int32))
+            if len(asked):
+                keys.append(np.frombuffer(row["keys"], np.int64)[often == repeated])
+                width = len(row["places"]) // len(asked)
+                places.append(np.frombuffer(row["places"], f"<u{width}")[often == repeated].astype(np.int32))
         return pa.RecordBatch.from_arrays([pa.array(np.concatenate(keys)), pa.array(np.concatenate(places))], names=["key", "place"])
 
     held: list[dict] = []
