@@ -15,6 +15,7 @@ import os
 import zlib
 from collections.abc import Iterator
 from functools import partial
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -28,7 +29,9 @@ END_OF_TEXT = 2
 LEVELS = (8, 8, 16)
 RANK_STEP = 512
 SEGMENT_TOKENS = 1 << 20
-CACHED_WORDS = 400_000
+#: Texts encoded at once, and words whose ids a task keeps.
+TEXTS = 500
+CACHED_WORDS = 800_000
 CODE = [f"{name}_{k}" for k in range(len(LEVELS)) for name in ("chunks", "more", "ranks")]
 SEGMENT = ("part int, segment int, first_id long, doc_ids array<long>, counts array<int>, n_tokens long, "
            + ", ".join(f"{c} binary" for c in CODE))
@@ -140,8 +143,8 @@ class WordEncoder:
         return [np.array(e.ids, "<u4").tobytes() for e in encoded]
 
     def _learn(self, words: set[bytes]) -> None:
-        """Plain lower-case words go to the tokenizer many at a time: each ends with one word-end id."""
-        plain = [w for w in words if w.isalpha() and w.islower()]
+        """Words of letters go to the tokenizer many at a time: each ends with one word-end id."""
+        plain = [w for w in words if w.decode().isalpha()]
         for k in range(0, len(plain), 200):
             part = plain[k:k + 200]
             ids = np.frombuffer(self._ids([b" ".join(part).decode()])[0], "<u4")
@@ -156,26 +159,23 @@ class WordEncoder:
         """The ids of each UTF-8 text."""
         if not self.by_word:
             return [np.frombuffer(x, "<u4") for x in self._ids([t.decode() for t in texts])]
-        known, out = self.known, []
-        for text in texts:
-            words = text.split()
-            missing = set(words).difference(known)
-            if missing:
-                if len(known) > CACHED_WORDS:
-                    known.clear()
-                    missing = set(words)
-                self._learn_split(missing)
-            out.append(np.frombuffer(b"".join(map(known.__getitem__, words)), "<u4"))
-        return out
+        words = [text.split() for text in texts]
+        missing = set().union(*words).difference(self.known)
+        if len(self.known) + len(missing) > CACHED_WORDS:
+            self.known.clear()
+            missing = set().union(*words)
+        self._learn_split(missing)
+        return [np.frombuffer(b"".join(map(self.known.__getitem__, own)), "<u4") for own in words]
 
     def _learn_split(self, words: set[bytes]) -> None:
-        """Capitals A-Z and one closing mark do not change how the rest of an ASCII word is split."""
+        """Capitals A-Z and one closing mark do not change how a word of letters is split."""
         parts = {}
         for word in words:
-            stem, mark = (word[:-1], word[-1:]) if word[-1:] in (b".", b",") and word[:-1].isalnum() else (word, b"")
-            parts[word] = (stem.lower() if stem.isalpha() else stem, mark)
+            stem, mark = (word[:-1], word[-1:]) if word[-1:] in (b".", b",") else (word, b"")
+            parts[word] = (stem.lower(), mark) if stem.decode().isalpha() else (word, b"")
         self._learn({p for pair in parts.values() for p in pair if p and p not in self.known})
-        self.known.update((word, self.known[stem] + (self.known[mark] if mark else b"")) for word, (stem, mark) in parts.items())
+        known = self.known
+        known.update([(word, known[stem] + known[mark] if mark else known[stem]) for word, (stem, mark) in parts.items()])
 
 
 _ENCODERS: dict[str, WordEncoder] = {}
@@ -199,8 +199,9 @@ def _segments(batches: Iterator[pa.RecordBatch], tokenizer: str) -> Iterator[pa.
     size = 0
     for batch in batches:
         texts = pc.fill_null(batch.column("text"), "").cast(pa.binary())
-        for doc_id, text in zip(batch.column("doc_id").to_pylist(), texts):
-            ids = np.concatenate([encoder.encode([text.as_py()])[0], end])
+        encoded = chain.from_iterable(encoder.encode(texts[k:k + TEXTS].to_pylist()) for k in range(0, len(texts), TEXTS))
+        for doc_id, own in zip(batch.column("doc_id").to_pylist(), encoded):
+            ids = np.concatenate([own, end])
             if held and size + len(ids) > SEGMENT_TOKENS:
                 yield segment()
                 number, size = number + 1, 0
