@@ -31,7 +31,7 @@ RANK_STEP = 512
 SEGMENT_TOKENS = 1 << 20
 #: Texts encoded at once, and words whose ids a task keeps.
 TEXTS = 500
-CACHED_WORDS = 800_000
+CACHED_WORDS = 1_200_000
 CODE = [f"{name}_{k}" for k in range(len(LEVELS)) for name in ("chunks", "more", "ranks")]
 SEGMENT = ("part int, segment int, first_id long, doc_ids array<long>, counts array<int>, n_tokens long, "
            + ", ".join(f"{c} binary" for c in CODE))
@@ -143,16 +143,26 @@ class WordEncoder:
         return [np.array(e.ids, "<u4").tobytes() for e in encoded]
 
     def _learn(self, words: set[bytes]) -> None:
-        """Words of letters go to the tokenizer many at a time: each ends with one word-end id."""
-        plain = [w for w in words if w.decode().isalpha()]
-        for k in range(0, len(plain), 200):
-            part = plain[k:k + 200]
-            ids = np.frombuffer(self._ids([b" ".join(part).decode()])[0], "<u4")
-            ends = np.flatnonzero(self.last[ids]) + 1
-            if len(ends) == len(part) and ends[-1] == len(ids):
-                raw, at = ids.tobytes(), (ends * 4).tolist()
-                self.known.update(zip(part, (raw[a:b] for a, b in zip([0, *at], at))))
-        other = [w for w in words if w not in self.known]
+        """Keep the ids of new words.
+
+        Words of letters, alone or with a closing mark, split into one or two pieces that each
+        end with a word-end id; many of them go to the tokenizer as one text.
+        """
+        pieces: tuple[list[bytes], list[bytes]] = ([], [])
+        for word in words:
+            text = word.decode()
+            if text.isalpha():
+                pieces[0].append(word)
+            elif text[-1] in ".," and text[:-1].isalpha():
+                pieces[1].append(word)
+        for count, own in enumerate(pieces, 1):
+            for k in range(0, len(own), 500):
+                part = own[k:k + 500]
+                raw = self._ids([b" ".join(part).decode()])[0]
+                ends = (np.flatnonzero(self.last[np.frombuffer(raw, "<u4")]) * 4 + 4)[count - 1::count].tolist()
+                if len(ends) == len(part) and ends[-1] == len(raw):
+                    self.known.update(zip(part, map(raw.__getitem__, map(slice, [0, *ends], ends))))
+        other = list(words.difference(self.known))
         self.known.update(zip(other, self._ids([w.decode() for w in other])))
 
     def encode(self, texts: list[bytes]) -> list[np.ndarray]:
@@ -164,19 +174,9 @@ class WordEncoder:
         if len(self.known) + len(missing) > CACHED_WORDS:
             self.known.clear()
             missing = set().union(*words)
-        self._learn_split(missing)
+        self._learn(missing)
         return [np.frombuffer(b"".join(map(self.known.__getitem__, own)), "<u4") for own in words]
 
-    def _learn_split(self, words: set[bytes]) -> None:
-        """Capitals A-Z and one closing mark do not change how a word of letters is split."""
-        parts = {}
-        for word in words:
-            stem, mark = (word[:-1], word[-1:]) if word[-1:] in (b".", b",") else (word, b"")
-            parts[word] = (stem.lower(), mark) if stem.decode().isalpha() else (word, b"")
-        self._learn({p for pair in parts.values() for p in pair if p and p not in self.known})
-        known = self.known
-        known.update([(word, known[stem] + known[mark] if mark else known[stem]) for word, (stem, mark) in parts.items()])
-
 
 _ENCODERS: dict[str, WordEncoder] = {}
 
