@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from agora.llm import language, mixture, phrases, repeats, simhash, token_codes, toxicity
+from agora.llm import language, mixture, personal, phrases, repeats, simhash, token_codes, toxicity, vectors
 from agora.session import new_run_dir
 from agora.sources.tables import read_table
 
@@ -56,6 +56,24 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     return kept.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
 
 
+def near_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of embeddings linked by a cosine of at least 0.9."""
+    return vectors.near_vectors(read_table(spark, data_dir, "embeddings"))
+
+
+def personal_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where personal data stands in each document, as ``kind:start:end``; counts and digest cover the strict matches."""
+    found = personal.personal_data(read_table(spark, data_dir, "documents"))
+    names = F.array(*map(F.lit, personal.KINDS))
+
+    def listed(spans: str | Column) -> Column:
+        return F.array_join(F.transform(F.array_sort(spans), lambda s: F.concat_ws(
+            ":", F.element_at(names, s.kind + 1), s.start.cast("string"), s.end.cast("string"))), ",")
+
+    counts = [F.size(F.filter("base", lambda s, k=k: s.kind == k)).cast("long").alias(f"n_{kind}") for k, kind in enumerate(personal.KINDS)]
+    return found.select("doc_id", *counts, F.sha2(listed("base"), 256).alias("base_sha256"), listed(F.concat("base", "added")).alias("spans"))
+
+
 def toxic_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The probability that each document is toxic, learned from the labels of four fifths of them."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
