@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from agora.llm.linear import Ftrl, sample_by_label
-from agora.llm.words import text_slices
+from agora.llm.words import small_batches, text_slices
 
 UNKNOWN = "und"
 BUCKETS = 1 << 15
@@ -52,7 +52,7 @@ def _letters() -> np.ndarray:
 
 def _grams(column: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
     """Per slice of texts: n-gram buckets, one row per order (BUCKETS: none), and the texts' bounds."""
-    for first, last, data, offsets in text_slices(column):
+    for first, last, data, offsets in text_slices(column, 1 << 20):
         points = np.frombuffer(data.tobytes().decode().encode("utf-32-le"), np.uint32)
         before = np.concatenate([[0], np.cumsum((data & 0xC0) != 0x80)])
         letters, bounds = _letters()[points], before[offsets]
@@ -77,6 +77,7 @@ def train(docs: DataFrame, sample: int = SAMPLE) -> LanguageModel:
     Document frequencies come from all of these rows, the weights from a sample of at most
     ``sample``, split evenly over the languages. Without rows the model knows no language.
     """
+    small_batches(docs.sparkSession)
     known = docs.select("doc_id", "text", "lang").dropna()
     frequencies = (known.select("text").mapInArrow(_document_frequencies, "bucket int, n long")
                    .groupBy("bucket").agg(F.sum("n").alias("n")).collect())
@@ -89,7 +90,8 @@ def train(docs: DataFrame, sample: int = SAMPLE) -> LanguageModel:
     rarity = SCALE * np.log((counts[-1] + 1) / (counts + 1))
     rarity[-1] = 0
     chosen = sample_by_label(known.select("doc_id", "lang"), "lang", "doc_id", max(1, sample // len(languages)))
-    rows = known.join(chosen.select("doc_id").distinct(), "doc_id", "left_semi").mapInArrow(_counted, "doc_id long, lang string, buckets binary, shares binary")
+    few = F.broadcast(chosen.select("doc_id").distinct())  # at most ``sample`` ids
+    rows = known.join(few, "doc_id", "left_semi").mapInArrow(_counted, "doc_id long, lang string, buckets binary, shares binary")
     examples = [(languages.index(r.lang), b := np.frombuffer(r.buckets, np.int32), np.frombuffer(r.shares, np.float32) * rarity[b])
                 for r in sorted(rows.toLocalIterator(), key=lambda r: (r.doc_id, r.lang, r.buckets))]
     np.random.default_rng(0).shuffle(examples)

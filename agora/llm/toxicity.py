@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from agora.llm.linear import Ftrl, sample_by_label
 from agora.llm.phrases import IS_TERM, LOWER
-from agora.llm.words import text_slices, word_hashes, word_spans
+from agora.llm.words import small_batches, text_slices, word_hashes, word_spans
 
 BUCKETS = 1 << 20
 #: Lengths in bytes of the word beginnings that count as terms of longer words.
@@ -53,7 +53,7 @@ def train(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> ToxicityM
              .join(docs.select("doc_id").distinct(), "doc_id", "left_semi"))
     sizes = {r.toxic: r["count"] for r in known.groupBy("toxic").count().collect()}
     chosen = sample_by_label(known, "toxic", "doc_id", sample)
-    rows = (docs.select("doc_id", "text").dropna().join(chosen, "doc_id")
+    rows = (docs.select("doc_id", "text").dropna().join(F.broadcast(chosen), "doc_id")  # at most ``sample`` ids of each class
             .mapInArrow(_term_rows, "doc_id long, toxic int, terms binary").toLocalIterator())
     examples = []
     for r in sorted(rows, key=lambda r: (r.doc_id, r.terms)):
@@ -104,6 +104,7 @@ def score(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     Needs ``doc_id`` and ``text``. Null and empty texts have no terms and get the score of a
     text of which nothing is known.
     """
+    small_batches(docs.sparkSession)
     sent = docs.sparkSession.sparkContext.broadcast(model)
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(partial(_scored, sent=sent), "doc_id long, score double")
 
