@@ -25,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from agora.llm.words import run_hashes, runs_within, text_slices, word_hashes, word_spans, word_table
+from agora.llm.words import run_hashes, runs_within, small_batches, text_slices, word_hashes, word_spans, word_table
 
 SLICE = 1 << 23
 PACKET = "bucket int, once binary, twice binary, asked binary, keys binary, places binary"
@@ -41,6 +41,7 @@ def remove_repeats(docs: DataFrame, window: int = 35) -> DataFrame:
     Null and empty texts have no words and keep an empty text. Rows repeated in the input
     are repeats of each other: with ``window`` words or more, all of their words go.
     """
+    small_batches(docs.sparkSession)
     size = (window + 1) // 2
     texts = docs.select("doc_id", "text", F.xxhash64("text").alias("key"))
     buckets = BUCKETS_PER_PARTITION * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))

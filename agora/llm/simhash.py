@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from agora.llm.components import components, local_components
+from agora.llm.words import small_batches
 
 BITS = 64
 #: Fingerprints compared with each other at once.
@@ -40,6 +41,7 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, distance: int = 3) -> Dat
     included, have fingerprint 0 and link like any other. A row without ``doc_id`` belongs
     to its group but never names it, unless the group has no id at all.
     """
+    small_batches(docs.sparkSession)
     prints = (docs.select("doc_id", F.xxhash64("text").alias("text_key"), "text")
               .mapInArrow(partial(_fingerprints, shingle=shingle), "doc_id long, text_key long, fingerprint long")
               .checkpoint())
@@ -56,11 +58,17 @@ def first_of_each(docs: DataFrame, groups: DataFrame) -> DataFrame:
 
     Of repeated rows one stays. In a group without any ``doc_id``, one row stays.
     """
-    chosen = (groups.where("doc_id <=> component_id").groupBy("doc_id", "component").agg(F.min("text_key").alias("kept_key"))
-              .select(F.col("doc_id").alias("kept_id"), "kept_key").distinct())
-    key = F.xxhash64("text")
-    kept = docs.join(chosen, docs.doc_id.eqNullSafe(F.col("kept_id")) & (key == F.col("kept_key")), "left_semi")
-    return kept.dropDuplicates(["doc_id", "text"])
+    chosen = (groups.where("doc_id <=> component_id").groupBy("doc_id", "component", "text_key").agg(F.count("*").alias("rows"))
+              .groupBy("doc_id", "component").agg(F.min(F.struct("text_key", "rows")).alias("first"))
+              .select(F.col("doc_id").alias("kept_id"), F.col("first.text_key").alias("kept_key"), (F.col("first.rows") > 1).alias("repeated"))
+              .checkpoint())
+
+    def kept(rows: DataFrame) -> DataFrame:
+        same = docs.doc_id.eqNullSafe(rows.kept_id) & (F.xxhash64(docs.text) == rows.kept_key)
+        return docs.join(rows.hint("shuffle_hash"), same, "left_semi")
+
+    # Only repeated rows need to be told apart; the others never wait in a sort with their texts.
+    return kept(chosen.where("not repeated")).unionAll(kept(chosen.where("repeated")).dropDuplicates(["doc_id", "text"]))
 
 
 def links(prints: DataFrame, distance: int, block: int = BLOCK) -> DataFrame:

@@ -24,6 +24,8 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from agora.llm.words import small_batches
+
 END_OF_TEXT = 2
 #: Bits of the chunk levels; 32 in all.
 LEVELS = (8, 8, 16)
@@ -31,7 +33,9 @@ RANK_STEP = 512
 SEGMENT_TOKENS = 1 << 20
 #: Texts encoded at once, and words whose ids a task keeps.
 TEXTS = 500
-CACHED_WORDS = 1_200_000
+CACHED_WORDS = 300_000
+#: Bytes of the words that stay when there are too many: frequent words are short.
+SHORT = 6
 CODE = [f"{name}_{k}" for k in range(len(LEVELS)) for name in ("chunks", "more", "ranks")]
 SEGMENT = ("part int, segment int, first_id long, doc_ids array<long>, counts array<int>, n_tokens long, "
            + ", ".join(f"{c} binary" for c in CODE))
@@ -44,6 +48,7 @@ def write_tokens(docs: DataFrame, tokenizer: str, path: str, partitions: int | N
     document ends with id 2. A null text has that id alone; rows without ``doc_id`` come
     first, and repeated rows are written as often as they occur.
     """
+    small_batches(docs.sparkSession)
     partitions = partitions or int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     ordered = (docs.select(F.col("doc_id").cast("long"), "text").repartitionByRange(partitions, "doc_id")
                .sortWithinPartitions("doc_id"))
@@ -129,17 +134,24 @@ class WordEncoder:
     def __init__(self, path: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
+        from tokenizers.normalizers import Sequence
 
         self.tokenizer = Tokenizer.from_file(path)
         self.by_word = self._ids(["ab cd", " ab\ncd ", "ab", "cd"])
         self.by_word = self.by_word[0] == self.by_word[1] == self.by_word[2] + self.by_word[3]
         self.known: dict[bytes, bytes] = {}
+        # Lower-case ASCII needs no normalizing; without it, encoding is a quarter faster.
+        normalizer = self.tokenizer.normalizer
+        self.lowers = normalizer is not None and normalizer.normalize_str("AZ az.,") == "az az.,"
+        self.bare = Tokenizer.from_file(path) if self.lowers else self.tokenizer
+        if self.lowers:
+            self.bare.normalizer = Sequence([])
         vocabulary = self.tokenizer.get_vocab()
         self.last = np.zeros(max(vocabulary.values()) + 1, bool)
         self.last[[k for token, k in vocabulary.items() if token.endswith("</w>")]] = True
 
-    def _ids(self, texts: list[str]) -> list[bytes]:
-        encoded = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+    def _ids(self, texts: list[str], bare: bool = False) -> list[bytes]:
+        encoded = (self.bare if bare else self.tokenizer).encode_batch_fast(texts, add_special_tokens=False)
         return [np.array(e.ids, "<u4").tobytes() for e in encoded]
 
     def _learn(self, words: set[bytes]) -> None:
@@ -148,17 +160,18 @@ class WordEncoder:
         Words of letters, alone or with a closing mark, split into one or two pieces that each
         end with a word-end id; many of them go to the tokenizer as one text.
         """
-        pieces: tuple[list[bytes], list[bytes]] = ([], [])
+        pieces: dict[tuple[int, bool], list[bytes]] = {(n, plain): [] for n in (1, 2) for plain in (True, False)}
         for word in words:
             text = word.decode()
             if text.isalpha():
-                pieces[0].append(word)
+                pieces[1, self.lowers and text.isascii()].append(word)
             elif text[-1] in ".," and text[:-1].isalpha():
-                pieces[1].append(word)
-        for count, own in enumerate(pieces, 1):
+                pieces[2, self.lowers and text.isascii()].append(word)
+        for (count, plain), own in pieces.items():
             for k in range(0, len(own), 500):
                 part = own[k:k + 500]
-                raw = self._ids([b" ".join(part).decode()])[0]
+                joined = b" ".join(part)
+                raw = self._ids([(joined.lower() if plain else joined).decode()], bare=plain)[0]
                 ends = (np.flatnonzero(self.last[np.frombuffer(raw, "<u4")]) * 4 + 4)[count - 1::count].tolist()
                 if len(ends) == len(part) and ends[-1] == len(raw):
                     self.known.update(zip(part, map(raw.__getitem__, map(slice, [0, *ends], ends))))
@@ -172,8 +185,8 @@ class WordEncoder:
         words = [text.split() for text in texts]
         missing = set().union(*words).difference(self.known)
         if len(self.known) + len(missing) > CACHED_WORDS:
-            self.known.clear()
-            missing = set().union(*words)
+            self.known = {word: ids for word, ids in self.known.items() if len(word) <= SHORT}
+            missing = set().union(*words).difference(self.known)
         self._learn(missing)
         return [np.frombuffer(b"".join(map(self.known.__getitem__, own)), "<u4") for own in words]
 

@@ -13,6 +13,7 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import SparkSession
 
 #: ASCII white space: space, tab, line feed, vertical tab, form feed, carriage return.
 WHITE_SPACE = b" \t\n\x0b\x0c\r"
@@ -21,6 +22,13 @@ BASE = 0x9E3779B97F4A7C15
 MASK = (1 << 64) - 1
 
 
+def small_batches(spark: SparkSession, rows: int = 2500) -> None:
+    """Let tasks receive at most so many texts at once; Spark's own limit suits short rows."""
+    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if int(spark.conf.get(name)) > rows:
+        spark.conf.set(name, rows)
+
+
 def word_table(separators: bytes = WHITE_SPACE) -> np.ndarray:
     """For each byte value, whether it is part of a word."""
     table = np.ones(256, bool)
