@@ -24,8 +24,13 @@ FLOAT_TYPES = ("DOUBLE", "FLOAT")
 
 
 def parse(value: Column) -> Column:
-    """JSON text or bytes to a variant; SQL null for invalid JSON or a null value."""
-    return F.try_parse_json(value.cast("string"))
+    """JSON text or bytes to a variant; SQL null for invalid JSON or a null value.
+
+    The parser stops behind the first value. As the only element of an array, a value with
+    anything behind it is invalid or has a second element.
+    """
+    whole = F.try_parse_json(F.concat(F.lit("["), value.cast("string"), F.lit("]")))
+    return F.when(F.try_variant_get(whole, "$[1]", "variant").isNull(), F.try_variant_get(whole, "$[0]", "variant"))
 
 
 def attach(df: DataFrame, **columns: Column) -> DataFrame:
@@ -164,11 +169,15 @@ ABSOLUTE_URI = r'^[A-Za-z][A-Za-z0-9+.\-]*:[^\s<>"{}|\\^`]+$'
 
 
 def iso_timestamp(text: Column) -> Column:
-    """Parse an ISO-8601 date-time; a value without a zone is read as UTC."""
-    zoned = text.rlike(r"([Zz]|[+-]\d{2}:?\d{2})$")
-    normal = F.upper(text)
-    return F.when(zoned, F.try_to_timestamp(normal)).otherwise(
-        F.try_to_timestamp(F.concat(normal, F.lit("Z"))))
+    """Parse an ISO-8601 date-time; a value without a zone is read as UTC.
+
+    Seconds and the minutes of a zone may be left out; the date may not.
+    """
+    full = F.regexp_replace(F.upper(text), r"^([\d-]+T\d{2}:\d{2})(?=Z|[+-]|$)", "$1:00")
+    full = F.regexp_replace(full, r"(T.*[+-]\d{2})$", "$1:00")
+    zoned = full.rlike(r"T.*(Z|[+-]\d{2}:?\d{2})$")
+    return F.when(full.rlike(r"^\d{4}-\d{2}-\d{2}"), F.try_to_timestamp(
+        F.when(zoned, full).otherwise(F.concat(full, F.lit("Z")))))
 
 
 def utc_date(ts: Column) -> Column:

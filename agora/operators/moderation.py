@@ -5,40 +5,20 @@ Rules come from a ban table ``(rule_type, name)`` where ``rule_type`` is
 matter) and a null never matches.  The first matching rule wins, in the order
 category, tag, name.
 
-A ban list is configuration and small, so its three sets normally travel as
-scalar subqueries: Spark evaluates each ``collect_set`` once and ships the
-result with the tasks, and the check stays a per-row expression with no join
-or shuffle.  The list's size is checked first; beyond ``INLINE_RULE_LIMIT``
-rules the candidates are matched with a semi-join instead, which scales with
-the ban table.
+A ban list is configuration kept by people, so its three sets travel as a
+scalar subquery in batch jobs and streams alike: Spark evaluates it once and
+ships the result with the tasks, and the check stays a per-row expression with
+no join or shuffle.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from agora.functions import jsonfields as J
 
 RULE_TYPES = ("category", "tag", "name")
-INLINE_RULE_LIMIT = 50_000
-POSITION = ["topic", "partition", "offset"]
-
-# The ban list the moderation service starts with: banned categories, tags and
-# whole product names.
-DEFAULT_BANNED_CATEGORIES = ["weapons", "drugs", "counterfeit", "stolen"]
-DEFAULT_BANNED_TAGS = ["prohibited", "forbidden", "restricted", "dangerous", "illegal",
-                       "controlled", "fake", "unauthorized", "imitation", "fraudulent",
-                       "recovered", "missing", "reported"]
-DEFAULT_BANNED_NAMES = ["gun", "pistol", "rifle", "fake_watch", "stolen_phone",
-                        "illegal_drugs", "1984 the book"]
-
-
-def default_ban_rules(spark: SparkSession) -> DataFrame:
-    rows = ([("category", n) for n in DEFAULT_BANNED_CATEGORIES]
-            + [("tag", n) for n in DEFAULT_BANNED_TAGS]
-            + [("name", n) for n in DEFAULT_BANNED_NAMES])
-    return spark.createDataFrame(rows, "rule_type string, name string")
 
 
 def ban_list(bans: DataFrame) -> DataFrame:
@@ -54,24 +34,6 @@ def attach_rule_sets(df: DataFrame, bans: DataFrame) -> DataFrame:
     return J.attach(df, _bans=sets)
 
 
-_SIZE_CHECKS: dict[tuple, bool] = {}
-
-
-def fits_inline(bans: DataFrame, limit: int = INLINE_RULE_LIMIT) -> bool:
-    """Whether the ban table is small enough to ship with every task.
-
-    A ban table read from files is counted once per set of files and limit.
-    """
-    files = tuple(sorted(bans.inputFiles()))
-    key = (files, limit)
-    if files and key in _SIZE_CHECKS:
-        return _SIZE_CHECKS[key]
-    fits = bans.limit(limit + 1).count() <= limit
-    if files:
-        _SIZE_CHECKS[key] = fits
-    return fits
-
-
 def category_banned(category: Column, sets: dict[str, Column]) -> Column:
     return F.coalesce(F.array_contains(sets["category"], category), F.lit(False))
 
@@ -89,7 +51,7 @@ def reason_from_flags(cat: Column, tag: Column, name: Column) -> Column:
             .when(name, F.lit("name")).otherwise(F.lit(None).cast("string")))
 
 
-def _flags_inline(df: DataFrame, bans: DataFrame, category: str, tags: str, name: str) -> DataFrame:
+def _flags(df: DataFrame, bans: DataFrame, category: str, tags: str, name: str) -> DataFrame:
     staged = attach_rule_sets(df, bans)
     sets = {t: F.col("_bans")[t] for t in RULE_TYPES}
     return (staged.withColumn("_ban_category", category_banned(F.col(category), sets))
@@ -98,40 +60,13 @@ def _flags_inline(df: DataFrame, bans: DataFrame, category: str, tags: str, name
             .drop("_bans"))
 
 
-def _flags_by_join(df: DataFrame, bans: DataFrame, category: str, tags: str, name: str,
-                   key: list[str]) -> DataFrame:
-    """Match (rule type, value) candidates against the ban table with a semi-join."""
-    cand = df.select(*key, F.explode(F.concat(
-        F.array(F.struct(F.lit("category").alias("rule_type"), F.col(category).alias("name")),
-                F.struct(F.lit("name").alias("rule_type"), F.col(name).alias("name"))),
-        F.transform(F.coalesce(F.col(tags), F.array().cast("array<string>")),
-                    lambda t: F.struct(F.lit("tag").alias("rule_type"), t.alias("name")))
-    )).alias("c")).select(*key, "c.rule_type", "c.name").where(F.col("name").isNotNull())
-    hits = (cand.join(ban_list(bans), ["rule_type", "name"], "left_semi")
-            .groupBy(*key).agg(
-                F.max(F.col("rule_type") == "category").alias("_ban_category"),
-                F.max(F.col("rule_type") == "tag").alias("_ban_tag"),
-                F.max(F.col("rule_type") == "name").alias("_ban_name")))
-    out = df.join(hits, key, "left")
-    return out.select(*df.columns, *[F.coalesce(F.col(c), F.lit(False)).alias(c)
-                                     for c in ("_ban_category", "_ban_tag", "_ban_name")])
-
-
 def moderate(df: DataFrame, bans: DataFrame, *, category: str = "category_str",
-             tags: str = "tag_strings", name: str = "name_str",
-             inline: bool | None = None, key: list[str] | None = None) -> DataFrame:
+             tags: str = "tag_strings", name: str = "name_str") -> DataFrame:
     """Add ``ban_reason`` (category, tag, name or null) and ``status`` (banned or accepted).
 
     ``category`` and ``name`` are string columns, ``tags`` an array of strings.
-    ``inline`` forces the scalar-subquery form (True) or the join form (False);
-    by default the ban table's size decides.  Streams always use the inline form.
     """
-    if inline is None:
-        inline = df.isStreaming or fits_inline(bans)
-    if inline:
-        flagged = _flags_inline(df, bans, category, tags, name)
-    else:
-        flagged = _flags_by_join(df, bans, category, tags, name, key or POSITION)
+    flagged = _flags(df, bans, category, tags, name)
     reason = reason_from_flags(F.col("_ban_category"), F.col("_ban_tag"), F.col("_ban_name"))
     return (flagged.withColumn("ban_reason", reason)
             .withColumn("status", F.when(F.col("ban_reason").isNull(), F.lit("accepted"))
@@ -139,21 +74,9 @@ def moderate(df: DataFrame, bans: DataFrame, *, category: str = "category_str",
             .drop("_ban_category", "_ban_tag", "_ban_name"))
 
 
-def flag_rule(df: DataFrame, bans: DataFrame, rule_type: str, column: str,
-              inline: bool | None = None, key: list[str] | None = None) -> DataFrame:
+def flag_rule(df: DataFrame, bans: DataFrame, rule_type: str, column: str) -> DataFrame:
     """Add a never-null boolean ``banned`` for one rule type."""
-    if inline is None:
-        inline = df.isStreaming or fits_inline(bans)
-    if inline:
-        staged = attach_rule_sets(df, bans)
-        sets = {t: F.col("_bans")[t] for t in RULE_TYPES}
-        test = {"category": category_banned, "tag": tag_banned, "name": name_banned}[rule_type]
-        return staged.withColumn("banned", test(F.col(column), sets)).drop("_bans")
-    probe = {"category": F.lit(None).cast("string"), "name": F.lit(None).cast("string"),
-             "tag": F.lit(None).cast("array<string>")}
-    probe[rule_type] = F.col(column)
-    staged = (df.withColumn("_c", probe["category"]).withColumn("_t", probe["tag"])
-              .withColumn("_n", probe["name"]))
-    flagged = _flags_by_join(staged, bans, "_c", "_t", "_n", key or POSITION)
-    return (flagged.withColumn("banned", F.col(f"_ban_{rule_type}"))
-            .drop("_c", "_t", "_n", "_ban_category", "_ban_tag", "_ban_name"))
+    staged = attach_rule_sets(df, bans)
+    sets = {t: F.col("_bans")[t] for t in RULE_TYPES}
+    test = {"category": category_banned, "tag": tag_banned, "name": name_banned}[rule_type]
+    return staged.withColumn("banned", test(F.col(column), sets)).drop("_bans")

@@ -9,6 +9,7 @@ from agora.operators import catalog as C
 from agora.operators import moderation as M
 from agora.operators import products as P
 from agora.plans.feed import POSITION, ban_rules, product_feed
+from agora.session import new_run_dir
 from agora.sources import topics as T
 from agora.sources.tables import read_table
 
@@ -45,6 +46,12 @@ def product_response(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def publish_keyed_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the accepted messages to a new topic folder and return them with their positions."""
+    publish_accepted_products(spark, data_dir, path=f"{new_run_dir(spark, 'accepted_products')}/accepted")
+    return keyed_products(spark, data_dir)
+
+
+def keyed_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accepted messages keyed by product id; the value is the input JSON unchanged."""
     acc = accepted_bodies(product_feed(spark, data_dir), ban_rules(spark, data_dir))
     out = acc.select(*POSITION, P.field("product_id").alias("message_key"),
@@ -75,6 +82,6 @@ def publish_accepted_products(spark: SparkSession, data_dir: str, *, path: str |
                               kafka: dict[str, str] | None = None,
                               topic: str = "shops_stock_accepted") -> None:
     """Write the accepted messages, unchanged and keyed by product id, to the accepted topic."""
-    msgs = publish_keyed_products(spark, data_dir).select(
+    msgs = keyed_products(spark, data_dir).select(
         F.col("message_key").cast("binary").alias("key"), F.col("value").cast("binary").alias("value"))
     T.write_topic(msgs, path=path, kafka=kafka, topic=topic)

@@ -78,8 +78,8 @@ M_INPUTS = ["category_str", "tag_strings", "name_str"]
 
 
 def ban_rate_by_store(spark: SparkSession, data_dir: str) -> DataFrame:
-    df = moderated(product_feed(spark, data_dir), ban_rules(spark, data_dir), ["store_id"],
-                   keep=POSITION)
+    df = moderated(product_feed(spark, data_dir), ban_rules(spark, data_dir), ["store_id_str"],
+                   keep=POSITION).withColumnRenamed("store_id_str", "store_id")
     return df.groupBy("store_id").agg(
         F.count(F.lit(1)).alias("messages"),
         F.count(F.when(F.col("status") == "banned", 1)).alias("banned"),

@@ -70,14 +70,14 @@ def read_topic(spark: SparkSession, path: str | None = None, *, stream: bool = F
         return df.select(*ENVELOPE_COLUMNS)
     if path is None:
         raise ValueError("read_topic needs a path or kafka options")
+    full = f"{path.rstrip('/')}/{file_name}" if file_name else path
     if stream:
+        spark.read.schema(ENVELOPE_SCHEMA).parquet(full)  # a missing table is an error, not an empty stream
         reader = spark.readStream.schema(ENVELOPE_SCHEMA)
-        if file_name:
-            reader = reader.option("pathGlobFilter", file_name)
         if max_files_per_trigger:
             reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-        return reader.parquet(path).select(*ENVELOPE_COLUMNS)
-    full = f"{path.rstrip('/')}/{file_name}" if file_name else path
+        # A file stream takes a folder; written as a pattern, the path may name a single file too.
+        return reader.parquet(f"{full[:-1]}[{full[-1]}]").select(*ENVELOPE_COLUMNS)
     return spark.read.parquet(full).select(*ENVELOPE_COLUMNS)
 
 

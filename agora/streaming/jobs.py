@@ -301,7 +301,7 @@ def mirror_topics(envelopes: DataFrame, out_dir: str, checkpoint: str, pattern:
     def write(batch: DataFrame, batch_id: int) -> None:
         if kafka is not None:
             # The Kafka sink takes the target topic from the ``topic`` column.
-            batch.select("topic", "key", "value").write.format("kafka").options(**kafka).save()
+            batch.select("topic", "partition", "key", "value").write.format("kafka").options(**kafka).save()
         else:
             batch.write.mode("overwrite").parquet(_batch_folder(f"{out_dir}/mirror", batch_id))
 
@@ -335,7 +335,8 @@ def declare_typed_streams(recommendation_envelopes: DataFrame, product_envelopes
 
     Works for streaming and batch envelopes alike; later SQL reads them by name.
     """
-    recs = RC.typed_recommendations(recommendation_envelopes)
+    envelopes = recommendation_envelopes.select(*T.ENVELOPE_COLUMNS)
+    recs = RC.typed_recommendations(once_per_position(envelopes) if envelopes.isStreaming else T.once_per_position(envelopes))
     dedupe = product_envelopes.isStreaming
     products = (accepted_stream(product_envelopes, bans, PRODUCT_STREAM_FIELDS, dedupe)
                 if dedupe else _accepted_batch(product_envelopes, bans))

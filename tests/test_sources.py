@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from agora.operators.moderation import default_ban_rules
 from agora.plans import catalog as C
 from agora.sources.topics import kafka_options
 
@@ -23,11 +22,6 @@ def test_kafka_options_sasl():
     assert opts["kafka.ssl.truststore.location"] == "/certs/trust.jks"
 
 
-def test_default_ban_list(spark):
-    rules = default_ban_rules(spark).groupBy("rule_type").count().collect()
-    assert {r.rule_type: r["count"] for r in rules} == {"category": 4, "tag": 13, "name": 7}
-
-
 def test_mirror_keeps_positions(spark, sf_small):
     mirrored = C.mirror_topics(spark, sf_small)
     topics = {r.topic for r in mirrored.select("topic").distinct().collect()}
