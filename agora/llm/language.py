@@ -52,7 +52,7 @@ def _letters() -> np.ndarray:
 
 def _grams(column: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
     """Per slice of texts: n-gram buckets, one row per order (BUCKETS: none), and the texts' bounds."""
-    for first, last, data, offsets in text_slices(column, 1 << 20):
+    for first, last, data, offsets in text_slices(column, 1 << 18):
         points = np.frombuffer(data.tobytes().decode().encode("utf-32-le"), np.uint32)
         before = np.concatenate([[0], np.cumsum((data & 0xC0) != 0x80)])
         letters, bounds = _letters()[points], before[offsets]

@@ -35,10 +35,10 @@ def token_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return tokenized(spark, read_table(spark, data_dir, "documents"))
 
 
-def tokenized(spark: SparkSession, docs: DataFrame) -> DataFrame:
+def tokenized(spark: SparkSession, docs: DataFrame, cached_words: int = token_codes.CACHED_WORDS) -> DataFrame:
     """Write ``docs`` to a new token folder under the shared folder and read it back."""
     path = new_run_dir(spark, "token-ids")
-    token_codes.write_tokens(docs, os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER), path)
+    token_codes.write_tokens(docs, os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER), path, cached_words=cached_words)
     return token_codes.read_tokens(spark, path)
 
 

@@ -31,9 +31,9 @@ END_OF_TEXT = 2
 LEVELS = (8, 8, 16)
 RANK_STEP = 512
 SEGMENT_TOKENS = 1 << 20
-#: Texts encoded at once, and words whose ids a task keeps.
+#: Texts encoded at once, and words whose ids a Python worker keeps, at about 200 bytes each.
 TEXTS = 500
-CACHED_WORDS = 300_000
+CACHED_WORDS = 1_200_000
 #: Bytes of the words that stay when there are too many: frequent words are short.
 SHORT = 6
 CODE = [f"{name}_{k}" for k in range(len(LEVELS)) for name in ("chunks", "more", "ranks")]
@@ -41,18 +41,20 @@ SEGMENT = ("part int, segment int, first_id long, doc_ids array<long>, counts ar
            + ", ".join(f"{c} binary" for c in CODE))
 
 
-def write_tokens(docs: DataFrame, tokenizer: str, path: str, partitions: int | None = None) -> None:
+def write_tokens(docs: DataFrame, tokenizer: str, path: str, partitions: int | None = None,
+                 cached_words: int = CACHED_WORDS) -> None:
     """Encode whole texts and write them to a new folder, in ascending order of ``doc_id``.
 
     ``tokenizer`` is a JSON file of the tokenizers library that every executor can open. Each
     document ends with id 2. A null text has that id alone; rows without ``doc_id`` come
-    first, and repeated rows are written as often as they occur.
+    first, and repeated rows are written as often as they occur. The workers keep the ids of
+    ``cached_words`` words between tasks; fewer take less memory and more calls of the tokenizer.
     """
     small_batches(docs.sparkSession)
     partitions = partitions or int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     ordered = (docs.select(F.col("doc_id").cast("long"), "text").repartitionByRange(partitions, "doc_id")
                .sortWithinPartitions("doc_id"))
-    ordered.mapInArrow(partial(_segments, tokenizer=tokenizer), SEGMENT).write.parquet(path)
+    ordered.mapInArrow(partial(_segments, tokenizer=tokenizer, cached_words=cached_words), SEGMENT).write.parquet(path)
 
 
 def read_tokens(spark: SparkSession, path: str) -> DataFrame:
@@ -140,6 +142,7 @@ class WordEncoder:
         self.by_word = self._ids(["ab cd", " ab\ncd ", "ab", "cd"])
         self.by_word = self.by_word[0] == self.by_word[1] == self.by_word[2] + self.by_word[3]
         self.known: dict[bytes, bytes] = {}
+        self.cached_words = CACHED_WORDS
         # Lower-case ASCII needs no normalizing; without it, encoding is a quarter faster.
         normalizer = self.tokenizer.normalizer
         self.lowers = normalizer is not None and normalizer.normalize_str("AZ az.,") == "az az.,"
@@ -184,7 +187,7 @@ class WordEncoder:
             return [np.frombuffer(x, "<u4") for x in self._ids([t.decode() for t in texts])]
         words = [text.split() for text in texts]
         missing = set().union(*words).difference(self.known)
-        if len(self.known) + len(missing) > CACHED_WORDS:
+        if len(self.known) + len(missing) > self.cached_words:
             self.known = {word: ids for word, ids in self.known.items() if len(word) <= SHORT}
             missing = set().union(*words).difference(self.known)
         self._learn(missing)
@@ -194,8 +197,9 @@ class WordEncoder:
 _ENCODERS: dict[str, WordEncoder] = {}
 
 
-def _segments(batches: Iterator[pa.RecordBatch], tokenizer: str) -> Iterator[pa.RecordBatch]:
+def _segments(batches: Iterator[pa.RecordBatch], tokenizer: str, cached_words: int) -> Iterator[pa.RecordBatch]:
     encoder = _ENCODERS.get(tokenizer) or _ENCODERS.setdefault(tokenizer, WordEncoder(tokenizer))
+    encoder.cached_words = cached_words
     part, number = TaskContext.get().partitionId(), 0
     doc_ids: list[int | None] = []
     held: list[np.ndarray] = []

@@ -51,6 +51,7 @@ def text_slices(column: pa.Array, most: int = SLICE_BYTES) -> Iterator[tuple[int
         last = min(last, len(column))
         yield first, last, data[bounds[first]:bounds[last]], bounds[first:last + 1] - bounds[first]
         first = last
+    pa.default_memory_pool().release_unused()
 
 
 def word_spans(data: np.ndarray, offsets: np.ndarray, table: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

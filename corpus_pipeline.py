@@ -38,7 +38,8 @@ def mixed_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFr
 
 def token_ids(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Write the texts as token ids; one row per document with its place in the files."""
-    return tokenized(spark, docs)
+    # The workers go on to other stages, so they keep few words.
+    return tokenized(spark, docs, cached_words=100_000)
 
 
 STAGES = [
