@@ -30,7 +30,10 @@ def parse(value: Column) -> Column:
     anything behind it is invalid or has a second element.
     """
     whole = F.try_parse_json(F.concat(F.lit("["), value.cast("string"), F.lit("]")))
-    return F.when(F.try_variant_get(whole, "$[1]", "variant").isNull(), F.try_variant_get(whole, "$[0]", "variant"))
+    # Inside the lambda the parsed array is a value, not an expression to evaluate again.
+    single = F.transform(F.array(whole), lambda w: F.when(
+        F.try_variant_get(w, "$[1]", "variant").isNull(), F.try_variant_get(w, "$[0]", "variant")))
+    return single[0]
 
 
 def attach(df: DataFrame, **columns: Column) -> DataFrame:

@@ -76,8 +76,8 @@ def read_topic(spark: SparkSession, path: str | None = None, *, stream: bool = F
         reader = spark.readStream.schema(ENVELOPE_SCHEMA)
         if max_files_per_trigger:
             reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-        # A file stream takes a folder; written as a pattern, the path may name a single file too.
-        return reader.parquet(f"{full[:-1]}[{full[-1]}]").select(*ENVELOPE_COLUMNS)
+        # A file stream takes a folder; written as a pattern, a table's path may name a single file too.
+        return reader.parquet(f"{full[:-1]}[{full[-1]}]" if file_name else full).select(*ENVELOPE_COLUMNS)
     return spark.read.parquet(full).select(*ENVELOPE_COLUMNS)
 
 
