@@ -69,8 +69,10 @@ def read_tokens(spark: SparkSession, path: str) -> DataFrame:
     order = Window.partitionBy("part").orderBy("segment")
     starts = (segments.select("part", "segment", "n_tokens").withColumn("end", F.sum("n_tokens").over(order))
               .join(before, "part").select("part", "segment", (F.col("part_start") + F.col("end") - F.col("n_tokens")).alias("start")))
-    return (segments.join(starts, ["part", "segment"]).select("start", "doc_ids", "counts", *CODE)
-            .mapInArrow(_documents, "doc_id long, start long, n_tokens long, ids_crc32 long"))
+    found = (segments.select("part", "segment", "doc_ids", "counts", *CODE)
+             .mapInArrow(_documents, "part int, segment int, doc_id long, own_start long, n_tokens long, ids_crc32 long"))
+    return (found.join(starts, ["part", "segment"])
+            .select("doc_id", (F.col("start") + F.col("own_start")).alias("start"), "n_tokens", "ids_crc32"))
 
 
 def tokens_at(segment: dict, places: np.ndarray) -> np.ndarray:
@@ -238,6 +240,7 @@ def _documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             counts = np.array(row["counts"], np.int64)
             ends = np.cumsum(counts)
             sums = [zlib.crc32(raw[4 * (e - n):4 * e]) for e, n in zip(ends.tolist(), row["counts"])]
+            place = [pa.array(np.full(len(counts), row[k], np.int32)) for k in ("part", "segment")]
             yield pa.RecordBatch.from_arrays(
-                [pa.array(row["doc_ids"], pa.int64()), pa.array(row["start"] + ends - counts), pa.array(counts), pa.array(sums, pa.int64())],
-                names=["doc_id", "start", "n_tokens", "ids_crc32"])
+                [*place, pa.array(row["doc_ids"], pa.int64()), pa.array(ends - counts), pa.array(counts), pa.array(sums, pa.int64())],
+                names=["part", "segment", "doc_id", "own_start", "n_tokens", "ids_crc32"])
