@@ -157,7 +157,7 @@ def _scored(batches: Iterator[pa.RecordBatch], sent: Broadcast) -> Iterator[pa.R
             at = np.unique((text << 32 | place)[place > 0])
             text, place = at >> 32, at & 0xFFFFFFFF
             factors = model.factors[place]
-            own = np.bincount(text, model.weights[place] - (factors * factors).sum(axis=1) / 2, last - first)
+            own = np.bincount(text, model.weights[place] - (factors * factors).sum(axis=1) / 2, last - first).astype(float)
             for f in range(factors.shape[1]):
                 own += np.bincount(text, factors[:, f], last - first) ** 2 / 2
             out[first:last] += own
