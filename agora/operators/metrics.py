@@ -16,6 +16,8 @@ linear in the number of samples.
 
 from __future__ import annotations
 
+from dataclasses import dataclass, field
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -139,26 +141,35 @@ def label_values(metrics: DataFrame, name: str) -> DataFrame:
 
 
 # Managed objects the exporter reads and skips: ``domain:*`` allows any
-# properties, ``domain:k=v,...`` needs exactly those, a trailing ``,*`` allows more.
-DEFAULT_ALLOW = ["java.lang:*", "kafka.server:*", "kafka.log:*", "kafka.cluster:*",
-                 "kafka.controller:*"]
-DEFAULT_DENY = ["java.lang:type=ClassLoading,*", "kafka.utils:*",
-                "kafka.cluster:type=Partition,name=UnderReplicated,*"]
+# properties, ``domain:k=v,...`` needs exactly those, a trailing ``,*`` allows
+# more, and ``[a|b]`` stands for either value.
+DEFAULT_ALLOW = [
+    "java.lang:*", "kafka.cluster:*", "kafka.controller:*", "kafka.log:*", "kafka.coordinator.group:*",
+    "kafka.server:type=KafkaServer,name=BrokerState",
+    "kafka.server:type=[KafkaRequestHandlerPool|BrokerTopicMetrics|FetcherLagMetrics|FetcherStats|Request|Fetch"
+    "|Produce|ReplicaManager|ReplicaFetcherManager|SessionExpireListener|controller-channel-metrics"
+    "|socket-server-metrics],*",
+    "kafka.network:type=[RequestChannel|Processor|SocketServer|RequestMetrics],*",
+]
+DEFAULT_DENY = [
+    "kafka.utils:*", "java.lang:type=[ClassLoading|Compilation|MemoryManager],*",
+    "kafka.controller:type=ControllerChannelManager,name=QueueSize,*",
+    "kafka.cluster:type=Partition,name=[InSyncReplicasCount|LastStableOffsetLag|ReplicasCounts|UnderReplicated],*",
+    "kafka.server:type=BrokerTopicMetrics"
+    ",name=[FailedProduceRequestsPerSec|FailedFetchRequestsPerSec|BytesRejectedPerSec],*",
+]
 
 
 def _pattern_matches(pattern: str) -> Column:
     domain, _, props = pattern.partition(":")
-    name = F.col("object_name")
-    cond = F.substring_index(name, ":", 1) == domain
-    if props == "*":
-        return cond
-    parts = [p for p in props.split(",") if p]
-    open_ended = parts and parts[-1] == "*"
-    listed = [p for p in parts if p != "*"]
+    cond = F.substring_index("object_name", ":", 1) == domain
+    listed = [p for p in props.split(",") if p not in ("", "*")]
     have = F.split(F.expr("substr(object_name, instr(object_name, ':') + 1)"), ",")
     for p in listed:
-        cond = cond & F.array_contains(have, p)
-    if not open_ended:
+        key, _, value = p.partition("=")
+        values = value.strip("[]").split("|")
+        cond = cond & F.arrays_overlap(have, F.array(*[F.lit(f"{key}={v}") for v in values]))
+    if not props.endswith("*"):
         cond = cond & (F.size(have) == len(listed))
     return cond
 
@@ -166,82 +177,113 @@ def _pattern_matches(pattern: str) -> Column:
 def metric_filter(readings: DataFrame, allow: list[str] | None = None,
                   deny: list[str] | None = None) -> DataFrame:
     """Readings whose object name matches an allow pattern and no deny pattern."""
-    allow = DEFAULT_ALLOW if allow is None else allow
-    deny = DEFAULT_DENY if deny is None else deny
-    ok = F.lit(False)
-    for p in allow:
+    ok = bad = F.lit(False)
+    for p in DEFAULT_ALLOW if allow is None else allow:
         ok = ok | _pattern_matches(p)
-    bad = F.lit(False)
-    for p in deny:
+    for p in DEFAULT_DENY if deny is None else deny:
         bad = bad | _pattern_matches(p)
     return readings.where(ok & ~bad)
 
 
-# Relabel rules, tried in order on "domain<k=v, ...><attribute>path" (or
-# "domain<k=v, ...><>attribute" for a plain attribute); the first match names
-# the sample ($n is the n-th group) and unmatched readings are dropped.
-RELABEL_RULES = [
-    (r"kafka\.server<type=KafkaServer, name=BrokerState><>Value", "kafka_server_brokerstate", {}),
-    (r"kafka\.cluster<type=Partition, name=([^,]+), topic=([^,]+), partition=([^,]+)><>Value",
-     "kafka_cluster_partition_$1", {"topic": "$2", "partition": "$3"}),
-    (r"kafka\.controller<type=KafkaController, name=([^,]+)><>Value", "kafka_controller_$1", {}),
-    (r"kafka\.log<type=Log, name=([^,]+), topic=([^,]+), partition=([^,]+)><>Value",
-     "kafka_log_$1", {"topic": "$2", "partition": "$3"}),
-    (r"kafka\.server<type=BrokerTopicMetrics, name=(BytesInPerSec|BytesOutPerSec|MessagesInPerSec"
-     r"|ReplicationBytesOutPerSec|ReplicationBytesInPerSec), topic=([^,]+)><>(OneMinute)Rate",
-     "kafka_server_broker_topic_metrics_$1_rate", {"topic": "$2"}),
-    (r"kafka\.server<type=ReplicaManager, name=([^,]+)><>(Value)",
-     "kafka_server_replica_manager_$1", {}),
-    (r"kafka\.server<type=ReplicaFetcherManager, name=([^,]+), clientId=([^,]+)><>(Value)",
-     "kafka_server_replica_fetcher_manager_$1_value", {"client_id": "$2"}),
-    (r"java\.lang<type=Memory><HeapMemoryUsage>(\w*)", "kafka_jvm_heap_usage",
-     {"area": "heap", "type": "$1"}),
-    (r"java\.lang<type=Memory><NonHeapMemoryUsage>(\w*)", "kafka_jvm_non_heap_usage",
-     {"area": "nonheap", "type": "$1"}),
-    (r"java\.lang<type=OperatingSystem><>(\w*)", "kafka_jvm_os_$1", {}),
-    (r"java\.lang<type=GarbageCollector, name=(.+)><>(\w+)", "kafka_jvm_gc_$2", {"gc": "$1"}),
+@dataclass(frozen=True)
+class Rule:
+    """How readings of one type of managed object become samples.
+
+    ``when``, ``metric`` and the values of ``labels`` are SQL over the reading's ``attribute``,
+    its ``member`` (the one element of ``attribute_path``) and the object's ``name``.
+    ``properties`` maps the object's other properties, exactly those, to the labels they fill.
+    """
+    type: str
+    when: str
+    metric: str
+    labels: dict[str, str] = field(default_factory=dict)
+    properties: dict[str, str] = field(default_factory=dict)
+
+    def applies(self) -> str:
+        uses = " ".join([self.metric, *self.labels.values()]).replace("(", " ").replace(",", " ").replace(")", " ").split()
+        return " AND ".join([
+            f"type = '{self.type}'", self.when,
+            "member IS NOT NULL" if "member" in uses else "coalesce(size(attribute_path), 0) <= 0",
+            *(["name IS NOT NULL"] if "name" in uses else []),
+            f"size(properties) = {len(self.properties)}",
+            *[f"properties['{p}'] IS NOT NULL" for p in self.properties]])
+
+    def sample(self, base: dict[str, str]) -> str:
+        labels = {**base, **self.labels, **{label: f"properties['{p}']" for p, label in self.properties.items()}}
+        pairs = ", ".join(f"'{k}', {v}" for k, v in labels.items())
+        return f"named_struct('metric', lower({self.metric}), 'labels', map({pairs}))"
+
+
+RATE = "regexp_replace(attribute, 'Rate$', '')"
+TRAFFIC = ("attribute = 'OneMinuteRate' AND name IN ('BytesInPerSec', 'BytesOutPerSec', 'MessagesInPerSec',"
+           " 'ReplicationBytesInPerSec', 'ReplicationBytesOutPerSec')")
+TRAFFIC_METRIC = "concat('kafka_server_broker_topic_metrics_', name, '_rate')"
+PARTITION = {"topic": "topic", "partition": "partition"}
+
+# Samples that the dashboards and alerts read.
+DASHBOARD_RULES = [
+    Rule("Memory", "attribute = 'HeapMemoryUsage'", "'kafka_jvm_heap_usage'", {"type": "member"}),
+    Rule("Memory", "attribute = 'NonHeapMemoryUsage'", "'kafka_jvm_non_heap_usage'", {"type": "member"}),
+    Rule("GarbageCollector", "attribute = 'CollectionTime'", "'kafka_jvm_gc_collection_time'", {"name": "name"}),
+    Rule("OperatingSystem", "true", "concat('kafka_jvm_os_', attribute)"),
+    Rule("KafkaServer", "attribute = 'Value'", "'kafka_server_brokerstate'"),
+    Rule("BrokerTopicMetrics", TRAFFIC, TRAFFIC_METRIC, {"aggregate": "'OneMinute'"}),
+    Rule("BrokerTopicMetrics", TRAFFIC, TRAFFIC_METRIC, {"aggregate": "'OneMinute'"}, {"topic": "topic"}),
+    Rule("FetcherStats", "attribute LIKE '_%Rate'", "concat('kafka_server_fetcher_stats_', name)", {"aggregate": RATE},
+         {"clientId": "client_id", "brokerHost": "broker_host", "brokerPort": "broker_port"}),
+    Rule("ReplicaFetcherManager", "attribute = 'Value'",
+         "concat('kafka_server_replica_fetcher_manager_', name, '_value')", properties={"clientId": "client_id"}),
+    Rule("Log", "attribute = 'Value'", "concat('kafka_log_', name)", properties=PARTITION),
+    Rule("Partition", "attribute = 'Value'", "concat('kafka_cluster_partition_', name)", properties=PARTITION),
 ]
 
+# Samples that show what slows a broker: latencies, queues, memory pools, threads, replicas.
+LOAD_RULES = [
+    Rule("RequestMetrics", "name LIKE '_%TimeMs'"
+         " AND properties['request'] IN ('Produce', 'Fetch', 'FetchConsumer', 'FetchFollower')"
+         " AND attribute IN ('OneMinuteRate', 'Mean', '75thPercentile', '99thPercentile')",
+         "'kafka_network_request_metrics_time_ms'",
+         {"scope": "regexp_replace(name, 'TimeMs$', '')", "aggregate": "attribute"}, {"request": "request"}),
+    Rule("RequestMetrics", "name = 'RequestsPerSec' AND attribute IN ('OneMinuteRate', 'Mean')",
+         "'kafka_network_request_per_sec'", {"aggregate": "attribute"}, {"request": "request", "version": "version"}),
+    Rule("RequestChannel", "name LIKE '_%QueueSize' AND attribute = 'Value'",
+         "'kafka_network_request_channel_queue_size'", {"queue": "regexp_replace(name, 'QueueSize$', '')"}),
+    Rule("SocketServer", "name = 'NetworkProcessorAvgIdlePercent' AND attribute = 'Value'",
+         "'kafka_network_socket_server_processor_avg_idle_percent'"),
+    Rule("KafkaRequestHandlerPool", "name = 'RequestHandlerAvgIdlePercent'",
+         "'kafka_server_request_handler_avg_idle_percent'", {"aggregate": "attribute"}),
+    Rule("MemoryPool", "attribute = 'Usage'", "'kafka_jvm_memory_pool_usage'", {"name": "name", "type": "member"}),
+    Rule("MemoryPool", "attribute = 'PeakUsage'", "'kafka_jvm_memory_pool_peak_usage'",
+         {"name": "name", "type": "member"}),
+    Rule("MemoryPool", "attribute = 'CollectionUsage'", "'kafka_jvm_memory_pool_collection_usage'",
+         {"name": "name", "type": "member"}),
+    Rule("Threading", "attribute LIKE '%ThreadCount'",
+         "concat('kafka_jvm_', regexp_replace(attribute, '(?<=[a-z])(?=[A-Z])', '_'))"),
+    Rule("GarbageCollector", "attribute = 'CollectionCount'", "'kafka_jvm_gc_collection_count'", {"name": "name"}),
+    Rule("KafkaController", "attribute = 'Value'", "concat('kafka_controller_', name)"),
+    Rule("ReplicaManager", "attribute = 'Value'", "concat('kafka_server_replica_manager_', name)"),
+    Rule("ReplicaManager", "attribute LIKE '_%Rate'", "concat('kafka_server_replica_manager_', name)",
+         {"aggregate": RATE}),
+]
 
-def bean_text() -> Column:
-    """The exporter's match text for a reading."""
-    domain = F.substring_index("object_name", ":", 1)
-    props = F.regexp_replace(F.expr("substr(object_name, instr(object_name, ':') + 1)"), ",", ", ")
-    has_path = F.col("attribute_path").isNotNull() & (F.size("attribute_path") > 0)
-    tail = F.when(has_path, F.concat(F.lit("<"), F.col("attribute"), F.lit(">"),
-                                     F.array_join("attribute_path", ", "))) \
-        .otherwise(F.concat(F.lit("<>"), F.col("attribute")))
-    return F.concat(domain, F.lit("<"), props, F.lit(">"), tail)
-
-
-def _template(text: str, bean: Column, pattern: str) -> Column:
-    """Fill ``$n`` references in ``text`` with the pattern's groups."""
-    import re
-    parts, last = [], 0
-    for m in re.finditer(r"\$(\d+)", text):
-        if m.start() > last:
-            parts.append(F.lit(text[last:m.start()]))
-        parts.append(F.regexp_extract(bean, pattern, int(m.group(1))))
-        last = m.end()
-    if last < len(text):
-        parts.append(F.lit(text[last:]))
-    return F.concat(*parts) if len(parts) > 1 else parts[0]
-
-
-def relabel(readings: DataFrame, rules=None, static_labels: dict[str, str] | None = None) -> DataFrame:
-    """Samples ``ts, metric, labels, value`` named by the first matching rule (lower case)."""
-    rules = RELABEL_RULES if rules is None else rules
-    staged = readings.withColumn("_bean", bean_text())
-    bean = F.col("_bean")
-    choice = None
-    for pattern, name, labels in rules:
-        anchored = f"^(?:{pattern})$"
-        merged = {"instance": F.col("instance")}
-        merged.update({k.lower(): F.lit(v) for k, v in (static_labels or {}).items()})
-        merged.update({k.lower(): _template(v, bean, anchored) for k, v in labels.items()})
-        lab = F.create_map(*[x for k, v in merged.items() for x in (F.lit(k), v)])
-        out = F.struct(F.lower(_template(name, bean, anchored)).alias("metric"), lab.alias("labels"))
-        choice = (F.when(bean.rlike(anchored), out) if choice is None
-                  else choice.when(bean.rlike(anchored), out))
-    return (staged.withColumn("_m", choice).where(F.col("_m").isNotNull())
+
+def relabel(readings: DataFrame, rules: list[Rule], service: str = "kafka-broker") -> DataFrame:
+    """Samples ``ts, metric, labels, value`` of the readings that a rule fits (the first one, if several do).
+
+    Every sample has the labels ``instance`` and ``service``, and ``env`` and ``broker`` where
+    the readings have such columns.
+    """
+    base = {c: c for c in ("instance", "env", "broker") if c in readings.columns} | {"service": f"'{service}'"}
+    pairs = "str_to_map(substr(object_name, instr(object_name, ':') + 1), ',', '=')"
+    staged = (readings.withColumn("properties", F.expr(pairs)).selectExpr(
+        "*", "properties['type'] AS type", "properties['name'] AS name",
+        "CASE WHEN size(attribute_path) = 1 THEN attribute_path[0] END AS member")
+        .withColumn("properties", F.expr("map_filter(properties, (k, v) -> k NOT IN ('type', 'name'))")))
+    choice = " ".join(f"WHEN {r.applies()} THEN {r.sample(base)}" for r in rules)
+    return (staged.withColumn("_m", F.expr(f"CASE {choice} END")).where("_m IS NOT NULL")
             .select("ts", "_m.metric", "_m.labels", "value"))
+
+
+def append_samples(samples: DataFrame, path: str) -> None:
+    """Append samples to the metrics table at ``path``."""
+    samples.write.mode("append").parquet(path)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from agora.operators import alerts as AL
 from agora.operators import metrics as MT
+from agora.session import new_run_dir
 from agora.sources.tables import read_table
 
 # The broker alert rules: name, metric, condition value, hold in seconds, severity, service.
@@ -25,9 +26,28 @@ def metric_filter(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ingest_broker_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Raw readings through the allow/deny list and the ordered relabel rules."""
+    """Raw readings through the allow/deny list and all rules."""
     kept = MT.metric_filter(read_table(spark, data_dir, "broker_readings"))
-    return MT.relabel(kept, static_labels={"service": "kafka-broker"})
+    return MT.relabel(kept, MT.DASHBOARD_RULES + MT.LOAD_RULES)
+
+
+def _published(spark: SparkSession, data_dir: str, rules: list[MT.Rule]) -> DataFrame:
+    """Append the readings' samples to a new metrics table; return what the table then holds."""
+    samples = MT.relabel(MT.metric_filter(read_table(spark, data_dir, "exporter_readings")), rules)
+    table = f"{new_run_dir(spark, 'metrics')}/broker_metrics"
+    MT.append_samples(samples, table)
+    return spark.read.schema(samples.schema).parquet(table).select(
+        "ts", "metric", MT.series_key().alias("series_key"), "value")
+
+
+def publish_dashboard_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the samples that dashboards and alerts read."""
+    return _published(spark, data_dir, MT.DASHBOARD_RULES)
+
+
+def publish_broker_load_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the samples that show what slows a broker."""
+    return _published(spark, data_dir, MT.LOAD_RULES)
 
 
 def metric_select(spark: SparkSession, data_dir: str, metric: str = "kafka_jvm_heap_usage",
@@ -107,7 +127,7 @@ def _multiple_down(m: DataFrame) -> DataFrame:
              .agg(F.count(F.lit(1)).alias("value")).where(F.col("value") >= MIN_DOWN))
     return AL.fire(AL.runs(per_t, []), hold).select(
         "t", F.col("value").cast("bigint").alias("value"), F.lit(name).alias("alertname"),
-        F.lit(severity).alias("severity"), "active_since")
+        F.lit(severity).alias("severity"), F.lit(service).alias("service"), "active_since")
 
 
 def alert_multiple_brokers_down(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -130,8 +150,7 @@ def fired_alerts(m: DataFrame) -> DataFrame:
                          (F.col("instance") if with_instance else F.lit(None).cast("string"))
                          .alias("instance"),
                          F.lit(None).cast("string").alias("cluster"),
-                         F.lit("kafka").alias("service") if not with_instance else "service",
-                         "severity", F.col("value").cast("double").alias("value"), "active_since")
+                         "service", "severity", F.col("value").cast("double").alias("value"), "active_since")
     return (shape(_instance_rule(m, BROKER_DOWN), True)
             .unionByName(shape(_instance_rule(m, EXPORTER_DOWN), True))
             .unionByName(shape(_multiple_down(m), False)))

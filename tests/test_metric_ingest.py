@@ -1,4 +1,4 @@
-"""Metric ingest: the allow/deny list and ordered relabel rules on hand-made readings."""
+"""Metric ingest: the allow/deny list and the rules that name samples, on hand-made readings."""
 
 from __future__ import annotations
 
@@ -7,36 +7,57 @@ import datetime as dt
 from agora.operators import metrics as MT
 
 T0 = dt.datetime(2026, 3, 11)
-SCHEMA = ("ts timestamp, instance string, object_name string, attribute_path array<string>, "
-          "attribute string, value double")
+SCHEMA = ("ts timestamp, instance string, env string, broker string, object_name string, "
+          "attribute_path array<string>, attribute string, value double")
+BASE = "broker=b1,env=test,"
+INSTANCE = "instance=b1:7071"
+# Object, member, attribute, and the sample's metric and series key (None: no sample).
+CASES = [
+    ("java.lang:type=Memory", "used", "HeapMemoryUsage", "kafka_jvm_heap_usage", f"{BASE}{INSTANCE},service=kafka-broker,type=used"),
+    ("java.lang:type=Memory", None, "HeapMemoryUsage", None, None),
+    ("java.lang:name=G1 Old,type=GarbageCollector", None, "CollectionTime", "kafka_jvm_gc_collection_time",
+     f"{BASE}{INSTANCE},name=G1 Old,service=kafka-broker"),
+    ("java.lang:type=OperatingSystem", None, "ProcessCpuLoad", "kafka_jvm_os_processcpuload", f"{BASE}{INSTANCE},service=kafka-broker"),
+    ("java.lang:type=ClassLoading", None, "LoadedClassCount", None, None),
+    ("kafka.server:type=KafkaServer,name=BrokerState", None, "Value", "kafka_server_brokerstate", f"{BASE}{INSTANCE},service=kafka-broker"),
+    ("kafka.server:type=KafkaServer,name=ClusterId", None, "Value", None, None),
+    ("kafka.server:type=BrokerTopicMetrics,name=BytesInPerSec", None, "OneMinuteRate",
+     "kafka_server_broker_topic_metrics_bytesinpersec_rate", f"aggregate=OneMinute,{BASE}{INSTANCE},service=kafka-broker"),
+    ("kafka.server:topic=Orders,type=BrokerTopicMetrics,name=BytesInPerSec", None, "OneMinuteRate",
+     "kafka_server_broker_topic_metrics_bytesinpersec_rate", f"aggregate=OneMinute,{BASE}{INSTANCE},service=kafka-broker,topic=Orders"),
+    ("kafka.server:type=BrokerTopicMetrics,name=BytesInPerSec", None, "Count", None, None),
+    ("kafka.server:type=FetcherStats,name=BytesPerSec,clientId=c,brokerHost=h,brokerPort=1", None, "MeanRate",
+     "kafka_server_fetcher_stats_bytespersec",
+     f"aggregate=Mean,broker=b1,broker_host=h,broker_port=1,client_id=c,env=test,{INSTANCE},service=kafka-broker"),
+    ("kafka.server:clientId=c,name=MaxLag,type=ReplicaFetcherManager", None, "Value",
+     "kafka_server_replica_fetcher_manager_maxlag_value", f"broker=b1,client_id=c,env=test,{INSTANCE},service=kafka-broker"),
+    ("kafka.log:type=Log,name=Size,topic=orders,partition=2", None, "Value", "kafka_log_size",
+     f"{BASE}{INSTANCE},partition=2,service=kafka-broker,topic=orders"),
+    ("kafka.log:type=Log,name=Size,topic=orders,partition=2,extra=1", None, "Value", None, None),
+    ("kafka.cluster:type=Partition,name=UnderReplicated,topic=orders,partition=0", None, "Value", None, None),
+    ("kafka.network:type=RequestMetrics,name=TotalTimeMs,request=Fetch", None, "99thPercentile",
+     "kafka_network_request_metrics_time_ms",
+     f"aggregate=99thPercentile,{BASE}{INSTANCE},request=Fetch,scope=Total,service=kafka-broker"),
+    ("kafka.network:type=RequestMetrics,name=TotalTimeMs,request=Metadata", None, "Mean", None, None),
+    ("kafka.network:type=RequestMetrics,name=RequestsPerSec,request=Metadata,version=12", None, "OneMinuteRate",
+     "kafka_network_request_per_sec",
+     f"aggregate=OneMinuteRate,{BASE}{INSTANCE},request=Metadata,service=kafka-broker,version=12"),
+    ("kafka.network:type=RequestChannel,name=RequestQueueSize", None, "Value",
+     "kafka_network_request_channel_queue_size", f"{BASE}{INSTANCE},queue=Request,service=kafka-broker"),
+    ("java.lang:type=MemoryPool,name=G1 Old Gen", "max", "PeakUsage", "kafka_jvm_memory_pool_peak_usage",
+     f"{BASE}{INSTANCE},name=G1 Old Gen,service=kafka-broker,type=max"),
+    ("java.lang:type=Threading", None, "PeakThreadCount", "kafka_jvm_peak_thread_count", f"{BASE}{INSTANCE},service=kafka-broker"),
+    ("kafka.server:type=ReplicaManager,name=IsrShrinksPerSec", None, "OneMinuteRate",
+     "kafka_server_replica_manager_isrshrinkspersec", f"aggregate=OneMinute,{BASE}{INSTANCE},service=kafka-broker"),
+    ("kafka.controller:type=KafkaController,name=OfflinePartitionsCount", None, "Value",
+     "kafka_controller_offlinepartitionscount", f"{BASE}{INSTANCE},service=kafka-broker"),
+]
 
 
-def test_relabel_names_labels_and_drops(spark):
-    rows = [
-        (T0, "b1:7071", "kafka.log:type=Log,name=Size,topic=orders,partition=2", None, "Value", 10.0),
-        (T0, "b1:7071", "java.lang:type=Memory", ["used"], "HeapMemoryUsage", 5.0),
-        (T0, "b1:7071", "kafka.cluster:type=Partition,name=UnderMinIsr,topic=orders,partition=0", None, "Value", 0.0),
-        (T0, "b1:7071", "kafka.cluster:type=Partition,name=UnderReplicated,topic=orders,partition=0", None, "Value", 1.0),
-        (T0, "b1:7071", "kafka.server:type=BrokerTopicMetrics,name=MessagesInPerSec,topic=orders", None,
-         "OneMinuteRate", 3.0),
-        (T0, "b1:7071", "kafka.server:type=BrokerTopicMetrics,name=MessagesInPerSec,topic=orders", None,
-         "Count", 3.0),
-        (T0, "b1:7071", "kafka.utils:type=Throttler,name=cleaner-io", None, "Count", 1.0),
-        (T0, "b1:7071", "java.lang:type=ClassLoading", None, "LoadedClassCount", 1.0),
-        (T0, "b1:7071", "java.lang:type=OperatingSystem", None, "ProcessCpuLoad", 0.5),
-    ]
-    readings = spark.createDataFrame(rows, SCHEMA)
-    kept = MT.metric_filter(readings)
-    assert kept.count() == 6  # UnderReplicated, kafka.utils and ClassLoading are denied
-    samples = {(r.metric, tuple(sorted(r.labels.items()))): r.value
-               for r in MT.relabel(kept, static_labels={"service": "kafka-broker"}).collect()}
-    base = (("instance", "b1:7071"), ("service", "kafka-broker"))
-    assert samples == {
-        ("kafka_log_size", tuple(sorted(base + (("topic", "orders"), ("partition", "2"))))): 10.0,
-        ("kafka_jvm_heap_usage", tuple(sorted(base + (("area", "heap"), ("type", "used"))))): 5.0,
-        ("kafka_cluster_partition_underminisr",
-         tuple(sorted(base + (("topic", "orders"), ("partition", "0"))))): 0.0,
-        ("kafka_server_broker_topic_metrics_messagesinpersec_rate",
-         tuple(sorted(base + (("topic", "orders"),)))): 3.0,
-        ("kafka_jvm_os_processcpuload", tuple(sorted(base))): 0.5,
-    }
+def test_readings_become_named_samples(spark):
+    rows = [(T0, "b1:7071", "test", "b1", name, member and [member], attribute, float(i))
+            for i, (name, member, attribute, _, _) in enumerate(CASES)]
+    samples = MT.relabel(MT.metric_filter(spark.createDataFrame(rows, SCHEMA)), MT.DASHBOARD_RULES + MT.LOAD_RULES)
+    got = {r.value: (r.metric, r.key) for r in samples.select("value", "metric", MT.series_key().alias("key")).collect()}
+    for i, (name, _, attribute, metric, key) in enumerate(CASES):
+        assert got.get(float(i), (None, None)) == (metric, key), (name, attribute)
