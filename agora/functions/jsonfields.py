@@ -179,7 +179,7 @@ def iso_timestamp(text: Column) -> Column:
     full = F.regexp_replace(F.upper(text), r"^([\d-]+T\d{2}:\d{2})(?=Z|[+-]|$)", "$1:00")
     full = F.regexp_replace(full, r"(T.*[+-]\d{2})$", "$1:00")
     zoned = full.rlike(r"T.*(Z|[+-]\d{2}:?\d{2})$")
-    return F.when(full.rlike(r"^\d{4}-\d{2}-\d{2}"), F.try_to_timestamp(
+    return F.when(full.rlike(r"^\d{4}-\d{2}-\d{2}T\d{2}"), F.try_to_timestamp(
         F.when(zoned, full).otherwise(F.concat(full, F.lit("Z")))))
 
 

@@ -26,12 +26,10 @@ def accepted_bodies(envelopes: DataFrame, bans: DataFrame) -> DataFrame:
     return M.moderate(typed, bans).where(F.col("status") == "accepted")
 
 
-def catalog_rows(envelopes: DataFrame, bans: DataFrame, with_rejects: bool = False) -> DataFrame:
+def catalog_rows(envelopes: DataFrame, bans: DataFrame) -> DataFrame:
     """Typed catalog rows of accepted positions; rows failing a type are left out."""
     rows = C.catalog_fields(accepted_bodies(envelopes, bans))
-    if with_rejects:
-        return rows
-    return rows.where(F.col("reject_reason").isNull()).drop("reject_reason")
+    return rows.where(F.size("reject_reasons") == 0).drop("reject_reasons")
 
 
 def build_product_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,6 +37,24 @@ def build_product_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     return T.once_per_position(rows.select(*C.CATALOG_COLUMNS))
 
 
+def catalog_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accepted products of shops and of bulk imports that the catalog rejects, one row per reason."""
+    feeds = product_feed(spark, data_dir).unionByName(read_table(spark, data_dir, "import_feed"))
+    bodies = accepted_bodies(feeds, ban_rules(spark, data_dir))
+    return T.once_per_position(bodies.select(*POSITION, F.explode(C.reject_reasons()).alias("reason")))
+
+
+def product_price_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each catalog product's price changed over time, as periods of one price."""
+    bodies = accepted_bodies(product_feed(spark, data_dir), ban_rules(spark, data_dir))
+    prices = (bodies.where(F.size(C.reject_reasons()) == 0)
+              .select(*POSITION, "timestamp", *[P.field(n).alias(n) for n in ("product_id_str", "amount", "currency_str")])
+              .withColumnsRenamed({"product_id_str": "product_id", "currency_str": "currency"})
+              .where("product_id IS NOT NULL AND amount IS NOT NULL"))
+    # Written once: the periods read the messages several times, and parsing them is the costly part.
+    return C.price_periods(T.once_per_position(prices).checkpoint())
+
+
 def product_response(spark: SparkSession, data_dir: str) -> DataFrame:
     acc = accepted_bodies(product_feed(spark, data_dir), ban_rules(spark, data_dir))
     typed = acc.select(*POSITION, *[P.field(n).alias(n) for n in RESPONSE_FIELDS])

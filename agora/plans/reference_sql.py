@@ -287,7 +287,7 @@ n AS (
 islands AS (SELECT *, t_us / 15000000 - row_number() OVER (ORDER BY t_us) AS grp FROM n),
 runs AS (SELECT *, min(t_us) OVER (PARTITION BY grp) AS since FROM islands)
 SELECT make_timestamp(t_us) AS t, n AS value, 'KafkaBrokerDownCritical' AS alertname,
-       'critical' AS severity, make_timestamp(since) AS active_since
+       'critical' AS severity, 'kafka' AS service, make_timestamp(since) AS active_since
 FROM runs WHERE t_us - since >= 30000000"""
 
 ALERT_GROUPS_SQL = """SELECT ts, alertname, cluster, service, count(*) AS alerts,
@@ -611,6 +611,28 @@ WHERE NOT ({_PRESENT.format(p='$.price.amount')} AND amount IS NULL)
   AND NOT coalesce(len(list_filter(json_extract(j, '$.images[*]'),
         lambda e: json_type(e, '$.url') IS NULL OR json_type(e, '$.url') = 'NULL')) > 0, false)"""
 
+PRODUCT_PRICE_HISTORY_SQL = f"""WITH prices AS (
+  SELECT c.product_id, c.topic, c."partition", c."offset", c.amount, c.currency, m."timestamp" AS sent
+  FROM ({BUILD_PRODUCT_CATALOG_SQL}) c
+  JOIN (SELECT DISTINCT topic, "partition", "offset", "timestamp" FROM product_feed) m USING (topic, "partition", "offset")
+  WHERE c.product_id IS NOT NULL AND c.amount IS NOT NULL
+),
+numbered AS (
+  SELECT *, row_number() OVER w AS number,
+    lag(amount) OVER w IS DISTINCT FROM amount OR lag(currency) OVER w IS DISTINCT FROM currency AS changed
+  FROM prices WINDOW w AS (PARTITION BY product_id ORDER BY sent, topic, "partition", "offset")
+),
+runs AS (SELECT *, sum(changed::INT) OVER (PARTITION BY product_id ORDER BY number) AS run FROM numbered),
+periods AS (
+  SELECT product_id, run, arg_min(topic, number) AS topic, arg_min("partition", number) AS "partition",
+    arg_min("offset", number) AS "offset", any_value(amount) AS amount, any_value(currency) AS currency,
+    arg_min(sent, number) AS valid_from, count(*) AS messages
+  FROM runs GROUP BY product_id, run
+)
+SELECT product_id, topic, "partition", "offset", amount, currency, valid_from,
+  lead(valid_from) OVER (PARTITION BY product_id ORDER BY run) AS valid_to, messages
+FROM periods"""
+
 READ_PRODUCT_TOPIC_SQL = """SELECT DISTINCT topic, "partition", "offset", key, value, "timestamp"
 FROM product_feed"""
 
@@ -628,16 +650,44 @@ METRIC_FILTER_SQL = """WITH r AS (
   FROM broker_readings
 )
 SELECT ts, instance, object_name, attribute_path, attribute, value FROM r
-WHERE domain IN ('java.lang', 'kafka.server', 'kafka.log', 'kafka.cluster', 'kafka.controller')
-  AND NOT (domain = 'java.lang' AND list_contains(props, 'type=ClassLoading'))
-  AND NOT domain = 'kafka.utils'
-  AND NOT (domain = 'kafka.cluster' AND list_has_all(props, ['type=Partition', 'name=UnderReplicated']))"""
+WHERE (domain IN ('java.lang', 'kafka.cluster', 'kafka.controller', 'kafka.log', 'kafka.coordinator.group')
+    OR (domain = 'kafka.server' AND len(props) = 2 AND list_has_all(props, ['type=KafkaServer', 'name=BrokerState']))
+    OR (domain = 'kafka.server' AND list_has_any(props, ['type=KafkaRequestHandlerPool', 'type=BrokerTopicMetrics',
+         'type=FetcherLagMetrics', 'type=FetcherStats', 'type=Request', 'type=Fetch', 'type=Produce',
+         'type=ReplicaManager', 'type=ReplicaFetcherManager', 'type=SessionExpireListener',
+         'type=controller-channel-metrics', 'type=socket-server-metrics']))
+    OR (domain = 'kafka.network' AND list_has_any(props, ['type=RequestChannel', 'type=Processor',
+         'type=SocketServer', 'type=RequestMetrics'])))
+  AND NOT (domain = 'java.lang' AND list_has_any(props, ['type=ClassLoading', 'type=Compilation', 'type=MemoryManager']))
+  AND NOT (domain = 'kafka.controller' AND list_has_all(props, ['type=ControllerChannelManager', 'name=QueueSize']))
+  AND NOT (domain = 'kafka.cluster' AND list_contains(props, 'type=Partition') AND list_has_any(props,
+         ['name=InSyncReplicasCount', 'name=LastStableOffsetLag', 'name=ReplicasCounts', 'name=UnderReplicated']))
+  AND NOT (domain = 'kafka.server' AND list_contains(props, 'type=BrokerTopicMetrics') AND list_has_any(props,
+         ['name=FailedProduceRequestsPerSec', 'name=FailedFetchRequestsPerSec', 'name=BytesRejectedPerSec']))"""
 
 APPROX_TOP_SEARCH_QUERIES_SQL = f"""WITH {_ACTIONS}
 SELECT coalesce(query, search_query) AS query, count(*) AS searches
 FROM acts WHERE action_type = 'search' AND coalesce(query, search_query) IS NOT NULL
 GROUP BY 1 ORDER BY searches DESC, query LIMIT 100"""
 
+_STRING = "CASE WHEN json_type(j, '$.{k}') = 'VARCHAR' THEN json_extract_string(j, '$.{k}') END"
+
+ACTION_HISTORY_SQL = f"""SELECT topic, "partition", "offset", CAST("timestamp" AS DATE) AS day,
+  {_STRING.format(k='user_id')} AS user_id, {_STRING.format(k='action_type')} AS action_type,
+  coalesce({_STRING.format(k='query')}, {_STRING.format(k='search_query')}) AS query,
+  {_STRING.format(k='product_id')} AS product_id, {_STRING.format(k='metadata.session_id')} AS session_id,
+  TRY_CAST({_STRING.format(k='timestamp')} AS TIMESTAMPTZ) AS action_time
+FROM (SELECT DISTINCT topic, "partition", "offset", "timestamp",
+        CASE WHEN json_valid(decode(value)) AND json_type(decode(value)) = 'OBJECT' THEN decode(value) END AS j
+      FROM action_feed)
+WHERE j IS NOT NULL"""
+
+REQUEST_LOG_SQL = """SELECT request_id, coalesce(user_id, 'anonymous') AS user_id,
+  CASE kind WHEN 'product' THEN 'view' ELSE 'recommendation_request' END AS action_type,
+  CASE WHEN kind = 'recommendations' THEN coalesce(argument, 'category') END AS query,
+  CASE WHEN kind = 'product' THEN argument END AS product_id, ts AS "timestamp"
+FROM api_requests WHERE kind = 'product' OR (kind = 'recommendations' AND coalesce("limit", 10) BETWEEN 1 AND 100)"""
+
 SEARCH_LOG_SQL = LOG_USER_ACTIONS_SQL + " AND kind = 'search'"
 
 # ------------------------------------------------------------ message contracts

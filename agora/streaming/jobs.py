@@ -14,6 +14,7 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as ST
 from pyspark.sql.streaming import StreamingQuery
 
 from agora.operators import catalog as C
@@ -53,8 +54,12 @@ def moderated_stream(envelopes: DataFrame, bans: DataFrame, fields: list[str],
     return once_per_position(out, dedupe)
 
 
-def accepted_stream(envelopes: DataFrame, bans: DataFrame, fields: list[str],
+def accepted_stream(envelopes: DataFrame, bans: DataFrame | None, fields: list[str],
                     dedupe: bool = True) -> DataFrame:
+    """Accepted products with typed ``fields``. Without ``bans``, the messages are accepted ones already."""
+    if bans is None:
+        typed = P.product_fields(P.with_body(envelopes), fields, keep=POSITION + ["timestamp", "key", "value"])
+        return once_per_position(typed, dedupe)
     return moderated_stream(envelopes, bans, fields, dedupe).where(F.col("status") == "accepted")
 
 
@@ -110,25 +115,74 @@ def moderate_product_feed(envelopes: DataFrame, bans: DataFrame, out_dir: str, c
     return main
 
 
+# ------------------------------------------------- one moderation for all jobs
+ROUTED_SCHEMA = ST.StructType(list(T.ENVELOPE_SCHEMA) + [
+    ST.StructField("ban_reason", ST.StringType()), ST.StructField("status", ST.StringType())])
+
+
+def route_products(envelopes: DataFrame, bans: DataFrame, out_dir: str, checkpoint: str,
+                   trigger: dict | None = None, dedupe: bool = True) -> StreamingQuery:
+    """Write each decoded message once, keyed by product id, to the accepted or the banned topic.
+
+    The topics are the folders ``status=accepted`` and ``status=banned`` of ``routed``; messages keep
+    the position they came from. The folder's file sink lists only whole batches, so jobs that read
+    it never see a message twice, also after a stop, and need no state of their own against repeats.
+    """
+    names = ["product_id", "category_str", "tag_strings", "name_str"]
+    typed = P.product_fields(P.decoded(envelopes), names, keep=POSITION + ["timestamp", "value"])
+    rows = M.moderate(typed, bans).select(
+        "offset", "partition", "topic", F.col("product_id").cast("binary").alias("key"), "value", "timestamp",
+        "ban_reason", "status")
+    return (_trigger(once_per_position(rows, dedupe).writeStream.format("parquet").partitionBy("status")
+                     .option("path", f"{out_dir}/routed").option("checkpointLocation", checkpoint), trigger).start())
+
+
+def accepted_topic(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The accepted topic that ``route_products`` writes, as a stream of envelopes."""
+    return (spark.readStream.schema(ROUTED_SCHEMA).parquet(f"{out_dir}/routed")
+            .where(F.col("status") == "accepted").select(*T.ENVELOPE_COLUMNS))
+
+
+def index_documents(accepted: DataFrame, out_dir: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+    """Append the search documents of accepted messages to ``documents``; unfit ones carry their reasons."""
+    rows = C.search_documents(P.with_body(accepted)).withColumn("fit", F.size("reject_reasons") == 0)
+    return (_trigger(rows.writeStream.format("parquet").partitionBy("fit").option("path", f"{out_dir}/documents")
+                     .option("checkpointLocation", checkpoint), trigger).start())
+
+
+def documents(spark: SparkSession, out_dir: str) -> DataFrame:
+    """What ``index_documents`` wrote; ``fit`` is false for rejected documents."""
+    return spark.read.schema(
+        "topic string, partition int, offset bigint, product_id string, store_id string, "
+        "images array<struct<url: string, alt: string>>, weight string, dimensions string, battery_life string, "
+        "water_resistance string, reject_reasons array<string>, fit boolean").parquet(f"{out_dir}/documents")
+
+
 # ------------------------------------------------------------- catalog
-def build_product_catalog(envelopes: DataFrame, bans: DataFrame, out_dir: str, checkpoint: str,
+def build_product_catalog(envelopes: DataFrame, bans: DataFrame | None, out_dir: str, checkpoint: str,
                           trigger: dict | None = None, dedupe: bool = True) -> StreamingQuery:
-    """Append typed accepted products to ``catalog``; rows failing a type go to ``catalog_rejects``."""
-    acc = P.decoded(envelopes.where(F.col("value").isNotNull()))
-    staged = acc.select("*", P.field("category_str").alias("category_str"),
-                        P.field("tag_strings").alias("tag_strings"),
-                        P.field("name_str").alias("name_str"))
-    accepted = M.moderate(staged, bans).where(F.col("status") == "accepted")
+    """Append typed accepted products to ``catalog``; rows failing a type go to ``catalog_rejects``.
+
+    Without ``bans``, the messages are accepted ones already.
+    """
+    if bans is None:
+        accepted = P.with_body(envelopes)
+    else:
+        acc = P.decoded(envelopes.where(F.col("value").isNotNull()))
+        staged = acc.select("*", P.field("category_str").alias("category_str"),
+                            P.field("tag_strings").alias("tag_strings"),
+                            P.field("name_str").alias("name_str"))
+        accepted = M.moderate(staged, bans).where(F.col("status") == "accepted")
     rows = C.catalog_fields(accepted)
     rows = once_per_position(rows, dedupe)
 
     def append(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         try:
-            (batch.where(F.col("reject_reason").isNull()).drop("reject_reason")
+            (batch.where(F.size("reject_reasons") == 0).drop("reject_reasons")
              .write.mode("overwrite").parquet(_batch_folder(f"{out_dir}/catalog", batch_id)))
-            (batch.where(F.col("reject_reason").isNotNull())
-             .select(*POSITION, "reject_reason")
+            (batch.where(F.size("reject_reasons") > 0)
+             .select(*POSITION, "reject_reasons")
              .write.mode("overwrite").parquet(_batch_folder(f"{out_dir}/catalog_rejects", batch_id)))
         finally:
             batch.unpersist()
@@ -247,13 +301,12 @@ def recommendation_updates(accepted: DataFrame) -> DataFrame:
 def stream_recommendations(envelopes: DataFrame, bans: DataFrame, out_dir: str, checkpoint: str,
                            trigger: dict | None = None, kafka: dict[str, str] | None = None,
                            topic: str = "product_recommendations",
-                           snapshot_sink: str | None = None, dedupe: bool = True):
+                           snapshot: bool = False, dedupe: bool = True) -> StreamingQuery:
     """Publish changed recommendations as unkeyed JSON messages, each trigger.
 
     The watermark is set on broker time as the feed expects, but the grouping
-    keys hold no time, so late messages are still counted.  With
-    ``snapshot_sink`` ("console" or "memory") a second query shows the complete
-    aggregates on every trigger.
+    keys hold no time, so late messages are still counted.  With ``snapshot``, the
+    complete aggregates are written to ``snapshots`` on every trigger.
     """
     acc = accepted_stream(envelopes.withWatermark("timestamp", WATERMARK), bans,
                           ["product_id", "category", "brand", "amount"], dedupe)
@@ -272,18 +325,14 @@ def stream_recommendations(envelopes: DataFrame, bans: DataFrame, out_dir: str,
                 T.write_topic(msgs, kafka=kafka, topic=topic)
             else:
                 msgs.write.mode("overwrite").parquet(_batch_folder(f"{out_dir}/{topic}", batch_id))
+            if snapshot:
+                complete = recommendations_view(out_dir).read(batch.sparkSession)
+                complete.write.mode("overwrite").parquet(_batch_folder(f"{out_dir}/snapshots", batch_id))
         finally:
             recs.unpersist()
 
-    main = (_trigger(agg.writeStream.outputMode("update").foreachBatch(publish)
+    return (_trigger(agg.writeStream.outputMode("update").foreachBatch(publish)
                      .option("checkpointLocation", f"{checkpoint}/publish"), trigger).start())
-    if snapshot_sink:
-        snap = agg.writeStream.outputMode("complete").format(snapshot_sink) \
-            .option("truncate", "false").option("checkpointLocation", f"{checkpoint}/snapshot")
-        if snapshot_sink == "memory":
-            snap = snap.queryName("recommendation_snapshot")
-        main.side_query = _trigger(snap, trigger).start()
-    return main
 
 
 def recommendations_view(out_dir: str) -> KeyedView:

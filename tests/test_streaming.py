@@ -125,4 +125,4 @@ def test_catalog_stream_matches_reference(spark, sf_small, tmp_path):
     catalog = spark.read.parquet(str(tmp_path / "out" / "catalog")).select(*CATALOG_COLUMNS)
     assert_same_rows(catalog, sf_small, R.BUILD_PRODUCT_CATALOG_SQL)
     rejects = spark.read.parquet(str(tmp_path / "out" / "catalog_rejects"))
-    assert rejects.where("reject_reason IS NULL").count() == 0
+    assert rejects.where("size(reject_reasons) = 0").count() == 0
