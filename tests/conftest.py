@@ -21,10 +21,10 @@ def data_root() -> str:
 
 @pytest.fixture(scope="session")
 def spark():
-    from agora.session import build_session, ensure_checkpoint_dir
-    session = build_session("local[4]", app_name="agora-tests", shuffle_partitions=4)
+    from agora.session import build_session
+    session = build_session("local[4]", app_name="agora-tests", shuffle_partitions=4,
+                            extra={"spark.checkpoint.dir": tempfile.mkdtemp(prefix="agora-ckpt-")})
     session.sparkContext.setLogLevel("ERROR")
-    ensure_checkpoint_dir(session, tempfile.mkdtemp(prefix="agora-ckpt-"))
     yield session
     session.stop()
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from agora.plans import products as P
 from agora.sources.topics import ENVELOPE_SCHEMA, read_topic
 from agora.streaming import jobs as SJ
+from agora.streaming.views import KeyedView
 from tests.compare import assert_same_rows
 from tests.edge_rows import FEED_ROWS
 from tests.tables import BAN_SCHEMA, TEST_BANS
@@ -89,7 +90,6 @@ def test_moderation_routes_each_message_once(spark, sf_small, tmp_path):
 
 
 def test_replaying_a_batch_changes_nothing(spark, tmp_path):
-    from agora.streaming.views import KeyedView
     view = KeyedView(str(tmp_path / "v"), ["k"])
     df = spark.createDataFrame([("a", 1), ("b", 2)], "k string, v int")
     view.write_batch(df, 0)
@@ -102,6 +102,14 @@ def test_replaying_a_batch_changes_nothing(spark, tmp_path):
     assert _rows(view.read(spark)) == [("a", 3), ("b", 5)]
 
 
+def test_views_compact_themselves(spark, tmp_path):
+    view = KeyedView(str(tmp_path / "view"), ["k"], compact_every=2)
+    for batch in (0, 1, 1, 2, 3):  # batch 1 is replayed
+        view.write_batch(spark.createDataFrame([("a", batch), (f"k{batch}", 0)], "k string, v int"), batch)
+    assert sorted(r.upto for r in spark.read.parquet(f"{view.path}/snapshots").select("upto").distinct().collect()) == [1, 3]
+    assert _rows(view.read(spark)) == [("a", 3), ("k0", 0), ("k1", 0), ("k2", 0), ("k3", 0)]
+
+
 def test_json_updates_and_snapshot(spark, sf_small, tmp_path):
     import json as _json
     feed = read_topic(spark, sf_small, stream=True, file_name="product_feed.parquet")
