@@ -40,7 +40,7 @@ def near_vectors(vectors: DataFrame, threshold: float = 0.9, tile: int = TILE) -
               .withColumn("width", F.size("embedding")).groupBy("tile", "width").applyInArrow(_packed, TILES).checkpoint())
     pairs = (packed.withColumn("other", F.explode(F.sequence(F.lit(0), F.lit(tiles - 1))))
              .withColumn("x", F.least("tile", "other")).withColumn("y", F.greatest("tile", "other")).drop("other"))
-    found = pairs.groupBy("width", "x", "y").applyInArrow(lambda tiles: _linked(tiles, threshold), "a long, b long, n long").checkpoint()
+    found = pairs.groupBy("width", "x", "y").applyInArrow(lambda key, tiles: _linked(key, tiles, threshold), "a long, b long, n long").checkpoint()
     counts = found.where("b is null").groupBy(F.col("a").alias("vec_id")).agg(F.sum("n").alias("n_links"))
     groups = components(found.where("b is not null").select("a", "b")).withColumnRenamed("node", "vec_id")
     return (single.select("vec_id").join(counts, "vec_id", "left").join(groups, "vec_id", "left")
@@ -72,7 +72,11 @@ def _packed(table: pa.Table) -> pa.Table:
     return pa.table([pa.array([v], t) for v, t in zip(row, types)], names=["tile", "width", "ids", "codes", "scales", "errors", "vectors"])
 
 
-def _linked(table: pa.Table, threshold: float) -> pa.Table:
+def _linked(key: tuple[pa.Scalar, ...], table: pa.Table, threshold: float) -> pa.Table:
+    """Links within a tile, or between two; ``key`` has the width and the numbers of both."""
+    alone = key[1] == key[2]
+    if not alone and table.num_rows < 2:  # the other tile has no vector of this width
+        return pa.table({name: pa.array([], pa.int64()) for name in "abn"})
     tiles = []
     for row in table.to_pylist():
         ids, scales, errors = (np.frombuffer(row[k], t) for k, t in (("ids", np.int64), ("scales", float), ("errors", float)))
@@ -83,7 +87,7 @@ def _linked(table: pa.Table, threshold: float) -> pa.Table:
     if links.size:
         for first in range(0, len(own[0]), STRIP):
             links[first:first + STRIP] = close(*(tuple(x[first:first + STRIP] for x in own[1:]), other[1:]), threshold)
-    if len(tiles) == 1:
+    if alone:
         np.fill_diagonal(links, False)
         ids, counts, edges = own[0], links.sum(axis=1), _first_reached(links, links)
     else:

@@ -41,6 +41,13 @@ def test_equals_all_pairs(spark):
         assert {r.vec_id: (r.n_links, r.component_id, r.kept) for r in near_vectors(frame, tile=tile).collect()} == want
 
 
+def test_links_of_a_length_that_some_tiles_lack(spark):
+    rng = np.random.default_rng(2)
+    vectors = {k: [float(x) for x in rng.normal(size=8)] for k in range(200)} | {k: [1.0, k / 1e4] for k in range(200, 212)}
+    got = near_vectors(spark.createDataFrame([(k, v, 1) for k, v in vectors.items()], SCHEMA), tile=10).collect()
+    assert {r.vec_id: (r.n_links, r.component_id, r.kept) for r in got} == plain(vectors)
+
+
 def test_rounding_errors_bound_every_product():
     rng = np.random.default_rng(1)
     units = rng.normal(size=(300, 64)) ** 3
