@@ -1,9 +1,9 @@
 """Toxic texts, found by a factorization machine over hashed terms.
 
 Terms are the words of a text and the beginnings of longer words, so that compounds of one
-stem share a term. Each term has a weight, and terms that carry weight also have a short
-vector: the product of two vectors adds to the score when both terms stand in one text. That
-tells an insult beside a mention of a group from either alone.
+stem share a term. Terms that tell something alone have a weight, and every term of several
+texts has a short vector: the product of two vectors adds to the score when both terms stand
+in one text. That tells an insult beside a mention of a group from either alone.
 """
 
 from __future__ import annotations
@@ -26,6 +26,8 @@ BUCKETS = 1 << 20
 #: Lengths in bytes of the word beginnings that count as terms of longer words.
 BEGINNINGS = (4, 5, 6, 7, 8, 9)
 FACTORS = 4
+#: Labelled documents that must have a term for it to get a vector.
+LEAST = 5
 #: Labelled documents of each class that the model is fitted on.
 SAMPLE = 4000
 EPOCHS = 6
@@ -33,7 +35,7 @@ EPOCHS = 6
 
 @dataclass
 class ToxicityModel:
-    """``place`` gives each term bucket its row in ``weights`` and ``factors``; row 0 is for all without weight."""
+    """``place`` gives each term bucket its row in ``weights`` and ``factors``; row 0 is for all without either."""
 
     place: np.ndarray
     weights: np.ndarray
@@ -77,10 +79,12 @@ def _fitted(examples: list[tuple[int, np.ndarray, np.ndarray]], sizes: dict[int,
             linear.learn(at, np.full(len(at), error))
             bias.learn(one, np.array([error]))
 
-    used = np.flatnonzero(linear.weights())
+    seen = np.bincount(np.concatenate([np.zeros(0, np.int32), *(e[1] for e in examples)]), minlength=BUCKETS)
+    used = np.flatnonzero((linear.weights() != 0) | (seen >= LEAST))
     place[used] = np.arange(1, len(used) + 1)
     weights = np.concatenate([[0.0], linear.weights(used)])
-    factors = np.concatenate([np.zeros((1, FACTORS)), rng.normal(0, 0.05, (len(used), FACTORS))])
+    alone = weights != 0
+    factors = np.concatenate([np.zeros((1, FACTORS)), rng.normal(0, 0.02, (len(used), FACTORS))])
     offset, squares = float(bias.weights()[0]), np.full((len(used) + 1, FACTORS + 1), 1e-2)
     small = [(label, p[p > 0]) for label, at, _ in examples for p in [place[at]]]
     for _ in range(EPOCHS):
@@ -92,7 +96,7 @@ def _fitted(examples: list[tuple[int, np.ndarray, np.ndarray]], sizes: dict[int,
             slope = np.column_stack([np.full(len(at), error), error * (total - own)]) + 1e-4 * np.column_stack([weights[at], own])
             squares[at] += slope ** 2
             step = 0.05 * slope / np.sqrt(squares[at])
-            weights[at] -= step[:, 0]
+            weights[at] -= step[:, 0] * alone[at]
             factors[at] -= step[:, 1:]
             offset -= 0.01 * error
     return ToxicityModel(place, weights, factors, offset + shift if examples else 0.0)
