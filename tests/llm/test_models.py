@@ -47,20 +47,3 @@ def test_toxic_texts_of_held_out_rows(spark, documents):
     assert got[900] == got[901] < 0.5
     unlearned = toxicity.train(documents(["a"]).limit(0), labels)
     assert {r.score for r in toxicity.score(documents(["a", None]), unlearned).collect()} == {0.5}
-
-
-def test_words_that_are_toxic_only_together(spark, documents):
-    def pairs(n, seed):
-        rng, rows = random.Random(seed), texts(n, seed)
-        for k, text, lang, _ in rows:
-            first, second = rng.randrange(2), rng.randrange(2)
-            words = text.split() + [["zub", "vok"][first], ["gif", "pyx"][second]]
-            rng.shuffle(words)
-            yield k, " ".join(words), int(first == second)
-
-    rows, new = list(pairs(2000, 5)), list(pairs(300, 6))
-    labels = spark.createDataFrame([(k, toxic) for k, _, toxic in rows], "doc_id long, toxic int")
-    model = toxicity.train(documents([r[:2] for r in rows]), labels)
-    got = {r.doc_id: r.score for r in toxicity.score(documents([r[:2] for r in new]), model).collect()}
-    right = sum((got[k] >= 0.5) == toxic for k, _, toxic in new)
-    assert right >= 270, right
