@@ -7,11 +7,12 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from agora.llm import language, mixture, personal, phrases, repeats, simhash, token_codes, toxicity, vectors
+from agora.llm import collocations, fertility, language, mixture, personal, phrases, repeats, simhash, token_codes, toxicity, vectors
 from agora.session import new_run_dir
 from agora.sources.tables import read_table
 
 TOKENIZER = "word_bpe_49k.json"
+PIECES = "piece_bpe_32k.model"
 
 
 def held_out() -> Column:
@@ -70,7 +71,10 @@ def personal_spans(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.array_join(F.transform(F.array_sort(spans), lambda s: F.concat_ws(
             ":", F.element_at(names, s.kind + 1), s.start.cast("string"), s.end.cast("string"))), ",")
 
-    counts = [F.size(F.filter("base", lambda s, k=k: s.kind == k)).cast("long").alias(f"n_{kind}") for k, kind in enumerate(personal.KINDS)]
+    def count(k: int) -> Column:
+        return F.size(F.filter("base", lambda s: s.kind == k)).cast("long")
+
+    counts = [count(k).alias(f"n_{kind}") for k, kind in enumerate(personal.KINDS)]
     return found.select("doc_id", *counts, F.sha2(listed("base"), 256).alias("base_sha256"), listed(F.concat("base", "added")).alias("spans"))
 
 
@@ -86,3 +90,15 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text", "lang")
     found = language.identify(docs, language.train(docs.where(~held_out())))
     return found.select("doc_id", held_out().alias("held_out"), "lang_pred", "score")
+
+
+def text_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counts of repetition and symbols in each document, and whether it looks like ordinary text of its language."""
+    found = fertility.judged(read_table(spark, data_dir, "documents"), os.path.join(os.environ["TOKENIZER_DIR"], PIECES))
+    return found.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept",
+                        "n_tokens", *fertility.MEASURES)
+
+
+def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The phrases of each language whose words stand together more often than apart."""
+    return collocations.collocations(read_table(spark, data_dir, "documents"))

@@ -26,6 +26,8 @@ from agora.llm.components import components, local_components
 from agora.llm.words import small_batches
 
 BITS = 64
+#: Shingles of a text hashed at once.
+WORDS = 1 << 15
 #: Fingerprints compared with each other at once.
 BLOCK = 1024
 #: The eight bits of each byte value, highest first.
@@ -75,7 +77,9 @@ def links(prints: DataFrame, distance: int, block: int = BLOCK) -> DataFrame:
     """Links ``a, b`` that connect all of the distinct ``fingerprint`` values within ``distance`` bits."""
     variants = F.array(*(F.struct(F.lit(k).alias("variant"), F.lit(kept).alias("kept"), F.lit(wild).alias("wild"))
                          for k, (kept, wild) in enumerate(_variants(distance))))
-    indexed = prints.select("fingerprint", F.explode(variants).alias("v")).select(
+    # A small table has few partitions, and each fingerprint becomes many rows.
+    spread = prints.repartition(int(prints.sparkSession.conf.get("spark.sql.shuffle.partitions")), "fingerprint")
+    indexed = spread.select("fingerprint", F.explode(variants).alias("v")).select(
         "fingerprint", F.xxhash64("v.variant", F.col("fingerprint").bitwiseAND(F.col("v.kept"))).alias("key"),
         F.when(F.col("v.wild") != 0, F.col("fingerprint").bitwiseAND(F.col("v.wild")) != 0).alias("bit"))
     # Where all agree on the wiped bit too, the unwiped segment has the same fingerprints.
@@ -107,15 +111,16 @@ def fingerprint(text: bytes, shingle: int) -> int:
     words = text.lower().split()
     if not words:
         return 0
-    plain = b" ".join(words)
-    ends = list(accumulate(map(len, words), lambda at, n: at + n + 1))
-    starts = [0, *(e + 1 for e in ends[:-1])]
-    size = min(shingle, len(words))
-    digest = xxhash.xxh64_digest
-    hashes = b"".join([digest(plain[a:b], 42) for a, b in zip(starts, ends[size - 1:])])
-    values = np.frombuffer(hashes, np.uint8).reshape(-1, 8) + np.arange(0, 2048, 256)
-    ones = (np.bincount(values.ravel(), minlength=2048).reshape(8, 256) @ BYTE_BITS).ravel()
-    return int.from_bytes(np.packbits(ones * 2 > len(values)).tobytes(), "big", signed=True)
+    size, digest, seen = min(shingle, len(words)), xxhash.xxh64_digest, np.zeros(2048, np.int64)
+    for first in range(0, len(words) - size + 1, WORDS):
+        part = words[first:first + WORDS + size - 1]
+        plain = b" ".join(part)
+        ends = list(accumulate(map(len, part), lambda at, n: at + n + 1))
+        starts = [0, *(e + 1 for e in ends[:-1])]
+        hashes = b"".join([digest(plain[a:b], 42) for a, b in zip(starts, ends[size - 1:])])
+        seen += np.bincount((np.frombuffer(hashes, np.uint8).reshape(-1, 8) + np.arange(0, 2048, 256)).ravel(), minlength=2048)
+    ones = (seen.reshape(8, 256) @ BYTE_BITS).ravel()
+    return int.from_bytes(np.packbits(ones * 2 > len(words) - size + 1).tobytes(), "big", signed=True)
 
 
 def _fingerprints(batches: Iterator[pa.RecordBatch], shingle: int) -> Iterator[pa.RecordBatch]:
@@ -123,6 +128,7 @@ def _fingerprints(batches: Iterator[pa.RecordBatch], shingle: int) -> Iterator[p
         found = [fingerprint(text.as_buffer().to_pybytes() if text.is_valid else b"", shingle) for text in batch.column("text")]
         yield pa.RecordBatch.from_arrays([batch.column("doc_id").cast(pa.int64()), batch.column("text_key"), pa.array(found, pa.int64())],
                                          names=["doc_id", "text_key", "fingerprint"])
+        pa.default_memory_pool().release_unused()
 
 
 def _compared(batches: Iterator[pa.RecordBatch], distance: int) -> Iterator[pa.RecordBatch]:
