@@ -6,9 +6,10 @@ chunks wherever they stand, and the corpus becomes a dictionary of distinct chun
 frequencies. Phrases are counted inside the distinct chunks and weighted; one that begins in the
 shared window belongs to the later chunk alone.
 
-A phrase can only be frequent if its parts are. Counts of hashed words, then of hashed word pairs,
-fill two bit maps of fixed size, and only phrases that pass them are counted as text. Hashes that
-collide let more phrases through to that count, never fewer.
+Most phrases are rare, so they are first counted by a short hash: words and pairs, then longer
+phrases whose pairs are all frequent. Frequent hashes fill two bit maps of fixed size, and only
+phrases that pass them are counted as text. Hashes that collide let more phrases through to that
+count, never fewer.
 """
 
 from __future__ import annotations
@@ -30,8 +31,10 @@ LONGEST = 4
 SHARED = LONGEST - 1
 #: A text is cut at one in so many different windows.
 CUT_EVERY = 64
-#: Bits of each map, 8 MB.
-MAP_BITS = 1 << 26
+#: Bits of each map, 16 MB.
+MAP_BITS = 1 << 27
+#: Short hashes have 32 bits; phrases of one of the 1,024 ranges are counted together.
+HASH_BITS, RANGE_BITS = 32, 22
 #: Pieces end at punctuation and line ends, words also at blanks and tabs.
 PIECE_ENDS = b".,;:!?\n\x0b\x0c\r"
 WORD_ENDS = PIECE_ENDS + b" \t"
@@ -90,10 +93,13 @@ def parse(docs: DataFrame) -> DataFrame:
 def phrase_counts(chunks: DataFrame, least: int) -> DataFrame:
     """Exact counts of all words and phrases that occur ``least`` times: ``lang, phrase, words, a``."""
     keyed = chunks.select("lang", F.xxhash64("lang").alias("lang_key"), "own", "times", "chunk")
+    tasks = int(chunks.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     maps: list[Broadcast] = []
     for _ in range(2):
-        hashed = keyed.drop("lang").mapInArrow(partial(_hashed_counts, maps=tuple(maps)), "key long, n long")
-        maps.append(_bit_map(hashed.groupBy("key").agg(F.sum("n").alias("n")).where(F.col("n") >= least).select("key")))
+        hashed = keyed.drop("lang").mapInArrow(partial(_hashed, maps=tuple(maps), least=least), "range int, steps binary, times binary")
+        frequent = (hashed.repartition(tasks, "range").sortWithinPartitions("range")
+                    .mapInArrow(partial(_frequent, least=least), "key long"))
+        maps.append(_bit_map(frequent))
     return (keyed.mapInArrow(partial(_counted, maps=tuple(maps)), "lang string, phrase string, words int, n long")
             .groupBy("lang", "phrase", "words").agg(F.sum("n").alias("a")).where(F.col("a") >= least))
 
@@ -108,8 +114,8 @@ def _bit_map(keys: DataFrame) -> Broadcast:
     return keys.sparkSession.sparkContext.broadcast(out)
 
 
-def _passes(keys: np.ndarray, bits: np.ndarray) -> np.ndarray:
-    at = keys & np.uint64(MAP_BITS - 1)
+def _passes(hashes: np.ndarray, bits: np.ndarray) -> np.ndarray:
+    at = (hashes >> np.uint64(64 - HASH_BITS)) & np.uint64(MAP_BITS - 1)
     return (bits.view(np.uint64)[at >> np.uint64(6)] >> (at & np.uint64(63)) & np.uint64(1)).astype(bool)
 
 
@@ -160,10 +166,22 @@ def _phrases(batch: pa.RecordBatch) -> Iterator[tuple]:
         yield data, starts, ends, first + chunk, mixed(word_hashes(data, starts, ends) ^ langs[first + chunk].view(np.uint64)), weight, left
 
 
-def _pairs(hashes: np.ndarray) -> np.ndarray:
-    """The hash of each word with the next; the last word has none."""
-    out = np.zeros(len(hashes), np.uint64)
-    out[:-1] = mixed(hashes[:-1] * np.uint64(BASE) + hashes[1:])
+def _by_size(hashes: np.ndarray, left: np.ndarray, pairs: np.ndarray | None) -> list[tuple[np.ndarray, np.ndarray]]:
+    """For phrases of one word, two words and so on: at which words they begin, and their hashes.
+
+    With a map of frequent ``pairs``, longer phrases begin only where all pairs in them pass.
+    """
+    def later(values: np.ndarray, steps: int) -> np.ndarray:
+        return np.append(values[steps:], np.zeros(min(steps, len(values)), values.dtype))
+
+    out, phrase = [(left > 0, hashes)], hashes
+    for size in range(2, LONGEST + 1):
+        phrase, begins = mixed(phrase * np.uint64(BASE) + later(hashes, size - 1)), left >= size
+        if pairs is not None and size == 2:
+            begins = linked = begins & _passes(phrase, pairs)
+        elif pairs is not None:
+            begins &= out[-1][0] & later(linked, size - 2)
+        out.append((begins, phrase))
     return out
 
 
@@ -175,32 +193,49 @@ def _totals(keys: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarr
     return keys[edge], order[edge], np.add.reduceat(weights[order], edge) if len(edge) else np.empty(0, np.int64)
 
 
-def _hashed_counts(batches: Iterator[pa.RecordBatch], maps: tuple[Broadcast, ...]) -> Iterator[pa.RecordBatch]:
-    """Counts of hashed words; with a map of frequent words, of the pairs they form."""
+def _hashed(batches: Iterator[pa.RecordBatch], maps: tuple[Broadcast, ...], least: int) -> Iterator[pa.RecordBatch]:
+    """Short hashes with their counts, in order, as steps from one to the next: of words and pairs, or with a map of these, of longer phrases."""
     for batch in batches:
         for _, _, _, _, hashes, weight, left in _phrases(batch):
-            use = weight > 0
-            if maps:
-                frequent = _passes(hashes, maps[0].value)
-                use &= frequent & np.append(frequent[1:], False) & (left > 1)
-                hashes = _pairs(hashes)
-            keys, _, n = _totals(hashes[use], weight[use])
-            yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(n)], names=["key", "n"])
+            sizes = _by_size(hashes, left, maps[0].value)[2:] if maps else _by_size(hashes, left, None)[:2]
+            used = [begins & (weight > 0) for begins, _ in sizes]
+            keys, _, n = _totals(np.concatenate([phrase[use] for use, (_, phrase) in zip(used, sizes)]) >> np.uint64(64 - HASH_BITS),
+                                 np.concatenate([weight[use] for use in used]))
+            keys, n = keys.astype(np.int64), np.minimum(n, least).astype(np.int32)
+            ranges, first = np.unique(keys >> RANGE_BITS, return_index=True)
+            parts = list(zip(first, [*first[1:], len(keys)]))
+            steps = np.diff(keys, prepend=0)
+            steps[first] = keys[first] & ((1 << RANGE_BITS) - 1)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(ranges.astype(np.int32)), pa.array([steps[a:b].astype(np.int32).tobytes() for a, b in parts], pa.binary()),
+                 pa.array([n[a:b].tobytes() for a, b in parts], pa.binary())], names=["range", "steps", "times"])
+
+
+def _frequent(batches: Iterator[pa.RecordBatch], least: int) -> Iterator[pa.RecordBatch]:
+    """The short hashes with a count of at least ``least``, one range after the other."""
+    def found() -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array(np.flatnonzero(counts >= least) + (current << RANGE_BITS))], names=["key"])
+
+    counts, current = np.zeros(1 << RANGE_BITS, np.int64), None
+    for batch in batches:
+        for number, steps, times in zip(*(batch.column(k).to_pylist() for k in range(3))):
+            if number != current:
+                if current is not None:
+                    yield found()
+                counts[:], current = 0, number
+            counts[np.cumsum(np.frombuffer(steps, np.int32))] += np.frombuffer(times, np.int32)
+    if current is not None:
+        yield found()
 
 
 def _counted(batches: Iterator[pa.RecordBatch], maps: tuple[Broadcast, ...]) -> Iterator[pa.RecordBatch]:
-    """Counts, as text, of the words and pairs that pass their maps and of longer phrases made of such pairs."""
+    """Counts, as text, of the words and phrases that pass the maps."""
     for batch in batches:
         for data, starts, ends, chunk, hashes, weight, left in _phrases(batch):
-            plain, pairs = data.tobytes(), _pairs(hashes)
-            linked = _passes(pairs, maps[1].value) & (left > 1)
-            use, phrase = (weight > 0) & _passes(hashes, maps[0].value), hashes
-            for size in range(1, LONGEST + 1):
-                if size > 1:
-                    step = np.append(linked[size - 2:], np.zeros(size - 2, bool))
-                    use = use & step & (left >= size)
-                    phrase = mixed(phrase * np.uint64(BASE) + np.append(hashes[size - 1:], np.zeros(size - 1, np.uint64)))
-                at = np.flatnonzero(use)
+            plain = data.tobytes()
+            for size, (begins, phrase) in enumerate(_by_size(hashes, left, maps[0].value), 1):
+                at = np.flatnonzero(begins & (weight > 0))
+                at = at[_passes(phrase[at], maps[size > 2].value)]
                 _, place, n = _totals(phrase[at], weight[at])
                 at = at[place]
                 spans = [(starts[at + k].tolist(), ends[at + k].tolist()) for k in range(size)]
