@@ -78,7 +78,7 @@ def links(prints: DataFrame, distance: int, block: int = BLOCK) -> DataFrame:
     variants = F.array(*(F.struct(F.lit(k).alias("variant"), F.lit(kept).alias("kept"), F.lit(wild).alias("wild"))
                          for k, (kept, wild) in enumerate(_variants(distance))))
     # A small table has few partitions, and each fingerprint becomes many rows.
-    spread = prints.repartition(int(prints.sparkSession.conf.get("spark.sql.shuffle.partitions")), "fingerprint")
+    spread = prints.repartition(int(prints.sparkSession.conf.get("spark.sql.shuffle.partitions")), F.xxhash64("fingerprint"))
     indexed = spread.select("fingerprint", F.explode(variants).alias("v")).select(
         "fingerprint", F.xxhash64("v.variant", F.col("fingerprint").bitwiseAND(F.col("v.kept"))).alias("key"),
         F.when(F.col("v.wild") != 0, F.col("fingerprint").bitwiseAND(F.col("v.wild")) != 0).alias("bit"))
