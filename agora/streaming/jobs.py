@@ -23,6 +23,7 @@ from agora.operators import products as P
 from agora.operators import recommendations as RC
 from agora.operators import stats as S
 from agora.sources import topics as T
+from agora.streaming import positions
 from agora.streaming.views import KeyedView
 
 log = logging.getLogger(__name__)
@@ -34,32 +35,30 @@ def _trigger(writer, trigger: dict | None):
     return writer.trigger(**(trigger or {"availableNow": True}))
 
 
-def once_per_position(stream: DataFrame, enabled: bool = True) -> DataFrame:
-    """Drop redelivered positions.
+def once_per_position(envelopes: DataFrame, enabled: bool = True) -> DataFrame:
+    """Drop redelivered positions of a stream of envelopes.
 
-    State is kept per position (RocksDB); a Kafka source never redelivers a
-    position within one query, so ``enabled=False`` suits it and keeps no state.
+    A Kafka source never redelivers a position within one query, so ``enabled=False`` suits it.
     """
-    return stream.dropDuplicates(POSITION) if enabled else stream
+    return positions.once_per_position(envelopes) if enabled else envelopes
 
 
 def moderated_stream(envelopes: DataFrame, bans: DataFrame, fields: list[str],
                      dedupe: bool = True) -> DataFrame:
     """Decoded, moderated product messages with typed ``fields`` (and key and value)."""
     names = list(dict.fromkeys(fields + ["category_str", "tag_strings", "name_str"]))
-    typed = P.product_fields(P.decoded(envelopes), names,
+    typed = P.product_fields(P.decoded(once_per_position(envelopes, dedupe)), names,
                              keep=POSITION + ["timestamp", "key", "value"])
-    out = M.moderate(typed, bans).select(*POSITION, "timestamp", "key", "value", *fields,
-                                         "status", "ban_reason")
-    return once_per_position(out, dedupe)
+    return M.moderate(typed, bans).select(*POSITION, "timestamp", "key", "value", *fields,
+                                          "status", "ban_reason")
 
 
 def accepted_stream(envelopes: DataFrame, bans: DataFrame | None, fields: list[str],
                     dedupe: bool = True) -> DataFrame:
     """Accepted products with typed ``fields``. Without ``bans``, the messages are accepted ones already."""
     if bans is None:
-        typed = P.product_fields(P.with_body(envelopes), fields, keep=POSITION + ["timestamp", "key", "value"])
-        return once_per_position(typed, dedupe)
+        return P.product_fields(P.with_body(once_per_position(envelopes, dedupe)), fields,
+                                keep=POSITION + ["timestamp", "key", "value"])
     return moderated_stream(envelopes, bans, fields, dedupe).where(F.col("status") == "accepted")
 
 
@@ -80,10 +79,10 @@ def moderate_product_feed(envelopes: DataFrame, bans: DataFrame, out_dir: str, c
     ``outcomes``; accepted messages, unchanged and keyed by product id, go to the
     accepted topic and banned ones to the banned topic.
     """
-    modded = once_per_position(M.moderate(P.decoded(envelopes).select(
+    modded = M.moderate(P.decoded(once_per_position(envelopes, dedupe)).select(
         *POSITION, "timestamp", "key", "value",
         *[P.field(n).alias(n) for n in ["product_id", "category_str", "tag_strings", "name_str"]]),
-        bans), dedupe)
+        bans)
     rejected = P.with_body(envelopes).where(~P.has_all_keys()).select(
         *POSITION, P.reject_reason().alias("reject_reason"))
 
@@ -129,11 +128,11 @@ def route_products(envelopes: DataFrame, bans: DataFrame, out_dir: str, checkpoi
     it never see a message twice, also after a stop, and need no state of their own against repeats.
     """
     names = ["product_id", "category_str", "tag_strings", "name_str"]
-    typed = P.product_fields(P.decoded(envelopes), names, keep=POSITION + ["timestamp", "value"])
+    typed = P.product_fields(P.decoded(once_per_position(envelopes, dedupe)), names, keep=POSITION + ["timestamp", "value"])
     rows = M.moderate(typed, bans).select(
         "offset", "partition", "topic", F.col("product_id").cast("binary").alias("key"), "value", "timestamp",
         "ban_reason", "status")
-    return (_trigger(once_per_position(rows, dedupe).writeStream.format("parquet").partitionBy("status")
+    return (_trigger(rows.writeStream.format("parquet").partitionBy("status")
                      .option("path", f"{out_dir}/routed").option("checkpointLocation", checkpoint), trigger).start())
 
 
@@ -165,6 +164,7 @@ def build_product_catalog(envelopes: DataFrame, bans: DataFrame | None, out_dir:
 
     Without ``bans``, the messages are accepted ones already.
     """
+    envelopes = once_per_position(envelopes, dedupe)
     if bans is None:
         accepted = P.with_body(envelopes)
     else:
@@ -174,7 +174,6 @@ def build_product_catalog(envelopes: DataFrame, bans: DataFrame | None, out_dir:
                             P.field("name_str").alias("name_str"))
         accepted = M.moderate(staged, bans).where(F.col("status") == "accepted")
     rows = C.catalog_fields(accepted)
-    rows = once_per_position(rows, dedupe)
 
     def append(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
@@ -308,8 +307,8 @@ def stream_recommendations(envelopes: DataFrame, bans: DataFrame, out_dir: str,
     keys hold no time, so late messages are still counted.  With ``snapshot``, the
     complete aggregates are written to ``snapshots`` on every trigger.
     """
-    acc = accepted_stream(envelopes.withWatermark("timestamp", WATERMARK), bans,
-                          ["product_id", "category", "brand", "amount"], dedupe)
+    acc = accepted_stream(once_per_position(envelopes, dedupe).withWatermark("timestamp", WATERMARK), bans,
+                          ["product_id", "category", "brand", "amount"], dedupe=False)
     agg = recommendation_updates(acc)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
