@@ -9,12 +9,15 @@ from agora.operators import alerts as AL
 from agora.operators import metrics as MT
 from agora.session import new_run_dir
 from agora.sources.tables import read_table
+from agora.streaming import alerts as AS
 
 # The broker alert rules: name, metric, condition value, hold in seconds, severity, service.
 BROKER_DOWN = ("KafkaBrokerDown", "jmx_scrape_error", 1.0, 60, "critical", "kafka")
 EXPORTER_DOWN = ("KafkaJMXExporterDown", "up", 0.0, 120, "warning", "monitoring")
 MULTIPLE_DOWN = ("KafkaBrokerDownCritical", "jmx_scrape_error", 1.0, 30, "critical", "kafka")
 MIN_DOWN = 2
+#: Parts in which a stored table of samples is replayed as a stream.
+REPLAY_PARTS = 3
 
 
 def _metrics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -161,6 +164,25 @@ def evaluate_broker_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     return AL.alert_groups(AL.alert_inhibit(fired_alerts(_metrics(spark, data_dir))))
 
 
+ALERT_RULES = [AS.AlertRule(*BROKER_DOWN), AS.AlertRule(*EXPORTER_DOWN), AS.AlertRule(*MULTIPLE_DOWN, least=MIN_DOWN)]
+
+
+def notify_broker_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replay the samples as a stream in order of time; one row per notification that it published.
+
+    Each part of the replay resumes the stream from where the last one stopped.
+    """
+    samples, run = _metrics(spark, data_dir), new_run_dir(spark, "broker_alerts")
+    first, last = samples.agg(F.min(F.unix_micros("ts")), F.max(F.unix_micros("ts"))).first()
+    part = F.floor((F.unix_micros("ts") - F.lit(first)) * REPLAY_PARTS / F.lit((last or 0) - (first or 0) + 1))
+    for number in range(REPLAY_PARTS):
+        samples.where(part == number).write.mode("append").parquet(f"{run}/samples")
+        AS.notify_alerts(spark.readStream.schema(samples.schema).parquet(f"{run}/samples"), ALERT_RULES, f"{run}/out", f"{run}/checkpoint").awaitTermination()
+    # No later sample will come, so the tick at the time of the last one is complete too.
+    AS.evaluate(samples.limit(0), REPLAY_PARTS, ALERT_RULES, f"{run}/out", last=True)
+    return AS.notifications(spark, f"{run}/out")
+
+
 def _alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "alert_feed")
 
