@@ -266,6 +266,28 @@ LOAD_RULES = [
          {"aggregate": RATE}),
 ]
 
+# Samples that show lagging replicas and throttled clients, and the state of log cleaner and controller.
+CLIENT_RULES = [
+    Rule("FetcherLagMetrics", "attribute = 'Value'", "concat('kafka_server_fetcher_lag_', replace(name, '-', '_'))",
+         properties={"clientId": "client_id", **PARTITION}),
+    *(Rule(kind, f"attribute IN ('{first}', 'throttle-time')", f"concat('{metric}', replace(attribute, '-', '_'))",
+           properties={"client-id": "client_id"})
+      for kind, first, metric in (("Request", "request-time", "kafka_server_request_"), ("Fetch", "byte-rate", "kafka_server_fetch_client_"),
+                                  ("Produce", "byte-rate", "kafka_server_produce_client_"))),
+    Rule("LogCleaner", "name = 'cleaner-recopy-percent' AND attribute = 'Value'", "'kafka_log_cleaner_recopy_percent'"),
+    Rule("LogCleaner", "name IN ('max-clean-time-secs', 'max-buffer-utilization-percent') AND attribute = 'Value'",
+         "concat('kafka_log_cleaner_', replace(name, '-', '_'))"),
+    Rule("LogCleanerManager", "name = 'max-dirty-percent' AND attribute = 'Value'", "'kafka_log_cleaner_manager_max_dirty_percent'"),
+    Rule("LogFlushStats", "name = 'LogFlushRateAndTimeMs'", "'kafka_log_flush_stats_rate_and_time_ms'", {"aggregate": "attribute"}),
+    Rule("ControllerStats", "attribute IN ('OneMinuteRate', 'Mean', '75thPercentile', '99thPercentile')",
+         "concat('kafka_controller_stats_', replace(name, '-', '_'))", {"aggregate": "attribute"}),
+    Rule("GroupMetadataManager", "attribute = 'Value'", "concat('kafka_coordinator_group_metadata_manager_', replace(name, '-', '_'))"),
+    Rule("Processor", "name = 'IdlePercent' AND attribute = 'Value' AND properties['networkProcessor'] RLIKE '^[0-9]+$'",
+         "'kafka_network_processor_idle_percent'", properties={"networkProcessor": "processor"}),
+    Rule("SessionExpireListener", "attribute LIKE '_%Rate'", "concat('kafka_zookeeper_session_expire_listener_', replace(name, '-', '_'))",
+         {"aggregate": RATE}),
+]
+
 
 def relabel(readings: DataFrame, rules: list[Rule], service: str = "kafka-broker") -> DataFrame:
     """Samples ``ts, metric, labels, value`` of the readings that a rule fits (the first one, if several do).

@@ -41,9 +41,8 @@ def is_json_object() -> Column:
 
 
 def has_all_keys() -> Column:
-    cond = " AND ".join([J.sql_is_object(BODY)] + [J.sql_present(BODY, f"$.{k}")
-                                                   for k in PRODUCT_KEYS])
-    return F.expr(cond)
+    """Whether the body is an object with every product key; no other JSON value has keys."""
+    return F.expr(" AND ".join(J.sql_present(BODY, f"$.{k}") for k in PRODUCT_KEYS))
 
 
 def reject_reason() -> Column:

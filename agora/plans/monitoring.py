@@ -31,7 +31,7 @@ def metric_filter(spark: SparkSession, data_dir: str) -> DataFrame:
 def ingest_broker_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw readings through the allow/deny list and all rules."""
     kept = MT.metric_filter(read_table(spark, data_dir, "broker_readings"))
-    return MT.relabel(kept, MT.DASHBOARD_RULES + MT.LOAD_RULES)
+    return MT.relabel(kept, MT.DASHBOARD_RULES + MT.LOAD_RULES + MT.CLIENT_RULES)
 
 
 def _published(spark: SparkSession, data_dir: str, rules: list[MT.Rule]) -> DataFrame:
@@ -53,6 +53,11 @@ def publish_broker_load_metrics(spark: SparkSession, data_dir: str) -> DataFrame
     return _published(spark, data_dir, MT.LOAD_RULES)
 
 
+def publish_broker_client_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the samples that show lagging replicas and throttled clients."""
+    return _published(spark, data_dir, MT.CLIENT_RULES)
+
+
 def metric_select(spark: SparkSession, data_dir: str, metric: str = "kafka_jvm_heap_usage",
                   labels: dict[str, str] | None = None, start=None, end=None) -> DataFrame:
     labels = {"area": "heap", "type": "used"} if labels is None else labels

@@ -24,7 +24,7 @@ from agora.operators import recommendations as RC
 from agora.operators import stats as S
 from agora.sources import topics as T
 from agora.streaming import positions
-from agora.streaming.views import KeyedView
+from agora.streaming.views import KeyedView, read_if_exists
 
 log = logging.getLogger(__name__)
 POSITION = ["topic", "partition", "offset"]
@@ -318,14 +318,19 @@ def stream_recommendations(envelopes: DataFrame, bans: DataFrame, out_dir: str,
                             F.current_timestamp().alias("generated_at"))
         recs.persist()
         try:
-            recs.write.mode("overwrite").parquet(_batch_folder(f"{out_dir}/recommendations", batch_id))
+            recommendations_view(out_dir).write_batch(recs, batch_id)
             msgs = T.keyed_json(recs, None)
             if kafka is not None:
                 T.write_topic(msgs, kafka=kafka, topic=topic)
             else:
                 msgs.write.mode("overwrite").parquet(_batch_folder(f"{out_dir}/{topic}", batch_id))
             if snapshot:
-                complete = recommendations_view(out_dir).read(batch.sparkSession)
+                # What changed, and the rest of the snapshot before: the cost does not grow with the number of batches.
+                before = read_if_exists(batch.sparkSession, _batch_folder(f"{out_dir}/snapshots", batch_id - 1))
+                key = ["recommendation_type", "item_id"]
+                complete = recs if before is None else recs.unionByName(before.join(
+                    recs.select(*[F.col(k).alias(f"new_{k}") for k in key]),
+                    [F.col(k).eqNullSafe(F.col(f"new_{k}")) for k in key], "left_anti"))
                 complete.write.mode("overwrite").parquet(_batch_folder(f"{out_dir}/snapshots", batch_id))
         finally:
             recs.unpersist()

@@ -61,3 +61,36 @@ def test_readings_become_named_samples(spark):
     got = {r.value: (r.metric, r.key) for r in samples.select("value", "metric", MT.series_key().alias("key")).collect()}
     for i, (name, _, attribute, metric, key) in enumerate(CASES):
         assert got.get(float(i), (None, None)) == (metric, key), (name, attribute)
+
+
+CLIENT_CASES = [
+    ("kafka.server:type=FetcherLagMetrics,name=ConsumerLag,clientId=c-1,topic=orders,partition=3", "Value", "kafka_server_fetcher_lag_consumerlag",
+     f"broker=b1,client_id=c-1,env=test,{INSTANCE},partition=3,service=kafka-broker,topic=orders"),
+    ("kafka.server:type=Request,client-id=app-1", "throttle-time", "kafka_server_request_throttle_time",
+     f"broker=b1,client_id=app-1,env=test,{INSTANCE},service=kafka-broker"),
+    ("kafka.server:type=Produce,client-id=app-1", "byte-rate", "kafka_server_produce_client_byte_rate",
+     f"broker=b1,client_id=app-1,env=test,{INSTANCE},service=kafka-broker"),
+    ("kafka.server:type=Fetch,client-id=app-1", "request-time", None, None),
+    ("kafka.log:type=LogCleaner,name=max-clean-time-secs", "Value", "kafka_log_cleaner_max_clean_time_secs", f"{BASE}{INSTANCE},service=kafka-broker"),
+    ("kafka.log:type=LogCleanerManager,name=max-dirty-percent", "Value", "kafka_log_cleaner_manager_max_dirty_percent",
+     f"{BASE}{INSTANCE},service=kafka-broker"),
+    ("kafka.log:type=LogFlushStats,name=LogFlushRateAndTimeMs", "Mean", "kafka_log_flush_stats_rate_and_time_ms",
+     f"aggregate=Mean,{BASE}{INSTANCE},service=kafka-broker"),
+    ("kafka.controller:type=ControllerStats,name=LeaderElectionRateAndTimeMs", "99thPercentile", "kafka_controller_stats_leaderelectionrateandtimems",
+     f"aggregate=99thPercentile,{BASE}{INSTANCE},service=kafka-broker"),
+    ("kafka.coordinator.group:type=GroupMetadataManager,name=NumGroups", "Value", "kafka_coordinator_group_metadata_manager_numgroups",
+     f"{BASE}{INSTANCE},service=kafka-broker"),
+    ("kafka.network:type=Processor,name=IdlePercent,networkProcessor=2", "Value", "kafka_network_processor_idle_percent",
+     f"{BASE}{INSTANCE},processor=2,service=kafka-broker"),
+    ("kafka.network:type=Processor,name=IdlePercent,networkProcessor=x", "Value", None, None),
+    ("kafka.server:type=SessionExpireListener,name=ZooKeeperExpiresPerSec", "OneMinuteRate",
+     "kafka_zookeeper_session_expire_listener_zookeeperexpirespersec", f"aggregate=OneMinute,{BASE}{INSTANCE},service=kafka-broker"),
+]
+
+
+def test_client_and_cleaner_samples(spark):
+    rows = [(T0, "b1:7071", "test", "b1", name, None, attribute, float(i)) for i, (name, attribute, _, _) in enumerate(CLIENT_CASES)]
+    samples = MT.relabel(MT.metric_filter(spark.createDataFrame(rows, SCHEMA)), MT.CLIENT_RULES)
+    got = {r.value: (r.metric, r.key) for r in samples.select("value", "metric", MT.series_key().alias("key")).collect()}
+    for i, (name, attribute, metric, key) in enumerate(CLIENT_CASES):
+        assert got.get(float(i), (None, None)) == (metric, key), (name, attribute)
