@@ -69,7 +69,7 @@ def mixture(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, share: float
                .where((F.col("step") > F.col("last_inside")) & (F.col("n_to") - F.col("n") < F.col("n_inside") + RESERVE))
                .groupBy("source").agg(F.max("step").alias("last_reserve")))
     placed = drawn.join(ends.join(reserve, "source", "left"), "source")
-    border = (F.col("step") > F.col("last_inside")) & (F.col("step") <= F.coalesce("last_reserve", F.lit(-1)))
+    border = (F.col("chance") > 0) & (F.col("step") > F.col("last_inside")) & (F.col("step") <= F.coalesce("last_reserve", F.lit(-1)))
     chosen = _filled(placed.where(border).withColumn("left", F.col("wanted") - F.col("words_inside")))
     rest = placed.where(~border).withColumn("chosen", F.col("step") <= F.col("last_inside"))
     columns = ["doc_id", "text_key", "size", "source_size", "target", "whole", "chosen", "chance"]
@@ -95,7 +95,10 @@ def targets(sized: DataFrame, weights: tuple[float, ...], share: float, most: in
 
 
 def _filled(border: DataFrame) -> DataFrame:
-    """Choose documents in order while they fit; then go on behind the first that does not."""
+    """Choose documents in order while they fit; then go on behind the first that does not.
+
+    In the end, the first document that is too long but brings the source nearer to its target enters too.
+    """
     source = Window.partitionBy("source").orderBy("order", "doc_id", "text_key")
     so_far, whole = source.rowsBetween(Window.unboundedPreceding, 0), source.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     border = border.withColumn("chosen", F.lit(False))
@@ -105,7 +108,10 @@ def _filled(border: DataFrame) -> DataFrame:
                   .withColumn("now", F.col("fits") & (F.col("run") <= F.col("left")))
                   .withColumn("chosen", F.col("chosen") | F.col("now"))
                   .withColumn("left", F.col("left") - F.sum(F.when(F.col("now"), F.col("size")).otherwise(0)).over(whole)))
-    return border
+    nearer = ~F.col("chosen") & (F.col("size") > 0) & (F.col("size") < 2 * F.col("left"))
+    first = Window.partitionBy("source", "nearer").orderBy("order", "doc_id", "text_key")
+    return (border.withColumn("nearer", nearer)
+            .withColumn("chosen", F.col("chosen") | (F.col("nearer") & (F.row_number().over(first) == 1))))
 
 
 def mixed(docs: DataFrame, mix: DataFrame) -> DataFrame:

@@ -52,6 +52,22 @@ def test_targets_and_words_taken(documents, prose):
     assert counts == {r.doc_id: r.copies for r in got if r.copies}
 
 
+def test_a_longer_document_enters_when_that_is_nearer(documents, prose):
+    # Two sources share 150 words: "a" should give 75 of 100, "b" 75 of 100, in documents of 40 and 60.
+    docs = documents([(k, prose(n), None, s) for k, (s, n) in enumerate([("a", 40), ("a", 60), ("b", 40), ("b", 60)])])
+    taken = defaultdict(int)
+    for r in mixture(docs, weights=(1, 1), share=0.75).collect():
+        assert r.target == 75
+        taken[r.doc_id // 2] += r.taken
+    assert set(taken.values()) <= {60, 100} and all(abs(t - 75) <= 25 for t in taken.values())
+
+
+def test_sources_at_their_limit_are_not_sorted(documents, prose):
+    docs = documents([(k, prose(10, seed=k), None, "a" if k < 50 else "b") for k in range(1000)])
+    got = mixture(docs, weights=(10, 1)).collect()
+    assert {r.copies for r in got if r.doc_id < 50} == {2}
+
+
 def test_sample_is_fair_and_follows_the_preference(documents, prose):
     from pyspark.sql import functions as F
 
