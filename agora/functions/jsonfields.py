@@ -54,6 +54,23 @@ def with_parsed(df: DataFrame, value: str = "value", name: str = "_body") -> Dat
     return attach(df, **{name: parse(F.col(value))})
 
 
+#: A number outside strings, behind everything since the number before it.
+NUMBER = r'\G((?:[^"0-9-]|"(?:[^"\\]|\\.)*+")*+)(-?[0-9][0-9.eE+-]*+)'
+#: Numbers that a variant may write otherwise than they were sent: 12.50, 1e3, -0 or very long ones.
+RESPELLED = r':\s*(?:-0|-?[0-9]+[.eE]|-?[0-9]{19})'
+
+
+def parse_spelled(value: Column, fields: tuple[str, ...]) -> Column:
+    """The parsed body with each number as a string of its own spelling.
+
+    Null where no key named in ``fields`` has a number whose spelling the plain parse would lose,
+    so most messages are not parsed again. Names may be written with escapes in the message.
+    """
+    text = value.cast("string")
+    named = r'"(?:' + "|".join(fields) + r'|[^"]*\\u[^"]*)"\s*' + RESPELLED
+    return F.when(text.rlike(named), parse(F.regexp_replace(text, NUMBER, '$1"$2"')))
+
+
 def _q(path: str) -> str:
     return "'" + path.replace("'", "''") + "'"
 
@@ -92,6 +109,12 @@ def sql_text(v: str, path: str) -> str:
             f" ELSE to_json({sql_node(v, path)}) END")
 
 
+def sql_spelled_text(v: str, spelled: str, path: str) -> str:
+    """As ``sql_text``, but numbers as the message spells them; ``spelled`` comes from ``parse_spelled``."""
+    return (f"CASE WHEN {sql_is_number(sql_type(v, path))} AND {spelled} IS NOT NULL"
+            f" THEN try_variant_get({spelled}, {_q(path)}, 'string') ELSE {sql_text(v, path)} END")
+
+
 def sql_number(v: str, path: str) -> str:
     return (f"CASE WHEN {sql_is_number(sql_type(v, path))}"
             f" THEN try_variant_get({v}, {_q(path)}, 'double') END")

@@ -23,8 +23,8 @@ BODY = "_body"
 
 
 def with_body(envelopes: DataFrame) -> DataFrame:
-    """Add the parsed JSON body as a variant column."""
-    return J.with_parsed(envelopes, "value", BODY)
+    """Add the parsed JSON body as a variant column, unless the messages were stored with it."""
+    return envelopes if BODY in envelopes.columns else J.with_parsed(envelopes, "value", BODY)
 
 
 def body() -> Column:
@@ -102,23 +102,24 @@ def product_fields(df: DataFrame, names: list[str], keep: list[str] | None = Non
     return df.select(*keep, *[field(n).alias(n) for n in names])
 
 
+LENIENT_FIELDS = ("product_id", "name", "description", "amount", "currency", "category", "brand", "available", "sku",
+                  "tags", "created_at", "updated_at", "store_id")
+
+
 def parse_products_lenient(envelopes: DataFrame) -> DataFrame:
-    """Every position, 12 top-level fields plus broker time; bad JSON gives nulls."""
-    df = with_body(envelopes)
+    """Every position, 12 top-level fields plus broker time; bad JSON gives nulls.
+
+    A number in a text field keeps the spelling it has in the message.
+    """
+    texts = tuple(path.rpartition(".")[2] for reader, path in map(FIELDS.get, LENIENT_FIELDS) if reader is J.sql_text)
+    df = J.attach(envelopes, **{BODY: J.parse(F.col("value")), "_spelled": J.parse_spelled(F.col("value"), texts)})
 
     def f(name: str) -> Column:
         reader, path = FIELDS[name]
-        return F.expr(f"CASE WHEN {J.sql_is_object(BODY)} THEN {reader(BODY, path)} END")
-
-    return df.select(
-        "topic", "partition", "offset",
-        f("product_id").alias("product_id"), f("name").alias("name"),
-        f("description").alias("description"), f("amount").alias("amount"),
-        f("currency").alias("currency"), f("category").alias("category"),
-        f("brand").alias("brand"), f("available").alias("available"),
-        f("sku").alias("sku"), f("tags").alias("tags"),
-        f("created_at").alias("created_at"), f("updated_at").alias("updated_at"),
-        f("store_id").alias("store_id"), "timestamp")
+        read = J.sql_spelled_text(BODY, "_spelled", path) if reader is J.sql_text else reader(BODY, path)
+        return F.expr(f"CASE WHEN {J.sql_is_object(BODY)} THEN {read} END").alias(name)
+
+    return df.select("topic", "partition", "offset", *map(f, LENIENT_FIELDS), "timestamp")
 
 
 def decoded(envelopes: DataFrame) -> DataFrame:

@@ -44,15 +44,21 @@ def catalog_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     return T.once_per_position(bodies.select(*POSITION, F.explode(C.reject_reasons()).alias("reason")))
 
 
-def product_price_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How each catalog product's price changed over time, as periods of one price."""
+def catalog_offers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every catalog row that offers a product at a price, with broker time, once per position.
+
+    Written once: its users read it several times, and parsing the messages is the costly part.
+    """
     bodies = accepted_bodies(product_feed(spark, data_dir), ban_rules(spark, data_dir))
-    prices = (bodies.where(F.size(C.reject_reasons()) == 0)
-              .select(*POSITION, "timestamp", *[P.field(n).alias(n) for n in ("product_id_str", "amount", "currency_str")])
-              .withColumnsRenamed({"product_id_str": "product_id", "currency_str": "currency"})
+    offers = (bodies.where(F.size(C.reject_reasons()) == 0)
+              .select(*POSITION, "timestamp", *[P.field(f"{n}_str").alias(n) for n in ("product_id", "category", "currency")], P.field("amount").alias("amount"))
               .where("product_id IS NOT NULL AND amount IS NOT NULL"))
-    # Written once: the periods read the messages several times, and parsing them is the costly part.
-    return C.price_periods(T.once_per_position(prices).checkpoint())
+    return T.once_per_position(offers).checkpoint()
+
+
+def product_price_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each catalog product's price changed over time, as periods of one price."""
+    return C.price_periods(catalog_offers(spark, data_dir))
 
 
 def product_response(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -60,6 +60,7 @@ def read_topic(spark: SparkSession, path: str | None = None, *, stream: bool = F
     With ``kafka`` options the Kafka source is used (``startingOffsets`` earliest,
     ``failOnDataLoss`` false).  Otherwise ``path`` is a Parquet folder or file of
     envelopes; ``file_name`` picks one file in a folder holding several tables.
+    A stream goes on with what is left when old files were deleted before it read them.
     """
     if kafka is not None:
         reader = spark.readStream if stream else spark.read
@@ -73,7 +74,7 @@ def read_topic(spark: SparkSession, path: str | None = None, *, stream: bool = F
     full = f"{path.rstrip('/')}/{file_name}" if file_name else path
     if stream:
         spark.read.schema(ENVELOPE_SCHEMA).parquet(full)  # a missing table is an error, not an empty stream
-        reader = spark.readStream.schema(ENVELOPE_SCHEMA)
+        reader = spark.readStream.schema(ENVELOPE_SCHEMA).option("ignoreMissingFiles", "true")
         if max_files_per_trigger:
             reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
         # A file stream takes a folder; written as a pattern, a table's path may name a single file too.

@@ -54,6 +54,24 @@ def test_a_restart_repeats_nothing(spark, tmp_path):
     assert sorted(r.offset for r in spark.read.parquet(f"{out}/documents").collect()) == list(range(6))
 
 
+def test_readers_of_the_accepted_topic_parse_nothing(spark, tmp_path):
+    bans = spark.createDataFrame(TEST_BANS, BAN_SCHEMA)
+    out, feed = str(tmp_path / "out"), str(tmp_path / "feed")
+    write_envelopes(spark, feed, "part", FEED_ROWS)
+    moderation = SJ.route_products(spark.readStream.schema(SJ.T.ENVELOPE_SCHEMA).parquet(f"{feed}/*.parquet"), bans, out, str(tmp_path / "ck"))
+    moderation.awaitTermination()
+    assert "parsejson" in moderation._jsq.explainInternal(False).lower().replace("_", "")
+    accepted = SJ.accepted_topic(spark, out)
+    jobs = {"documents": SJ.index_documents(accepted, out, str(tmp_path / "ck1")),
+            "catalog": SJ.build_product_catalog(accepted, None, out, str(tmp_path / "ck2"), dedupe=False),
+            "category": SJ.materialize_category_view(accepted, None, out, str(tmp_path / "ck3"), dedupe=False),
+            "recommendations": SJ.stream_recommendations(accepted, None, out, str(tmp_path / "ck4"), dedupe=False)}
+    for name, query in jobs.items():
+        query.awaitTermination()
+        plan = query._jsq.explainInternal(False).lower().replace("_", "")
+        assert "scan" in plan and "parsejson" not in plan, name
+
+
 def test_marketplace_counts(spark, sf_small):
     got = {r.output: r.rows for r in ST.run_marketplace_streams(spark, sf_small).collect()}
     moderated = P.moderate_products(spark, sf_small)

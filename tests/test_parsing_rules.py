@@ -7,6 +7,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from agora.functions.jsonfields import iso_timestamp, parse
+from agora.operators import products as P
 from agora.operators import validation as V
 
 
@@ -30,3 +31,22 @@ def test_keys_inside_metadata_are_free(spark):
     feed = spark.createDataFrame([("t", 0, 0, None, value.encode(), None)],
                                  "topic string, partition int, offset bigint, key binary, value binary, timestamp timestamp")
     assert not V.validate(feed, V.USER_ACTION).first().violations
+
+
+def test_numbers_read_as_text_keep_their_spelling(spark):
+    body = (r'{"product_id": 12.50, "name":1e3,"brand":5.0,"sku":-0,"category":"7.10","store_id":12345678901234567890123456789012345678901234567890,'
+            r'"description":"say \"1.50\" -2.0","price":{"amount":9.90,"currency":1.0E+2},"created_at":17,"updated_at":true,"tags":["1.0"]}')
+    rows = [("t", 0, k, v.encode(), None) for k, v in enumerate([body, r'{"name": 2.00, "brand": {"x": 1}}', '{"name": 1.50} x', "3.0"])]
+    feed = spark.createDataFrame(rows, "topic string, partition int, offset bigint, value binary, timestamp timestamp")
+    first, escaped, trailing, number = P.parse_products_lenient(feed).orderBy("offset").collect()
+    assert (first.product_id, first.name, first.brand, first.sku, first.category) == ("12.50", "1e3", "5.0", "-0", "7.10")
+    assert (first.store_id, first.description) == ("1234567890" * 5, 'say "1.50" -2.0')
+    assert (first.amount, first.currency, first.created_at, first.updated_at, first.tags) == (9.9, "1.0E+2", "17", "true", ["1.0"])
+    assert (escaped.name, escaped.brand, trailing.name, number.name) == ("2.00", '{"x":1}', None, None)
+
+
+def test_spelling_of_long_texts(spark):
+    value = '{"name": 1.50, "description": "' + 'a\\"5 ' * 200_000 + '"}'
+    feed = spark.createDataFrame([("t", 0, 0, value.encode(), None)], "topic string, partition int, offset bigint, value binary, timestamp timestamp")
+    row = P.parse_products_lenient(feed).first()
+    assert row.name == "1.50" and len(row.description) == 800_000

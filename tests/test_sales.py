@@ -7,8 +7,9 @@ import os
 
 import duckdb
 
-from agora.operators.sales import basket_pairs, stock_days_left
+from agora.operators.sales import basket_pairs, category_sales, priced_items, stock_days_left
 from agora.plans import sales
+from tests.compare import assert_same_rows
 from tests.conftest import data_root
 
 ITEM = "item_id long, session_id long, product_id string, quantity int, ts timestamp"
@@ -40,3 +41,24 @@ def test_days_left_at_the_recent_rate(spark):
     got = {r.product_id: (r.available, r.units_sold, r.days_left) for r in stock_days_left(spark.createDataFrame(rows, ITEM), products).collect()}
     assert got == {"a": (21, 7, 42.0), "b": (0, 2, 0.0)}
     assert sales.stock_days_left(spark, os.path.join(data_root(), "sf0.001")).count() > 0
+
+
+def test_sales_by_day_equal_reference_sql(spark, sf_medium):
+    assert_same_rows(sales.category_sales_by_day(spark, sf_medium), sf_medium, sales.CATEGORY_SALES_BY_DAY_SQL)
+
+
+def test_items_take_the_latest_offer_before_them(spark):
+    hour = dt.timedelta(hours=1)
+    offers = spark.createDataFrame(
+        [("a", (NOW, "t", 0, 1), ("home", "EUR", 2.0)), ("a", (NOW, "t", 0, 2), ("home", "EUR", 3.0)), ("a", (NOW + 30 * hour, "t", 0, 0), (None, None, 5.0))],
+        "product_id string, at struct<timestamp: timestamp, topic: string, partition: int, offset: long>, offer struct<category: string, currency: string, amount: double>")
+    items = [(1, 1, "a", 1, NOW), (1, 1, "a", 1, NOW), (2, 1, "a", 2, NOW + 29 * hour), (3, 1, "a", 4, NOW + 31 * hour), (4, 1, "a", 8, NOW - hour),
+             (5, 1, None, 16, NOW), (6, 1, "b", 32, NOW), (7, 1, "a", 64, None)]
+    priced = priced_items(spark.createDataFrame(items, ITEM), offers)
+    assert sorted((r.quantity, r.offer.amount if r.offer else None) for r in priced.collect()) == [
+        (1, 3.0), (2, 3.0), (4, 5.0), (8, None), (16, None), (32, None), (64, None)]
+    got = {(r.day, r.category): (r.units, r.revenue) for r in category_sales(priced).collect()}
+    first = NOW.date()
+    day = dt.timedelta(days=1)
+    assert got == {(first, "home"): (1, 3.0), (first + day, "home"): (2, 6.0), (first + day, None): (4, 20.0),
+                   (first - day, None): (8, None), (first, None): (48, None), (None, None): (64, None)}

@@ -2,8 +2,15 @@
 
 from __future__ import annotations
 
+import glob
+import os
+
+import pytest
+from pyspark.errors import StreamingQueryException
+
 from agora.plans import catalog as C
-from agora.sources.topics import kafka_options
+from agora.sources.topics import kafka_options, read_topic
+from tests.tables import envelope, write_envelopes
 
 
 def test_kafka_options_plaintext_has_no_security():
@@ -30,3 +37,24 @@ def test_mirror_keeps_positions(spark, sf_small):
                 .select("topic", "partition", "offset").distinct().count()
                 for n in ("product_feed", "action_feed", "recommendation_feed"))
     assert mirrored.count() == total
+
+
+def test_a_stream_goes_on_when_old_files_are_gone(spark, tmp_path):
+    feed, seen = str(tmp_path / "feed"), []
+    for k in range(3):
+        write_envelopes(spark, str(tmp_path), f"part{k}", [envelope(k, "{}")])
+        os.makedirs(feed, exist_ok=True)
+        os.rename(glob.glob(str(tmp_path / f"part{k}.parquet" / "*.parquet"))[0], f"{feed}/{k}.parquet")
+
+    def run(batch_reader):
+        (read_topic(spark, feed, stream=True).writeStream.foreachBatch(batch_reader)
+         .option("checkpointLocation", str(tmp_path / "ck")).trigger(availableNow=True).start().awaitTermination())
+
+    def stopped(batch, number):
+        raise RuntimeError("stopped by the test")
+
+    with pytest.raises(StreamingQueryException):
+        run(stopped)
+    os.remove(f"{feed}/1.parquet")  # planned for the stopped batch, then deleted
+    run(lambda batch, number: seen.extend(r.offset for r in batch.collect()))
+    assert sorted(seen) == [0, 2]
