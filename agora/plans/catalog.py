@@ -37,6 +37,16 @@ def build_product_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     return T.once_per_position(rows.select(*C.CATALOG_COLUMNS))
 
 
+def publish_lookup_table(spark: SparkSession, data_dir: str, path: str) -> None:
+    """Build the product catalog and store it for ``product_by_id``."""
+    C.write_lookup_table(build_product_catalog(spark, data_dir), path)
+
+
+def product_by_id(spark: SparkSession, path: str, product_ids: list[str]) -> DataFrame:
+    """The earliest catalog version of each of a few products; ids that are not in the catalog give no row."""
+    return C.earliest_versions(C.rows_of_products(spark.read.parquet(path), product_ids))
+
+
 def catalog_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accepted products of shops and of bulk imports that the catalog rejects, one row per reason."""
     feeds = product_feed(spark, data_dir).unionByName(read_table(spark, data_dir, "import_feed"))
