@@ -31,7 +31,18 @@ class Ftrl:
         self.squares[at] = grown
 
 
+#: Parts of a label's rows that are limited on their own first.
+PARTS = 256
+
+
 def sample_by_label(rows: DataFrame, label: str, key: str, each: int) -> DataFrame:
-    """At most ``each`` rows of every value of ``label``, chosen by a hash of ``key``."""
-    order = Window.partitionBy(label).orderBy(F.xxhash64(key), key)
-    return rows.withColumn("sample_number", F.row_number().over(order)).where(F.col("sample_number") <= each).drop("sample_number")
+    """At most ``each`` rows of every value of ``label``, chosen by a hash of ``key``.
+
+    The first rows of each part of a label are found before those of the label as a whole, so no
+    task sorts all rows of a common label.
+    """
+    part = F.pmod(F.xxhash64(F.lit(1), key), F.lit(PARTS))
+    for group in ([label, part], [label]):
+        order = Window.partitionBy(*group).orderBy(F.xxhash64(key), key)
+        rows = rows.withColumn("sample_number", F.row_number().over(order)).where(F.col("sample_number") <= each).drop("sample_number")
+    return rows
