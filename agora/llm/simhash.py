@@ -1,9 +1,8 @@
 """Near-duplicate documents by SimHash: 64-bit fingerprints that differ in few bits.
 
-Candidates come from deletion variants. A fingerprint is cut into so few segments that two
-fingerprints within the distance agree on one segment up to a single bit. Each segment is
-indexed as it is and once with every single bit wiped out; fingerprints that share a variant
-meet in an equality join and are then compared over all 64 bits.
+A fingerprint is cut into two segments more than the distance has bits, so two fingerprints
+within the distance agree on at least two whole segments. Each pair of segments is indexed as
+one variant; fingerprints that share a variant meet and are then compared over all 64 bits.
 
 Copies with equal fingerprints are handled as one. Fingerprints that share a variant are
 compared in blocks inside a task, which returns each one's link to the first of its group
@@ -14,7 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import partial
-from itertools import accumulate
+from itertools import accumulate, combinations
 
 import numpy as np
 import pyarrow as pa
@@ -48,10 +47,11 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, distance: int = 3) -> Dat
               .mapInArrow(partial(_fingerprints, shingle=shingle), "doc_id long, text_key long, fingerprint long")
               .checkpoint())
     alone = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"))
-    grouped = alone.join(components(links(alone.select("fingerprint"), distance)).withColumnRenamed("node", "fingerprint"),
-                         "fingerprint", "left").withColumn("component", F.coalesce("component", "fingerprint"))
+    found = components(links(alone.select("fingerprint"), distance)).withColumnRenamed("node", "fingerprint")
+    grouped = alone.join(found.hint("shuffle_hash"), "fingerprint", "left").withColumn("component", F.coalesce("component", "fingerprint")).checkpoint()
     named = grouped.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    return (prints.join(grouped.join(named, "component").select("fingerprint", "component", "component_id"), "fingerprint")
+    places = grouped.join(named.hint("shuffle_hash"), "component").select("fingerprint", "component", "component_id")
+    return (prints.join(places.hint("shuffle_hash"), "fingerprint")
             .select("doc_id", "text_key", "fingerprint", "component", "component_id"))
 
 
@@ -75,17 +75,12 @@ def first_of_each(docs: DataFrame, groups: DataFrame) -> DataFrame:
 
 def links(prints: DataFrame, distance: int, block: int = BLOCK) -> DataFrame:
     """Links ``a, b`` that connect all of the distinct ``fingerprint`` values within ``distance`` bits."""
-    variants = F.array(*(F.struct(F.lit(k).alias("variant"), F.lit(kept).alias("kept"), F.lit(wild).alias("wild"))
-                         for k, (kept, wild) in enumerate(_variants(distance))))
+    variants = F.array(*(F.xxhash64(F.lit(k), F.col("fingerprint").bitwiseAND(F.lit(kept))) for k, kept in enumerate(_variants(distance))))
     # A small table has few partitions, and each fingerprint becomes many rows.
     spread = prints.repartition(int(prints.sparkSession.conf.get("spark.sql.shuffle.partitions")), F.xxhash64("fingerprint"))
-    indexed = spread.select("fingerprint", F.explode(variants).alias("v")).select(
-        "fingerprint", F.xxhash64("v.variant", F.col("fingerprint").bitwiseAND(F.col("v.kept"))).alias("key"),
-        F.when(F.col("v.wild") != 0, F.col("fingerprint").bitwiseAND(F.col("v.wild")) != 0).alias("bit"))
-    # Where all agree on the wiped bit too, the unwiped segment has the same fingerprints.
-    shared = (indexed.groupBy("key").agg(F.count("*").alias("n"), F.min("bit").alias("low"), F.max("bit").alias("high"))
-              .where("n > 1 and (low is null or low <> high)")
-              .select("key", F.ceil(F.col("n") / block).cast("int").alias("blocks")))
+    indexed = spread.select("fingerprint", F.explode(variants).alias("key"))
+    shared = (indexed.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
+              .select("key", F.ceil(F.col("n") / block).cast("int").alias("blocks")).hint("shuffle_hash"))
     own = F.pmod(F.xxhash64("fingerprint"), F.col("blocks")).cast("int")
     met = (indexed.select("key", "fingerprint").join(shared, "key")
            .select("key", "fingerprint", own.alias("own"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
@@ -94,16 +89,12 @@ def links(prints: DataFrame, distance: int, block: int = BLOCK) -> DataFrame:
             .mapInArrow(partial(_compared, distance=distance), "a long, b long"))
 
 
-def _variants(distance: int) -> list[tuple[int, int]]:
-    """The bits that each variant keeps and the one it wipes (0: none), as signed longs."""
-    count = distance // 2 + 1
-    signed = lambda x: x - (1 << BITS) if x >> (BITS - 1) else x
-    out = []
-    for k in range(count):
-        low, high = BITS * k // count, BITS * (k + 1) // count
-        segment = (1 << high) - (1 << low)
-        out += [(signed(segment), 0), *((signed(segment & ~(1 << i)), signed(1 << i)) for i in range(low, high))]
-    return out
+def _variants(distance: int) -> list[int]:
+    """The bits that each variant keeps, as signed longs."""
+    count = distance + 2
+    edges = [BITS * k // count for k in range(count + 1)]
+    segments = [(1 << high) - (1 << low) for low, high in zip(edges[:-1], edges[1:])]
+    return [(a | b) - ((a | b) >> (BITS - 1) << BITS) for a, b in combinations(segments, 2)]
 
 
 def fingerprint(text: bytes, shingle: int) -> int:

@@ -8,7 +8,7 @@ import re
 import xxhash
 
 from agora.llm.components import components
-from agora.llm.simhash import first_of_each, links, near_duplicates
+from agora.llm.simhash import _variants, first_of_each, links, near_duplicates
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -89,3 +89,8 @@ def test_one_row_of_each_group_stays(documents, prose):
     assert sorted((r.doc_id or 0, r.text) for r in kept.collect()) == sorted(
         [(2, prose(90)), (2, prose(90, seed=8)), (0, prose(80, seed=9)), (8, ""), (1, prose(70, seed=4))])
     assert near_duplicates(docs.limit(0)).count() == 0
+
+
+def test_a_fingerprint_has_few_variants():
+    kept = _variants(3)
+    assert len(kept) == 10 and all((k & (1 << 64) - 1).bit_count() >= 24 for k in kept)
