@@ -91,6 +91,12 @@ def test_one_row_of_each_group_stays(documents, prose):
     assert near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_no_table_of_a_step_goes_to_every_task(spark):
+    chain = spark.createDataFrame([(i, i + 1) for i in range(40)], "a long, b long")
+    plan = components(chain)._jdf.queryExecution().toString()
+    assert "ShuffledHashJoin" in plan and "Broadcast" not in plan
+
+
 def test_a_fingerprint_has_few_variants():
     kept = _variants(3)
     assert len(kept) == 10 and all((k & (1 << 64) - 1).bit_count() >= 24 for k in kept)
