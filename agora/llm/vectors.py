@@ -5,8 +5,10 @@ rounding took away bounds the error of every product. The vectors are cut into t
 pair of tiles meets in one task, and the product of their codes settles nearly all pairs. Only
 those whose bound reaches across the threshold are computed again from the full vectors.
 
-A tile pair returns link counts and, for its groups of linked vectors, one link from each to
-the group's first. The rows made grow with the vectors, not with the links.
+Every tile travels to as many tasks as there are tiles, so there are few large ones and only the
+vectors as given travel; tasks make the codes and compare the tiles piece by piece. A tile pair
+returns link counts and, for its groups of linked vectors, one link from each to the group's
+first. The rows made grow with the vectors, not with the links.
 """
 
 from __future__ import annotations
@@ -18,10 +20,13 @@ from pyspark.sql import functions as F
 
 from agora.llm.components import components
 
+#: Tiles that a table is cut into, unless that makes them smaller than TILE or larger than WHOLE bytes.
+TILES = 8
+WHOLE = 1 << 25
+#: Vectors of a tile compared with each other at once, and rows of these multiplied at once.
 TILE = 4096
-#: Rows of a tile multiplied at once.
 STRIP = 512
-TILES = "tile int, width int, ids binary, codes binary, scales binary, errors binary, vectors binary"
+PACKED = "tile int, width int, ids binary, vectors binary"
 
 
 def near_vectors(vectors: DataFrame, threshold: float = 0.9, tile: int = TILE) -> DataFrame:
@@ -35,12 +40,15 @@ def near_vectors(vectors: DataFrame, threshold: float = 0.9, tile: int = TILE) -
     """
     single = vectors.groupBy("vec_id").agg(F.min("embedding").alias("embedding"))
     known = single.where("vec_id is not null and size(embedding) > 0").checkpoint()
-    tiles = max(1, -(-known.count() // tile))
+    size = known.agg(F.count("*").alias("rows"), F.max(F.size("embedding")).alias("width")).first()
+    most = max(tile, WHOLE // (8 * (size.width or 1)))
+    tiles = max(1, -(-size.rows // most), min(TILES, -(-size.rows // tile)))
     packed = (known.withColumn("tile", F.pmod(F.xxhash64("vec_id"), F.lit(tiles)).cast("int"))
-              .withColumn("width", F.size("embedding")).groupBy("tile", "width").applyInArrow(_packed, TILES).checkpoint())
+              .withColumn("width", F.size("embedding")).groupBy("tile", "width").applyInArrow(_packed, PACKED).checkpoint())
     pairs = (packed.withColumn("other", F.explode(F.sequence(F.lit(0), F.lit(tiles - 1))))
              .withColumn("x", F.least("tile", "other")).withColumn("y", F.greatest("tile", "other")).drop("other"))
-    found = pairs.groupBy("width", "x", "y").applyInArrow(lambda key, tiles: _linked(key, tiles, threshold), "a long, b long, n long").checkpoint()
+    found = (pairs.groupBy("width", "x", "y")
+             .applyInArrow(lambda key, tiles: _linked(key, tiles, threshold, tile), "a long, b long, n long").checkpoint())
     counts = found.where("b is null").groupBy(F.col("a").alias("vec_id")).agg(F.sum("n").alias("n_links"))
     groups = components(found.where("b is not null").select("a", "b")).withColumnRenamed("node", "vec_id")
     return (single.select("vec_id").join(counts, "vec_id", "left").join(groups, "vec_id", "left")
@@ -57,48 +65,72 @@ def quantised(units: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 def _packed(table: pa.Table) -> pa.Table:
     """One row per tile; without the vectors that link with nothing."""
-    rows = table.column("embedding").to_pylist()
-    whole = [k for k, v in enumerate(rows) if v and None not in v]
-    values = np.array([rows[k] for k in whole], np.float64).reshape(len(whole), table.column("width")[0].as_py())
+    lists, width = table.column("embedding").combine_chunks(), table.column("width")[0].as_py()
+    values = lists.flatten().to_numpy(zero_copy_only=False).reshape(len(lists), width)  # nulls become NaN
+    values = values if values.dtype == np.float32 else values.astype(np.float64)
     size = np.abs(values).max(axis=1, initial=0)
     use = np.isfinite(size) & (size > 0)
-    ids = table.column("vec_id").to_numpy()[whole][use].astype(np.int64)
+    ids = table.column("vec_id").to_numpy()[use].astype(np.int64)
+    row = [table.column("tile")[0].as_py(), width, ids.tobytes(), values[use].tobytes()]
+    types = [pa.int32(), pa.int32(), pa.binary(), pa.binary()]
+    return pa.table([pa.array([v], t) for v, t in zip(row, types)], names=["tile", "width", "ids", "vectors"])
+
+
+def _coded(values: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Codes, scales, errors and units of vectors."""
     # Divided by the largest component first, so that no square overflows or vanishes.
-    values = values[use] / size[use, None]
+    values = values.astype(np.float64)
+    values /= np.abs(values).max(axis=1, keepdims=True)
     units = values / np.linalg.norm(values, axis=1, keepdims=True)
-    codes, scales, errors = quantised(units) if len(ids) else (np.empty((0, 0), np.int8), *np.empty((2, 0)))
-    row = [table.column("tile")[0].as_py(), table.column("width")[0].as_py()] + [x.tobytes() for x in (ids, codes, scales, errors, units)]
-    types = [pa.int32(), pa.int32()] + [pa.binary()] * 5
-    return pa.table([pa.array([v], t) for v, t in zip(row, types)], names=["tile", "width", "ids", "codes", "scales", "errors", "vectors"])
+    return *quantised(units), units
 
 
-def _linked(key: tuple[pa.Scalar, ...], table: pa.Table, threshold: float) -> pa.Table:
+def _linked(key: tuple[pa.Scalar, ...], table: pa.Table, threshold: float, piece: int) -> pa.Table:
     """Links within a tile, or between two; ``key`` has the width and the numbers of both."""
-    alone = key[1] == key[2]
+    width, alone = key[0].as_py(), key[1] == key[2]
     if not alone and table.num_rows < 2:  # the other tile has no vector of this width
         return pa.table({name: pa.array([], pa.int64()) for name in "abn"})
-    tiles = []
-    for row in table.to_pylist():
-        ids, scales, errors = (np.frombuffer(row[k], t) for k, t in (("ids", np.int64), ("scales", float), ("errors", float)))
-        codes = np.frombuffer(row["codes"], np.int8).reshape(len(ids), -1)
-        tiles.append((ids, codes, scales, errors, np.frombuffer(row["vectors"], float).reshape(len(ids), -1)))
-    own, other = tiles[0], tiles[-1]
-    links = np.zeros((len(own[0]), len(other[0])), bool)
-    if links.size:
-        for first in range(0, len(own[0]), STRIP):
-            links[first:first + STRIP] = close(*(tuple(x[first:first + STRIP] for x in own[1:]), other[1:]), threshold)
-    if alone:
-        np.fill_diagonal(links, False)
-        ids, counts, edges = own[0], links.sum(axis=1), _first_reached(links, links)
-    else:
-        ids, counts = np.concatenate([own[0], other[0]]), np.concatenate([links.sum(axis=1), links.sum(axis=0)])
-        edges = _first_reached(links, links.T, apart=True)
-    more, moved = np.flatnonzero(counts), np.flatnonzero(edges != np.arange(len(edges)))
+    tiles = [(np.frombuffer(ids.as_py(), np.int64), vectors.as_py()) for ids, vectors in zip(table.column("ids"), table.column("vectors"))]
+    values = [np.frombuffer(v, np.float32 if len(v) == 4 * width * len(k) else np.float64).reshape(len(k), width) for k, v in tiles]
+    own, other, ids = values[0], values[-1], np.concatenate([k for k, _ in tiles])
+    shift = 0 if alone else len(own)
+    counts, first = np.zeros(len(ids), np.int64), np.arange(len(ids))
+    for a in range(0, len(own), piece):
+        mine, edges = _coded(own[a:a + piece]), []
+        for b in range(a if alone else 0, len(other), piece):
+            same = alone and a == b
+            theirs = mine if same else _coded(other[b:b + piece])
+            links = np.concatenate([close(tuple(x[k:k + STRIP] for x in mine), theirs, threshold) for k in range(0, len(mine[0]), STRIP)])
+            if same:
+                np.fill_diagonal(links, False)
+            if not links.any():
+                continue
+            rows, columns = np.arange(a, a + len(links)), np.arange(b + shift, b + shift + links.shape[1])
+            counts[rows] += links.sum(axis=1)
+            if not same:
+                counts[columns] += links.sum(axis=0)
+            nodes = rows if same else np.concatenate([rows, columns])
+            edges.append(np.stack([nodes, nodes[_first_reached(links, links if same else links.T, apart=not same)]]))
+        if edges:
+            first = _joined(first, *np.concatenate(edges, axis=1))
+    more, moved = np.flatnonzero(counts), np.flatnonzero(first != np.arange(len(first)))
     none = np.full(len(more), -1)
     return pa.table({
         "a": pa.array(np.concatenate([ids[more], ids[moved]])),
-        "b": pa.array(np.concatenate([none, ids[edges[moved]]]), mask=np.arange(len(more) + len(moved)) < len(more)),
-        "n": pa.array(np.concatenate([counts[more], np.zeros(len(moved), np.int64)]).astype(np.int64))})
+        "b": pa.array(np.concatenate([none, ids[first[moved]]]), mask=np.arange(len(more) + len(moved)) < len(more)),
+        "n": pa.array(np.concatenate([counts[more], np.zeros(len(moved), np.int64)]))})
+
+
+def _joined(first: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """``first`` names the first vector of each one's group; the groups of every ``a`` and ``b`` become one."""
+    while True:
+        x, y = first[a], first[b]
+        if np.array_equal(x, y):
+            return first
+        first = first.copy()
+        np.minimum.at(first, np.maximum(x, y), np.minimum(x, y))
+        while not np.array_equal(first, first[first]):
+            first = first[first]
 
 
 def close(own: tuple[np.ndarray, ...], other: tuple[np.ndarray, ...], threshold: float) -> np.ndarray:

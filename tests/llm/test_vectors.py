@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from agora.llm.vectors import near_vectors, quantised
 
@@ -62,3 +63,13 @@ def test_repeated_ids_and_empty_tables(spark):
     got = near_vectors(spark.createDataFrame(rows, SCHEMA)).collect()
     assert sorted((r.vec_id or 0, r.n_links, r.component_id) for r in got) == [(0, 0, None), (1, 1, 1), (2, 1, 1)]
     assert near_vectors(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+def test_a_tile_travels_to_few_tasks(spark, monkeypatch):
+    made = []
+    monkeypatch.setattr(F, "sequence", lambda low, high, real=F.sequence: made.append(real(low, high)) or made[-1])
+    rng = np.random.default_rng(3)
+    vectors = {k: [float(np.float32(x)) for x in rng.normal(size=3)] for k in range(600)}
+    got = near_vectors(spark.createDataFrame([(k, v, 1) for k, v in vectors.items()], SCHEMA), tile=10).collect()
+    assert {r.vec_id: (r.n_links, r.component_id, r.kept) for r in got} == plain(vectors)
+    assert spark.range(1).select(F.size(made[0])).first()[0] == 8
