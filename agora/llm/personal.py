@@ -25,10 +25,10 @@ from agora.llm.linear import sample_by_label
 from agora.llm.words import small_batches
 
 KINDS = ("email", "ip", "card", "phone")
-#: Distinct candidates that the trees are fitted on, and the share of examples above a threshold that
-#: are respelled strict matches.
-SAMPLE = 20_000
+#: The share of examples above a threshold that are respelled strict matches.
 CONFIRMED = 0.97
+#: Steps between chances 0 and 1 that a threshold can take.
+STEPS = 10_000
 
 LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
 DOMAIN = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
@@ -54,15 +54,16 @@ FOUND = (f"doc_id long, text_key long, base array<{SPAN}>, "
          "known array<struct<form:string,features:array<double>>>")
 
 
-def personal_data(docs: DataFrame, sample: int = SAMPLE) -> DataFrame:
+def personal_data(docs: DataFrame, sample: int | None = None) -> DataFrame:
     """Spans of personal data in each whole text.
 
     Needs ``doc_id`` and ``text``. Returns one row per input row: ``doc_id, text_key``, and
     ``base`` and ``added``, arrays of ``kind`` (a number in KINDS), ``start`` and ``end`` in
     code points, end exclusive. ``base`` has the strict matches, leftmost first and free of
     overlap within a kind; ``added`` what the trees selected, free of overlap with any other
-    span. Null and empty texts have neither. At most ``sample`` distinct candidates train the trees;
-    without examples of both classes there is nothing to learn, and nothing is added.
+    span. Null and empty texts have neither. All distinct candidates train the trees and set the
+    thresholds, or at most ``sample`` of them if that is given; without examples of both classes there
+    is nothing to learn, and nothing is added.
     """
     small_batches(docs.sparkSession)
     found = docs.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_key"), "text").mapInArrow(_candidates, FOUND).checkpoint()
@@ -83,7 +84,7 @@ def personal_data(docs: DataFrame, sample: int = SAMPLE) -> DataFrame:
             .select("doc_id", "text_key", "base", F.coalesce("added", F.array().cast(f"array<{SPAN}>")).alias("added")))
 
 
-def _selected(others: DataFrame, known: DataFrame, sample: int) -> DataFrame | None:
+def _selected(others: DataFrame, known: DataFrame, sample: int | None) -> DataFrame | None:
     """The candidates above their kind's threshold, with their chance."""
     unlike = others.join(known.select("form").distinct(), "form", "left_anti")
     examples = unlike.select(F.lit(0.0).alias("label"), "features").unionByName(known.select(F.lit(1.0).alias("label"), "features"))
@@ -94,14 +95,15 @@ def _selected(others: DataFrame, known: DataFrame, sample: int) -> DataFrame | N
     trees = GBTClassifier(featuresCol="vector", weightCol="weight", maxIter=12, maxDepth=4, seed=0).fit(rows.where("number % 4 > 0"))
     chance = F.element_at(vector_to_array("probability"), 2)
     # Of fewer than four vectors none can be set aside; all of them judge.
-    judged = trees.transform(rows.where("number % 4 = 0 or vectors < 4")).select("kind", chance.alias("chance"), "label", "n").collect()
+    judged = (trees.transform(rows.where("number % 4 = 0 or vectors < 4"))
+              .groupBy("kind", "label", (F.floor(chance * STEPS) / STEPS).alias("chance")).agg(F.sum("n").alias("n")).collect())
     limits = [_threshold([(r.chance, r.label, r.n) for r in judged if r.kind == k]) for k in range(len(KINDS))]
     scored = trees.transform(others.withColumn("vector", array_to_vector("features"))).withColumn("chance", chance)
     return scored.where(F.col("chance") >= F.element_at(F.array(*map(F.lit, limits)), F.col("kind") + 1))
 
 
-def sampled(examples: DataFrame, sample: int) -> DataFrame:
-    """At most ``sample`` distinct ``features``, in equal parts for every kind and ``label``.
+def sampled(examples: DataFrame, sample: int | None = None) -> DataFrame:
+    """All distinct ``features``, or at most ``sample`` in equal parts for every kind and ``label``.
 
     ``n`` is how many examples a row stands for, and ``weight`` its share of its kind and label;
     ``number`` counts the ``vectors`` of these. Copies, however many, take no other vector's place.
@@ -110,7 +112,8 @@ def sampled(examples: DataFrame, sample: int) -> DataFrame:
                 .withColumn("side", F.col("kind") * 2 + F.col("label").cast("int")).checkpoint())
     totals = distinct.groupBy("side").agg(F.sum("copies").alias("total"))
     side = Window.partitionBy("side")
-    return (sample_by_label(distinct, "side", "features", max(1, sample // (2 * len(KINDS))))
+    chosen = distinct if sample is None else sample_by_label(distinct, "side", "features", max(1, sample // (2 * len(KINDS))))
+    return (chosen
             .withColumn("weight", F.col("copies") / F.sum("copies").over(side)).withColumn("vectors", F.count("*").over(side))
             .withColumn("number", F.row_number().over(side.orderBy(F.xxhash64("features"), "features")))
             .join(totals, "side").withColumn("n", F.col("weight") * F.col("total"))

@@ -90,3 +90,9 @@ def test_copies_do_not_crowd_out_other_candidates(spark):
     assert [round(r.n) for r in got if r.label and r.features == [3.0, 7.0]] == [501]
     few = sampled(spark.createDataFrame(rows, "label double, features array<double>"), 16).collect()
     assert len(few) == 16 and round(sum(r.n for r in few)) == len(rows)
+
+
+def test_all_candidates_count(spark):
+    rows = spark.range(24_000).selectExpr("double(id % 2) label", "array(double(id % 3), double(id)) features")
+    got = sampled(rows)
+    assert got.count() == 24_000 and got.where("n = 1 and vectors = 4000").count() == 24_000
