@@ -3,9 +3,9 @@
 Scores are inner products of whole numbers. A last component that fills every row up to one norm
 turns them into distances, so a cover tree can search them: each node has a centre and the radius
 that covers all rows beneath it, and an inner product with any of these differs from that with the
-centre by at most the radius times the norm of the anchor. An anchor visits nodes in the order of
-their upper bounds, leaves out those that lie outside its window of scores or below what it already
-has, and checks the rows of the leaves exactly.
+centre by at most the radius times the norm of the anchor. An anchor visits its most promising leaf
+first, then leaves out those that lie outside its window of scores or below what it already has, and
+checks the rows of the others exactly. Anchors that visit the same leaf do so together.
 
 Rows of one label form blocks with a tree each. Every anchor meets the trees of its own label to
 find its positives, then those of the other labels with one window of scores for each positive.
@@ -153,7 +153,21 @@ def search(tree: CoverTree, queries: np.ndarray, own: np.ndarray, low: np.ndarra
 
     Scores lie between ``low`` and ``high``; a row whose id is the query's ``own`` is left out.
     """
-    at = np.arange(len(queries))
+    ids, scores = np.full((2, len(queries), most), LOWEST)
+    largest = np.abs(tree.codes).max(initial=0) * float(np.abs(queries).max(initial=0)) * queries.shape[1]
+    # The shortest numbers that hold every sum exactly.
+    kind = np.float32 if largest < 1 << 24 else np.float64 if largest < 1 << 53 else np.int64
+    codes, step = tree.codes.astype(kind), max(1, CELLS // len(tree.radii))
+    for k in range(0, len(queries), step):
+        part = slice(k, k + step)
+        _visit(tree, codes, queries[part], own[part], low[part], high[part], ids[part], scores[part])
+    return ids, scores
+
+
+def _visit(tree: CoverTree, codes: np.ndarray, queries: np.ndarray, own: np.ndarray, low: np.ndarray, high: np.ndarray,
+           ids: np.ndarray, scores: np.ndarray) -> None:
+    """Fill ``ids`` and ``scores``. Each query sees its most promising leaf first; then every leaf meets, once,
+    all queries that it may still improve."""
     lengths = np.linalg.norm(queries.astype(np.float64), axis=1)
     middle = queries.astype(np.float64) @ tree.centres.T.astype(np.float64)
     # Room for rounding, far below the distance between whole numbers in ordinary vectors.
@@ -165,28 +179,30 @@ def search(tree: CoverTree, queries: np.ndarray, own: np.ndarray, low: np.ndarra
             upper[:, node] = np.minimum(upper[:, node], upper[:, parent])
     leaves = np.flatnonzero(tree.bounds[:, 0] >= 0)
     upper = np.where(shut[:, leaves], -np.inf, upper[:, leaves])
-    turns = np.argsort(-upper, axis=1)
-    ids, scores = np.full((2, len(queries), most), LOWEST)
-    exact = np.abs(tree.codes).max(initial=0) * float(np.abs(queries).max(initial=0)) * queries.shape[1] < 1 << 53
-    kind = np.float64 if exact else np.int64
-    for turn in range(len(leaves)):
-        visited = turns[:, turn]
-        best = upper[at, visited]
-        live = (best > -np.inf) & (best >= scores[:, -1])
-        if not live.any():
-            break
-        for leaf in np.unique(visited[live]):
-            first, last = tree.bounds[leaves[leaf]]
-            rows, strip = np.flatnonzero(live & (visited == leaf)), max(1, CELLS // (last - first))
-            for k in range(0, len(rows), strip):
-                r = rows[k:k + strip]
-                found = (queries[r].astype(kind) @ tree.codes[first:last].T.astype(kind)).astype(np.int64)
-                found[(found < low[r, None]) | (found > high[r, None]) | (tree.ids[first:last] == own[r, None])] = LOWEST
-                new_ids, new_scores = _highest(tree.ids[first:last], found, most)
+    asked, least, most = (x.astype(codes.dtype) for x in (queries, low, high))
+
+    def meet(leaf: int, rows: np.ndarray) -> None:
+        first, last = tree.bounds[leaves[leaf]]
+        strip = max(1, CELLS // (last - first))
+        for k in range(0, len(rows), strip):
+            r = rows[k:k + strip]
+            found = asked[r] @ codes[first:last].T
+            found[(found < least[r, None]) | (found > most[r, None]) | (tree.ids[first:last] == own[r, None])] = LOWEST
+            best = found.max(axis=1)
+            better = (best > LOWEST) & (best >= scores[r, -1])
+            r = r[better]
+            if len(r):
+                new_ids, new_scores = _highest(tree.ids[first:last], found[better].astype(np.int64), scores.shape[1])
                 all_ids, all_scores = np.hstack([ids[r], new_ids]), np.hstack([scores[r], new_scores])
-                order = np.lexsort((all_ids, -(all_scores + 1)), axis=1)[:, :most]
+                order = np.lexsort((all_ids, -(all_scores + 1)), axis=1)[:, :scores.shape[1]]
                 ids[r], scores[r] = np.take_along_axis(all_ids, order, 1), np.take_along_axis(all_scores, order, 1)
-    return ids, scores
+
+    favourite = upper.argmax(axis=1)
+    for leaf in np.unique(favourite):
+        meet(leaf, np.flatnonzero((favourite == leaf) & (upper[:, leaf] > -np.inf)))
+    upper[np.arange(len(queries)), favourite] = -np.inf
+    for leaf in np.argsort(-upper.max(axis=0, initial=-np.inf)):
+        meet(leaf, np.flatnonzero((upper[:, leaf] > -np.inf) & (upper[:, leaf] >= scores[:, -1])))
 
 
 def _highest(ids: np.ndarray, scores: np.ndarray, most: int) -> tuple[np.ndarray, np.ndarray]:

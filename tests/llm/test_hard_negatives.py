@@ -7,8 +7,11 @@ import math
 import numpy as np
 from pyspark.sql import functions as F
 
+from agora.llm import hard_negatives as module
 from agora.llm.hard_negatives import LOWEST, cover_tree, hard_negatives, search
 
+highest = module._highest
+
 
 def plain(rows, every):
     """``rows`` holds vec_id, label and vector, each id once."""
@@ -58,3 +61,17 @@ def test_large_components_are_scored_exactly(spark):
     rows = [(0, 1, [1e6 - 1, 3.0]), (1, 1, [1e6 - 1, 5.0]), (2, 2, [8e5 + 0.25, 7.0]), (3, 2, [1e6 * 1.1, 1.0])]
     got = hard_negatives(spark.createDataFrame(rows, "vec_id long, label int, embedding array<double>"), F.col("vec_id") == 0)
     assert [tuple(r) for r in got.collect()] == plain(rows, 50)[:1]
+
+
+def test_queries_visit_a_leaf_together(monkeypatch):
+    """On vectors without clusters most leaves are visited; the work is then one product a leaf, not one for each order of visits."""
+    rng, calls = np.random.default_rng(6), []
+    codes = np.rint(rng.normal(size=(1500, 24)) * 50).astype(np.int64)
+    tree = cover_tree(np.arange(1500), codes, leaf=20, children=8)
+    monkeypatch.setattr(module, "_highest", lambda *args: calls.append(1) or highest(*args))
+    queries = codes[::5]
+    found, scores = search(tree, queries, np.arange(0, 1500, 5), np.full(300, LOWEST + 1), np.full(300, -LOWEST - 1), 3)
+    leaves = (tree.bounds[:, 0] >= 0).sum()
+    assert leaves > 50 and len(calls) <= 2 * leaves
+    for k, (got, score) in enumerate(zip(found, scores)):
+        assert [(-s, i) for i, s in zip(got, score)] == sorted((-s, i) for i, s in enumerate(codes @ queries[k]) if i != 5 * k)[:3]
