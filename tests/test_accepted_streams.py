@@ -72,6 +72,32 @@ def test_readers_of_the_accepted_topic_parse_nothing(spark, tmp_path):
         assert "scan" in plan and "parsejson" not in plan, name
 
 
+def test_statistics_read_no_message_bodies(spark, tmp_path):
+    out, feed = str(tmp_path / "out"), str(tmp_path / "feed")
+    write_envelopes(spark, feed, "part", FEED_ROWS)
+    SJ.route_products(spark.readStream.schema(SJ.T.ENVELOPE_SCHEMA).parquet(f"{feed}/*.parquet"), spark.createDataFrame(TEST_BANS, BAN_SCHEMA),
+                      out, str(tmp_path / "ck")).awaitTermination()
+    accepted = SJ.accepted_topic(spark, out)
+    jobs = {"category": SJ.materialize_category_view(accepted, None, out, str(tmp_path / "ck1"), dedupe=False),
+            "low_stock": SJ.materialize_low_stock_view(accepted, None, out, str(tmp_path / "ck2")),
+            "premium": SJ.materialize_premium_brand_view(accepted, None, out, str(tmp_path / "ck3"), dedupe=False)}
+    for name, query in jobs.items():
+        query.awaitTermination()
+        plan = query._jsq.explainInternal(False)
+        assert "FileScan" in plan and SJ.P.BODY not in plan, name
+
+
+def test_marketplace_moderates_small_files_together(spark, tmp_path, monkeypatch):
+    spark.createDataFrame(FEED_ROWS, SJ.T.ENVELOPE_SCHEMA).repartition(3).write.parquet(str(tmp_path / "product_feed.parquet"))
+    write_envelopes(spark, str(tmp_path), "recommendation_feed", FEED_ROWS[:1])
+    write_table(spark, str(tmp_path), "ban_rules", TEST_BANS, BAN_SCHEMA)
+    started, together = [], ST.run_together
+    monkeypatch.setattr(ST, "run_together", lambda source, others: (started.append(source), together(source, others)))
+    got = {r.output: r.rows for r in ST.run_marketplace_streams(spark, str(tmp_path)).collect()}
+    assert [p.numInputRows for p in started[0].recentProgress if p.numInputRows] == [len(FEED_ROWS)]
+    assert got["outcomes"] == 9
+
+
 def test_marketplace_counts(spark, sf_small):
     got = {r.output: r.rows for r in ST.run_marketplace_streams(spark, sf_small).collect()}
     moderated = P.moderate_products(spark, sf_small)
