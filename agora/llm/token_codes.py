@@ -63,6 +63,7 @@ def read_tokens(spark: SparkSession, path: str) -> DataFrame:
     ``start`` counts the ids of all documents before it; the checksum covers the document's
     ids as little-endian unsigned 32-bit integers.
     """
+    small_batches(spark)  # a segment has megabytes
     segments = spark.read.parquet(path)
     parts = segments.groupBy("part").agg(F.sum("n_tokens").alias("n"))
     before = parts.select("part", F.sum("n").over(Window.orderBy("part")).alias("end"), "n").selectExpr("part", "end - n as part_start")
@@ -235,12 +236,13 @@ def _segments(batches: Iterator[pa.RecordBatch], tokenizer: str, cached_words: i
 
 def _documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for row in batch.to_pylist():
+        for k in range(len(batch)):
+            row = batch.slice(k, 1).to_pylist()[0]
             raw = memoryview(decode_all(row).astype("<u4").tobytes())
             counts = np.array(row["counts"], np.int64)
             ends = np.cumsum(counts)
             sums = [zlib.crc32(raw[4 * (e - n):4 * e]) for e, n in zip(ends.tolist(), row["counts"])]
-            place = [pa.array(np.full(len(counts), row[k], np.int32)) for k in ("part", "segment")]
+            place = [pa.array(np.full(len(counts), row[name], np.int32)) for name in ("part", "segment")]
             yield pa.RecordBatch.from_arrays(
                 [*place, pa.array(row["doc_ids"], pa.int64()), pa.array(ends - counts), pa.array(counts), pa.array(sums, pa.int64())],
                 names=["part", "segment", "doc_id", "own_start", "n_tokens", "ids_crc32"])

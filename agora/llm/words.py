@@ -22,11 +22,14 @@ BASE = 0x9E3779B97F4A7C15
 MASK = (1 << 64) - 1
 
 
-def small_batches(spark: SparkSession, rows: int = 2500) -> None:
-    """Let tasks receive at most so many texts at once; Spark's own limit suits short rows."""
+def small_batches(spark: SparkSession, rows: int = 2500, size: int = 8 << 20) -> None:
+    """Let tasks receive at most so many texts, or about so many bytes, at once; Spark's own limits suit short rows."""
     name = "spark.sql.execution.arrow.maxRecordsPerBatch"
     if int(spark.conf.get(name)) > rows:
         spark.conf.set(name, rows)
+    name = "spark.sql.execution.arrow.maxBytesPerBatch"
+    if spark.conf.get(name, None) is None:
+        spark.conf.set(name, size)
 
 
 def word_table(separators: bytes = WHITE_SPACE) -> np.ndarray:

@@ -7,9 +7,11 @@ import random
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from agora.llm.token_codes import LEVELS, WordEncoder, decode_all, encode_ids, read_tokens, tokens_at, write_tokens
+from agora.llm.words import small_batches
 
 TOKENIZER = os.path.join(os.environ.get("TOKENIZER_DIR", ""), "word_bpe_49k.json")
 #: Made up to hold what could split otherwise than at white space.
@@ -56,3 +58,13 @@ def test_folder_lists_documents_in_order(spark, documents, prose, tmp_path):
     assert [tuple(r) for r in got] == want
     write_tokens(docs.limit(0), TOKENIZER, str(tmp_path / "none"))
     assert read_tokens(spark, str(tmp_path / "none")).count() == 0
+
+
+def test_tasks_receive_few_long_rows_at_once(spark):
+    def sizes(batches):
+        for batch in batches:
+            yield batch.slice(0, 1).set_column(0, "n", pa.array([len(batch)]))
+
+    small_batches(spark)
+    long = spark.range(0, 40, 1, 1).selectExpr("id AS n", "repeat('x', 1000000) AS text")
+    assert max(r.n for r in long.mapInArrow(sizes, "n long, text string").collect()) <= 10
